@@ -94,31 +94,37 @@ class ClaimsDataset:
     # Timelines --------------------------------------------------------------
 
     def care_timeline(
-        self, lidano: str = ALL, start=FIRST_DAY, end=LAST_DAY, window: str = ALL, compat: bool = False
+        self, lidano: str = ALL, start=None, end=None, window: str = ALL, compat: bool = False
     ) -> DataFrame:
         """Daily care timeline; phases come from the whole history, then the
-        member, range and day-pattern filters apply."""
+        member, range and day-pattern filters apply.
+
+        Without `start` and `end` every recorded day is kept, malformed ones
+        ('' or '00000000') included; pass FIRST_DAY and LAST_DAY to keep only
+        days inside the usual text range.
+        """
         out = timelines.care_timeline(self.care, compat=compat)
         return self._filter_timeline(out, lidano, start, end, window)
 
     def pharmacy_timeline(
-        self, lidano: str = ALL, start=FIRST_DAY, end=LAST_DAY, window: str = ALL, compat: bool = False
+        self, lidano: str = ALL, start=None, end=None, window: str = ALL, compat: bool = False
     ) -> DataFrame:
-        """Daily pharmacy timeline; the filters reach the claim scan."""
-        claims = self.pharmacy.filter(
-            filters.member_pattern(lidano)
-            & filters.date_range(start, end)
-            & filters.date_pattern(window)
-        )
+        """Daily pharmacy timeline; the filters reach the claim scan. Without
+        `start` and `end` every recorded day is kept."""
+        claims = self.pharmacy.filter(self._selection(lidano, start, end, window, "baDat"))
         return timelines.pharmacy_timeline(claims, compat=compat)
 
     @staticmethod
-    def _filter_timeline(out: DataFrame, lidano: str, start, end, window: str) -> DataFrame:
-        return out.filter(
-            filters.member_pattern(lidano)
-            & filters.date_range(start, end, "date")
-            & filters.date_pattern(window, "date")
-        )
+    def _selection(lidano: str, start, end, window: str, day: str):
+        cond = filters.member_pattern(lidano) & filters.date_pattern(window, day)
+        if start is not None or end is not None:
+            cond = cond & filters.date_range(
+                FIRST_DAY if start is None else start, LAST_DAY if end is None else end, day
+            )
+        return cond
+
+    def _filter_timeline(self, out: DataFrame, lidano: str, start, end, window: str) -> DataFrame:
+        return out.filter(self._selection(lidano, start, end, window, "date"))
 
     # Events -----------------------------------------------------------------
 
