@@ -52,6 +52,43 @@ def quantity(c: Column | str) -> Column:
     )
 
 
+def cents(c: Column | str) -> Column:
+    """A money field as whole cents (bigint); 0 without value.
+
+    Fixed-point cents keep sums exact and let Spark add plain longs instead
+    of wide decimals. Amounts up to 10^12 per claim line are accepted.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    parsed = (c.try_cast("decimal(14,2)") * F.lit(100).cast("decimal(3,0)")).cast("bigint")
+    failure = F.raise_error(F.concat(F.lit("unreadable amount: "), c))
+    return F.when(~has_value(c), F.lit(0).cast("bigint")).otherwise(
+        F.coalesce(parsed, failure.cast("bigint"))
+    )
+
+
+def weighted_cents(value_cents: Column | str, qty: Column | str) -> Column:
+    """cents * quantity as bigint; stops the job on overflow."""
+    value_cents = F.col(value_cents) if isinstance(value_cents, str) else value_cents
+    qty = F.col(qty) if isinstance(qty, str) else qty
+    product = F.try_multiply(value_cents, qty.cast("bigint"))
+    return F.coalesce(product, F.raise_error(F.lit("cost overflow")).cast("bigint"))
+
+
+def sum_cents(c: Column | str) -> Column:
+    """Aggregate: exact sum of cents; stops the job on overflow."""
+    c = F.col(c) if isinstance(c, str) else c
+    total = F.try_sum(c)
+    return F.when(F.count(F.lit(1)) == 0, F.lit(None).cast("bigint")).otherwise(
+        F.coalesce(total, F.raise_error(F.lit("cost overflow")).cast("bigint"))
+    )
+
+
+def cents_to_money(c: Column | str) -> Column:
+    """Whole cents back to decimal(18,2)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return (c.cast("decimal(20,0)") / F.lit(100).cast("decimal(3,0)")).cast(MONEY)
+
+
 def claim_total(bed: Column | str = "bed", perstus: Column | str = "perstus") -> Column:
     """Per-unit total cost of a claim: the larger of amount and patient share."""
     return F.greatest(amount(bed), amount(perstus))

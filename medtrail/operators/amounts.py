@@ -2,8 +2,9 @@
 
 Per claim the cost is split into the total (max of amount and patient share)
 and the insurer's share (total minus patient share). Aggregates weight both
-by the quantity and sum in decimals, so results do not depend on the order
-in which Spark combines partial sums.
+by the quantity and sum exact whole cents as longs, so results do not depend
+on the order in which Spark combines partial sums and stay on Spark's fast
+fixed-width path; the sums are turned back into decimal(18,2) at the end.
 
 Aggregates use Spark's partial (map-side) aggregation: a very active member
 is reduced inside each scan task before anything is shuffled, so a member
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import claim_total, amount, quantity, to_money, weighted
+from ..functions.money import amount, cents, cents_to_money, claim_total, quantity, sum_cents, to_money, weighted_cents
 from ..functions.text import year_of
 
 
@@ -38,33 +39,36 @@ def split_claim_amounts(claims: DataFrame, source: str) -> DataFrame:
 
 
 def cost_sums() -> list[Column]:
-    """Aggregate expressions for claims carrying _t, _p, _g columns."""
+    """Aggregate expressions for claims carrying _t, _p (cents) and _g:
+    quantity-weighted sums of total (_tt) and patient share (_pp), in cents."""
     return [
-        F.sum(weighted("_t", "_g")).alias("_tt"),
-        F.sum(weighted("_p", "_g")).alias("_pp"),
+        sum_cents(weighted_cents("_t", "_g")).alias("_tt"),
+        sum_cents(weighted_cents("_p", "_g")).alias("_pp"),
     ]
 
 
 def with_cost_parts(claims: DataFrame, *keep: str) -> DataFrame:
-    """Project the kept columns plus per-claim total, patient share and quantity."""
+    """Project the kept columns plus per-claim total and patient share (both
+    in cents) and quantity."""
+    p = cents("perstus")
     return claims.select(
         *keep,
-        claim_total().alias("_t"),
-        amount("perstus").alias("_p"),
+        F.greatest(cents("bed"), p).alias("_t"),
+        p.alias("_p"),
         quantity("gev").alias("_g"),
     )
 
 
 def cost_columns(compat: bool = False) -> list[Column]:
-    """Final totaal, perstus, ziv from the _tt and _pp sums."""
+    """Final totaal, perstus, ziv (decimal(18,2)) from the _tt and _pp sums."""
     patient = F.col("_pp")
     insurer = F.col("_tt") - F.col("_pp")
     if compat:
         patient, insurer = insurer, patient
     return [
-        to_money(F.col("_tt")).alias("totaal"),
-        to_money(patient).alias("perstus"),
-        to_money(insurer).alias("ziv"),
+        cents_to_money(F.col("_tt")).alias("totaal"),
+        cents_to_money(patient).alias("perstus"),
+        cents_to_money(insurer).alias("ziv"),
     ]
 
 

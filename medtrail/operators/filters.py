@@ -19,9 +19,9 @@ LAST_DAY = "25000101"
 
 
 def member_pattern(pattern: str, column: str = "lidano") -> Column:
-    """Member id fully matches `pattern` (case-sensitive)."""
+    """Member id fully matches `pattern` (case-sensitive); '.*' selects all."""
     if pattern == ALL:
-        return F.col(column).isNotNull()
+        return F.lit(True)
     literal = literal_pattern(pattern)
     if literal is not None:
         return F.col(column) == F.lit(literal)
@@ -36,7 +36,7 @@ def date_range(start, end, column: str = "baDat") -> Column:
 def date_pattern(pattern: str, column: str = "baDat") -> Column:
     """The whole day text matches `pattern`."""
     if pattern == ALL:
-        return F.col(column).isNotNull()
+        return F.lit(True)
     return full_match(F.col(column), pattern)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.text import has_value, int32_text, year_of
 from ..sources.claim_files import first_receipts
 from .amounts import cost_sums, daily_amounts, with_cost_parts
-from ..functions.money import to_money
+from ..functions.money import cents_to_money
 from .screening import NOT_AVAILABLE
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -48,7 +48,7 @@ def procedure_usage(care: DataFrame, procedures: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("claims"),
             F.count_distinct("lidano").alias("members"),
-            F.sum(F.col("_t").cast("decimal(38,2)") * F.col("_g").cast("decimal(10,0)")).alias("_tt"),
+            cost_sums()[0],
         )
     )
     d = procedures.select(F.col("code").alias("prestatie"), "description")
@@ -57,7 +57,7 @@ def procedure_usage(care: DataFrame, procedures: DataFrame) -> DataFrame:
         F.coalesce("description", F.lit("")).alias("description"),
         "claims",
         "members",
-        to_money(F.col("_tt")).alias("totaal"),
+        cents_to_money(F.col("_tt")).alias("totaal"),
     )
 
 
@@ -82,7 +82,7 @@ def drug_class_usage(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFrame:
             F.count_distinct("lidano").alias("members"),
             *cost_sums(),
         )
-        .select("year", "atc", "claims", "members", to_money(F.col("_tt")).alias("totaal"))
+        .select("year", "atc", "claims", "members", cents_to_money(F.col("_tt")).alias("totaal"))
     )
 
 

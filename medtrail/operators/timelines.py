@@ -83,9 +83,15 @@ def _member_window() -> Window:
 def with_stay_phases(days: DataFrame) -> DataFrame:
     """Adds `phase` to member-days with a `hospital` flag, per member."""
     w = _member_window()
-    prev = F.lag("hospital", 1, False).over(w)
-    nxt = F.lead("hospital", 1, False).over(w)
-    return days.withColumn("phase", phase(prev, F.col("hospital"), nxt))
+    columns = days.columns
+    staged = days.select(
+        *columns,
+        F.lag("hospital", 1, False).over(w).alias("_prev"),
+        F.lead("hospital", 1, False).over(w).alias("_next"),
+    )
+    return staged.select(
+        *columns, phase(F.col("_prev"), F.col("hospital"), F.col("_next")).alias("phase")
+    )
 
 
 def _range_partitions(spark: SparkSession) -> int:
@@ -110,8 +116,11 @@ def with_stay_phases_across_members(days: DataFrame, partitions: int | None = No
     spark = days.sparkSession
     partitions = partitions or _range_partitions(spark)
     w = _member_window()
-    d = days.withColumn("_prev_in", F.lag("hospital").over(w)).withColumn(
-        "_next_in", F.lead("hospital").over(w)
+    columns = days.columns
+    d = days.select(
+        *columns,
+        F.lag("hospital").over(w).alias("_prev_in"),
+        F.lead("hospital").over(w).alias("_next_in"),
     )
     members = d.groupBy("lidano").agg(
         F.min_by("hospital", "baDat").alias("_first_h"),
@@ -119,7 +128,7 @@ def with_stay_phases_across_members(days: DataFrame, partitions: int | None = No
     )
     ranged = (
         members.repartitionByRange(partitions, "lidano")
-        .withColumn("_part", F.spark_partition_id())
+        .select("*", F.spark_partition_id().alias("_part"))
         .checkpoint()
     )
     wp = Window.partitionBy("_part").orderBy("lidano")
@@ -146,13 +155,9 @@ def with_stay_phases_across_members(days: DataFrame, partitions: int | None = No
     )
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_member"))
     nxt = F.coalesce(F.col("_next_in"), F.col("_next_member"))
-    return (
-        d.join(neighbours, "lidano")
-        .withColumn("_prev", prev)
-        .withColumn("_next", nxt)
-        .filter(F.col("_prev").isNotNull() & F.col("_next").isNotNull())
-        .withColumn("phase", phase(F.col("_prev"), F.col("hospital"), F.col("_next")))
-        .drop("_prev_in", "_next_in", "_prev_member", "_next_member", "_prev", "_next")
+    linked = d.join(neighbours, "lidano").select(*columns, prev.alias("_prev"), nxt.alias("_next"))
+    return linked.filter(F.col("_prev").isNotNull() & F.col("_next").isNotNull()).select(
+        *columns, phase(F.col("_prev"), F.col("hospital"), F.col("_next")).alias("phase")
     )
 
 
@@ -223,7 +228,7 @@ def hospital_stay_episodes(care: DataFrame) -> DataFrame:
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        days.withColumn("_run", run)
+        days.select("*", run.alias("_run"))
         .filter("hospital")
         .groupBy("lidano", "_run")
         .agg(

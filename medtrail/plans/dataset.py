@@ -32,39 +32,62 @@ class ClaimsDataset:
     def __init__(
         self,
         spark: SparkSession,
-        care: DataFrame,
-        pharmacy: DataFrame,
-        legacy_lines: DataFrame,
-        current_lines: DataFrame,
-        procedure_lines: DataFrame,
+        care: DataFrame | None = None,
+        pharmacy: DataFrame | None = None,
+        legacy_lines: DataFrame | None = None,
+        current_lines: DataFrame | None = None,
+        procedure_lines: DataFrame | None = None,
         rules: DataFrame | None = None,
         tags: DataFrame | None = None,
+        folder: str | None = None,
     ):
         self.spark = spark
-        self.care = care
-        self.pharmacy = pharmacy
-        self.legacy_lines = legacy_lines
-        self.current_lines = current_lines
-        self.procedure_lines = procedure_lines
-        self.rules = rules
-        self.tags = tags
+        self._folder = folder
+        self._given = {
+            "care": care,
+            "pharmacy": pharmacy,
+            "legacy_lines": legacy_lines,
+            "current_lines": current_lines,
+            "procedure_lines": procedure_lines,
+            "rules": rules,
+            "tags": tags,
+        }
+        self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "ClaimsDataset":
-        """Tables of a data folder (`<folder>/<name>.parquet`)."""
-        def read(name: str) -> DataFrame:
-            return tables.read_table(spark, folder, name)
-
-        return cls(
-            spark,
-            care=tables.care_claims(spark, folder),
-            pharmacy=tables.pharmacy_claims(spark, folder),
-            legacy_lines=read(layouts.LEGACY_CATALOG_LINES),
-            current_lines=read(layouts.CURRENT_CATALOG_LINES),
-            procedure_lines=read(layouts.PROCEDURE_LINES),
-            rules=read(layouts.INTERACTION_RULES),
-            tags=read(layouts.CLAIM_TAGS),
-        )
+        """Tables of a data folder (`<folder>/<name>.parquet`), each opened
+        only when a job first uses it."""
+        return cls(spark, folder=folder)
+
+    _STORED = {
+        "legacy_lines": layouts.LEGACY_CATALOG_LINES,
+        "current_lines": layouts.CURRENT_CATALOG_LINES,
+        "procedure_lines": layouts.PROCEDURE_LINES,
+        "rules": layouts.INTERACTION_RULES,
+        "tags": layouts.CLAIM_TAGS,
+    }
+
+    def _table(self, key: str) -> DataFrame | None:
+        if key not in self._tables:
+            df = self._given[key]
+            if df is None and self._folder is not None:
+                if key == "care":
+                    df = tables.care_claims(self.spark, self._folder)
+                elif key == "pharmacy":
+                    df = tables.pharmacy_claims(self.spark, self._folder)
+                else:
+                    df = tables.read_table(self.spark, self._folder, self._STORED[key])
+            self._tables[key] = df
+        return self._tables[key]
+
+    care = property(lambda self: self._table("care"))
+    pharmacy = property(lambda self: self._table("pharmacy"))
+    legacy_lines = property(lambda self: self._table("legacy_lines"))
+    current_lines = property(lambda self: self._table("current_lines"))
+    procedure_lines = property(lambda self: self._table("procedure_lines"))
+    rules = property(lambda self: self._table("rules"))
+    tags = property(lambda self: self._table("tags"))
 
     # Code files -----------------------------------------------------------
 

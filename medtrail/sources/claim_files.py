@@ -65,7 +65,7 @@ def _layout_columns(fields: Column, layout: ClaimLayout, empty_as_null: bool) ->
 def _loader_fields(lines: DataFrame, layout: ClaimLayout) -> DataFrame:
     return lines.filter(
         (F.col("line_no") > 0) & F.col("file").startswith(layout.kind + "_")
-    ).withColumn("_f", split_fields(F.col("line"), "\t", drop_trailing_empty=True))
+    ).select("*", split_fields(F.col("line"), "\t", drop_trailing_empty=True).alias("_f"))
 
 
 def load_claim_lines(lines: DataFrame, kind: str) -> DataFrame:
@@ -164,7 +164,14 @@ def validate_deliveries(lines: DataFrame) -> DataFrame:
             kind_of(F.col("file")).alias("kind"),
             _delivery_fields(F.col("line")).alias("_f"),
         )
-        .withColumn("reason", reason)
+        .select(
+            "file",
+            "line_no",
+            "received_at",
+            "kind",
+            "line",
+            reason.alias("reason"),
+        )
         .select(
             "file",
             "line_no",

@@ -16,13 +16,37 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import layouts
 
 
+def _text_columns(columns) -> str:
+    return ", ".join(f"{c} string" for c in columns)
+
+
+_LINES = "line_no bigint, line string"
+
+# Known layouts of the stored tables; reading with them skips schema
+# inference from file footers.
+SCHEMAS = {
+    layouts.CARE_CLAIMS: _text_columns(layouts.CARE.columns),
+    layouts.PHARMACY_CLAIMS: _text_columns(layouts.PHARMACY.columns),
+    layouts.CLAIM_FILE_LINES: "file string, line_no bigint, received_at timestamp, line string",
+    layouts.LEGACY_CATALOG_LINES: _LINES,
+    layouts.CURRENT_CATALOG_LINES: _LINES,
+    layouts.PROCEDURE_LINES: _LINES,
+    layouts.INTERACTION_RULES: "rule_id string, rule_order int, group_no int, atc string, comment string",
+    layouts.CLAIM_TAGS: "source string, field string, code string, label string",
+}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table of a data folder."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one stored table of a data folder, with its known schema when
+    there is one."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def care_claims(spark: SparkSession, folder: str) -> DataFrame:
