@@ -96,8 +96,7 @@ def event_view(
     claims: DataFrame,
     columns: tuple[str, ...],
     procedures: DataFrame,
-    atc_dict: DataFrame,
-    name_dict: DataFrame,
+    drugs: DataFrame,
     compat: bool = False,
 ) -> DataFrame:
     """Claims as events: display text, integer quantity, descriptions, drug
@@ -112,7 +111,7 @@ def event_view(
         to_money(t - amount("perstus")).alias("_ziv"),
         quantity("gev").alias("_gev"),
     )
-    enriched = add_drug_attributes(add_procedure_description(costed, procedures), atc_dict, name_dict)
+    enriched = add_drug_attributes(add_procedure_description(costed, procedures), drugs)
     out = []
     for c in columns:
         if c in ("bed", "perstus"):

@@ -12,7 +12,7 @@ collected; Spark broadcasts the small side of the anti join when it can.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "-"
@@ -36,20 +36,63 @@ def current_side(current: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _merge(legacy: DataFrame, current: DataFrame, value: str) -> DataFrame:
-    cur = current_side(current, value)
-    old = legacy_side(legacy, value).join(cur.select("product"), "product", "left_anti")
-    return cur.unionByName(old)
+def _is_known(c: str) -> Column:
+    return ~F.coalesce(F.col(c) == F.lit(UNKNOWN), F.lit(False))
+
+
+def drug_dictionary(legacy: DataFrame, current: DataFrame) -> DataFrame:
+    """Both dictionaries in one table: product, atc, name, has_atc, has_name.
+
+    Each catalog is aggregated once per product (class and name together)
+    and the two sides meet in one full outer join, so claims need a single
+    join to get both attributes. `has_atc` / `has_name` say whether the
+    product is in the class / name dictionary.
+    """
+    cur_order = F.struct("line_no", "position")
+    cur = current.groupBy("product").agg(
+        F.max_by("atc", F.when(F.col("atc").isNotNull(), cur_order)).alias("_ca"),
+        F.bool_or(F.col("atc").isNotNull()).alias("_has_ca"),
+        F.max_by("name", F.when(F.col("name").isNotNull(), cur_order)).alias("_cn"),
+        F.bool_or(F.col("name").isNotNull()).alias("_has_cn"),
+    )
+    old = legacy.groupBy("product").agg(
+        F.max_by("atc", "line_no").alias("_la"),
+        F.max_by("name", "line_no").alias("_ln"),
+        F.lit(True).alias("_in_legacy"),
+    )
+    both = cur.join(old, "product", "full")
+    has_ca = F.coalesce(F.col("_has_ca"), F.lit(False))
+    has_cn = F.coalesce(F.col("_has_cn"), F.lit(False))
+    in_legacy = F.coalesce(F.col("_in_legacy"), F.lit(False))
+    legacy_atc = in_legacy & _is_known("_la")
+    legacy_name = in_legacy & _is_known("_ln")
+    return both.select(
+        "product",
+        F.when(has_ca, F.col("_ca")).when(legacy_atc, F.col("_la")).alias("atc"),
+        F.when(has_cn, F.col("_cn")).when(legacy_name, F.col("_ln")).alias("name"),
+        (has_ca | legacy_atc).alias("has_atc"),
+        (has_cn | legacy_name).alias("has_name"),
+    ).filter(F.col("has_atc") | F.col("has_name"))
+
+
+def atc_entries(drugs: DataFrame) -> DataFrame:
+    """product -> atc rows of a drug dictionary."""
+    return drugs.filter("has_atc").select("product", "atc")
+
+
+def name_entries(drugs: DataFrame) -> DataFrame:
+    """product -> name rows of a drug dictionary."""
+    return drugs.filter("has_name").select("product", "name")
 
 
 def build_atc_dictionary(legacy: DataFrame, current: DataFrame) -> DataFrame:
     """product -> atc, one row per product (integer text without zeros)."""
-    return _merge(legacy, current, "atc")
+    return atc_entries(drug_dictionary(legacy, current))
 
 
 def build_drug_name_dictionary(legacy: DataFrame, current: DataFrame) -> DataFrame:
     """product -> name, one row per product, names kept exactly."""
-    return _merge(legacy, current, "name")
+    return name_entries(drug_dictionary(legacy, current))
 
 
 def dictionary_disagreements(legacy: DataFrame, current: DataFrame) -> DataFrame:

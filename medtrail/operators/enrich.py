@@ -55,17 +55,19 @@ def add_procedure_description(claims: DataFrame, procedures: DataFrame) -> DataF
     )
 
 
-def add_drug_attributes(claims: DataFrame, atc_dict: DataFrame, name_dict: DataFrame) -> DataFrame:
+def add_drug_attributes(claims: DataFrame, drugs: DataFrame) -> DataFrame:
     """Adds atc and name for the exact farmprod text, each '' when unknown.
 
-    A zero-padded claim code never resolves: dictionary keys are plain
+    `drugs` is the combined drug dictionary, so one join brings both. A
+    zero-padded claim code never resolves: dictionary keys are plain
     integers, claim codes stay text.
     """
-    a = atc_dict.select(F.col("product").alias("_pa"), F.col("atc").alias("_atc"))
-    n = name_dict.select(F.col("product").alias("_pn"), F.col("name").alias("_name"))
-    joined = claims.join(a, claims["farmprod"] == a["_pa"], "left").join(
-        n, claims["farmprod"] == n["_pn"], "left"
+    d = drugs.select(
+        F.col("product").alias("_prod"),
+        F.when(F.col("has_atc"), F.col("atc")).alias("_atc"),
+        F.when(F.col("has_name"), F.col("name")).alias("_name"),
     )
+    joined = claims.join(d, claims["farmprod"] == d["_prod"], "left")
     return joined.select(
         *[claims[c] for c in claims.columns],
         F.coalesce(F.col("_atc"), F.lit("")).alias("atc"),

@@ -103,13 +103,18 @@ class ClaimsDataset:
     def procedures(self) -> DataFrame:
         return catalogs.load_procedure_dictionary(self.procedure_lines)
 
+    @cached_property
+    def drug_dictionary(self) -> DataFrame:
+        """Class and name per product in one table (see `dictionaries.drug_dictionary`)."""
+        return dictionaries.drug_dictionary(self.legacy_catalog, self.current_catalog)
+
     @cached_property
     def atc_dictionary(self) -> DataFrame:
-        return dictionaries.build_atc_dictionary(self.legacy_catalog, self.current_catalog)
+        return dictionaries.atc_entries(self.drug_dictionary)
 
     @cached_property
     def name_dictionary(self) -> DataFrame:
-        return dictionaries.build_drug_name_dictionary(self.legacy_catalog, self.current_catalog)
+        return dictionaries.name_entries(self.drug_dictionary)
 
     def claims(self, kind: str) -> DataFrame:
         return self.care if kind == "care" else self.pharmacy
@@ -154,16 +159,12 @@ class ClaimsDataset:
     def care_events(self, lidano: str | None, day: str | None, compat: bool = False) -> DataFrame:
         """Enriched care claims of one member-day (None selects all)."""
         claims = self._member_day(self.care, lidano, day)
-        return amounts.event_view(
-            claims, CARE.columns, self.procedures, self.atc_dictionary, self.name_dictionary, compat=compat
-        )
+        return amounts.event_view(claims, CARE.columns, self.procedures, self.drug_dictionary, compat=compat)
 
     def pharmacy_events(self, lidano: str | None, day: str | None) -> DataFrame:
         """Enriched pharmacy claims of one member-day (None selects all)."""
         claims = self._member_day(self.pharmacy, lidano, day)
-        return amounts.event_view(
-            claims, PHARMACY.columns, self.procedures, self.atc_dictionary, self.name_dictionary
-        )
+        return amounts.event_view(claims, PHARMACY.columns, self.procedures, self.drug_dictionary)
 
     @staticmethod
     def _member_day(claims: DataFrame, lidano: str | None, day: str | None) -> DataFrame:

@@ -136,7 +136,7 @@ def add_procedure_description(spark: SparkSession, folder: str) -> DataFrame:
 def add_drug_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Pharmacy claims with the drug class and name of their product."""
     ds = _ds(spark, folder)
-    return enrich.add_drug_attributes(ds.pharmacy, ds.atc_dictionary, ds.name_dictionary)
+    return enrich.add_drug_attributes(ds.pharmacy, ds.drug_dictionary)
 
 
 def atc_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,3 +399,12 @@ def delivery_lag_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered claims and their delay per kind and receipt month."""
     checked = claim_files.validate_deliveries(_lines(spark, folder, layouts.CLAIM_FILE_LINES))
     return summaries.delivery_lag_summary(checked)
+
+
+def rejected_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim file lines the loaders leave out (blank, or ending before the
+    last required field), with kind, file, line number and receipt."""
+    lines = _lines(spark, folder, layouts.CLAIM_FILE_LINES)
+    return claim_files.rejected_claim_lines(lines, "care").select(F.lit("care").alias("kind"), "*").unionByName(
+        claim_files.rejected_claim_lines(lines, "pharmacy").select(F.lit("pharmacy").alias("kind"), "*")
+    )

@@ -519,3 +519,16 @@ UNION ALL SELECT 'atc_dictionary', CAST(count(*) AS BIGINT) FROM atc_dict
 UNION ALL SELECT 'name_dictionary', CAST(count(*) AS BIGINT) FROM name_dict
 UNION ALL SELECT 'procedure_dictionary', CAST(count(*) AS BIGINT) FROM proc_dict
 """
+
+
+def _rejected(kind: str) -> str:
+    n_required = 3 if kind == "care" else 5
+    return f"""
+SELECT '{kind}' AS kind, file, line_no, received_at, CASE WHEN line = '' THEN 'blank' ELSE 'short' END AS reason
+FROM (SELECT *, {_java_split('line', chr(92) + 't')} AS f FROM claim_file_lines
+      WHERE line_no > 0 AND starts_with(file, '{kind}_'))
+WHERE len(f) < {n_required}
+"""
+
+
+REJECTED_CLAIM_LINES_SQL = _rejected("care") + " UNION ALL " + _rejected("pharmacy")
