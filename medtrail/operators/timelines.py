@@ -105,7 +105,8 @@ def with_stay_phases_across_members(days: DataFrame, partitions: int | None = No
     rows of the sequence have a missing neighbour and are dropped.
 
     1. Per member (window on lidano): neighbours inside the member, and the
-       member's first and last flags.
+       member's first and last flags. The windowed member-days are
+       checkpointed so that the claims are aggregated once for both uses.
     2. Members are range-partitioned by lidano and checkpointed, so the range
        assignment is fixed even if executors are lost. Inside each range a
        window gives each member the previous member's last flag and the next
@@ -121,7 +122,7 @@ def with_stay_phases_across_members(days: DataFrame, partitions: int | None = No
         *columns,
         F.lag("hospital").over(w).alias("_prev_in"),
         F.lead("hospital").over(w).alias("_next_in"),
-    )
+    ).checkpoint()
     members = d.groupBy("lidano").agg(
         F.min_by("hospital", "baDat").alias("_first_h"),
         F.max_by("hospital", "baDat").alias("_last_h"),
