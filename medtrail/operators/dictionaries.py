@@ -18,21 +18,23 @@ from pyspark.sql import functions as F
 UNKNOWN = "-"
 
 
+def dedupe_dictionary(entries: DataFrame, key: str, value: str, order) -> DataFrame:
+    """One value per key: the entry with the highest `order` (the last line)
+    wins. A grouped aggregate with partial aggregation; nothing is collected."""
+    return entries.groupBy(key).agg(F.max_by(value, order).alias(value))
+
+
 def legacy_side(legacy: DataFrame, value: str) -> DataFrame:
     """Legacy catalog entries: last line per product wins, then '-' is dropped."""
-    return (
-        legacy.groupBy("product")
-        .agg(F.max_by(value, "line_no").alias(value))
-        .filter(~F.coalesce(F.col(value) == F.lit(UNKNOWN), F.lit(False)))
+    return dedupe_dictionary(legacy, "product", value, "line_no").filter(
+        ~F.coalesce(F.col(value) == F.lit(UNKNOWN), F.lit(False))
     )
 
 
 def current_side(current: DataFrame, value: str) -> DataFrame:
     """Current catalog entries that have the field: last (line, position) wins."""
-    return (
-        current.filter(F.col(value).isNotNull())
-        .groupBy("product")
-        .agg(F.max_by(value, F.struct("line_no", "position")).alias(value))
+    return dedupe_dictionary(
+        current.filter(F.col(value).isNotNull()), "product", value, F.struct("line_no", "position")
     )
 
 

@@ -15,7 +15,9 @@ bounded by the rule table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import year_of
@@ -134,6 +136,24 @@ def screen_drug_combinations(
     return out
 
 
+def screen_with_predicates(
+    baskets: DataFrame, rules: list[tuple[str, str, Callable[[Column], Column]]]
+) -> DataFrame:
+    """Screen basket lists with free-form predicates.
+
+    `rules` are (rule id, comment, predicate) in evaluation order; a
+    predicate maps the basket's `atcs` array column to a boolean Column, e.g.
+    ``lambda atcs: F.array_contains(atcs, "N02BA01")``. Returns (year,
+    lidano, rule_ids, comments), one row per basket, in one projection.
+    For rules that are sets of code groups, `screen_baskets` is the scalable
+    form: it never needs the basket lists.
+    """
+    atcs = F.col("atcs")
+    ids = F.array_compact(F.array(*[F.when(p(atcs), F.lit(r)) for r, _, p in rules]))
+    comments = F.array_compact(F.array(*[F.when(p(atcs), F.lit(c)) for _, c, p in rules]))
+    return baskets.select("year", "lidano", ids.alias("rule_ids"), comments.alias("comments"))
+
+
 def screening_summary(pharmacy: DataFrame, atc_dict: DataFrame, rules: DataFrame) -> DataFrame:
     """Per year and rule: the number of members whose basket it matches."""
     codes = claim_classes(pharmacy, atc_dict).distinct()

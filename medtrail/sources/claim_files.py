@@ -68,18 +68,21 @@ def _loader_fields(lines: DataFrame, layout: ClaimLayout) -> DataFrame:
     ).select("*", split_fields(F.col("line"), "\t", drop_trailing_empty=True).alias("_f"))
 
 
-def load_claim_lines(lines: DataFrame, kind: str) -> DataFrame:
+def load_claim_lines(lines: DataFrame, kind: str, predicate: Column | None = None) -> DataFrame:
     """Claims of one kind from raw file lines, as the extract loader reads them.
 
     Every receipt of a file counts and headers (line 0) are skipped. Nothing
     is trimmed. Lines ending before their last required field are left out.
+    `predicate`, a Column over the claim columns, keeps only matching claims
+    (for example a cohort or a year).
     """
     layout = LAYOUTS[kind]
-    return (
+    claims = (
         _loader_fields(lines, layout)
         .filter(F.size("_f") >= layout.n_required)
         .select(*_layout_columns(F.col("_f"), layout, empty_as_null=True))
     )
+    return claims if predicate is None else claims.filter(predicate)
 
 
 def rejected_claim_lines(lines: DataFrame, kind: str) -> DataFrame:
@@ -97,7 +100,9 @@ def rejected_claim_lines(lines: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def read_claim_text_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_claim_text_files(
+    spark: SparkSession, path: str, kind: str, predicate: Column | None = None
+) -> DataFrame:
     """Claims of one kind from tab-separated text files.
 
     Header lines (those naming the layout's first columns) are skipped in
@@ -109,12 +114,13 @@ def read_claim_text_files(spark: SparkSession, path: str, kind: str) -> DataFram
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
-    return (
+    claims = (
         raw.filter(~F.col("line").startswith(header_start))
-        .withColumn("_f", split_fields(F.col("line"), "\t", drop_trailing_empty=True))
+        .select("line", split_fields(F.col("line"), "\t", drop_trailing_empty=True).alias("_f"))
         .filter(F.size("_f") >= layout.n_required)
         .select(*_layout_columns(F.col("_f"), layout, empty_as_null=True))
     )
+    return claims if predicate is None else claims.filter(predicate)
 
 
 def _delivery_fields(line: Column) -> Column:

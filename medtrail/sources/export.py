@@ -1,9 +1,9 @@
-"""JSON export of timelines.
+"""JSON export of result tables.
 
-Each care-timeline row becomes one JSON object: lidano, date, a sparse `meta`
-map holding `hospital` and, on hospital days, the phase name set to true,
-and the three amounts as JSON numbers. Records are written as JSON lines by
-the executors; nothing passes through the driver.
+Each row becomes one JSON object written as a JSON line by the executors;
+nothing passes through the driver. Timelines carry a sparse `meta` map of
+day flags: on care days `hospital` plus, on hospital days, the phase name
+set to true; pharmacy days carry an empty map.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ def day_flags(hospital: Column, phase: Column) -> Column:
 
 
 def care_timeline_records(timeline: DataFrame) -> DataFrame:
-    """(lidano, date, json) with one JSON object per timeline row."""
-    record = F.struct(
+    """Care timeline rows as export records: lidano, date, meta, amounts."""
+    return timeline.select(
         "lidano",
         "date",
         day_flags(F.col("hospital"), F.col("phase")).alias("meta"),
@@ -29,16 +29,30 @@ def care_timeline_records(timeline: DataFrame) -> DataFrame:
         "perstus",
         "ziv",
     )
-    return timeline.select("lidano", "date", F.to_json(record).alias("json"))
 
 
-def export_care_timeline_json(timeline: DataFrame, path: str) -> DataFrame:
-    """Write the timeline as JSON lines under `path`; return the written
-    records read back as (lidano, date, json)."""
-    care_timeline_records(timeline).select("json").write.mode("errorifexists").text(path)
-    written = timeline.sparkSession.read.text(path)
+def pharmacy_timeline_records(timeline: DataFrame) -> DataFrame:
+    """Pharmacy timeline rows as export records, with an empty `meta` map."""
+    empty = F.create_map().cast("map<string,boolean>")
+    return timeline.select("lidano", "date", empty.alias("meta"), "claims", "totaal", "perstus", "ziv")
+
+
+def export_json(records: DataFrame, path: str, keys: tuple[str, ...]) -> DataFrame:
+    """Write a table as JSON lines (one object per row, all columns; decimals
+    as JSON numbers) under `path`, which must not exist yet. Returns the
+    written records read back as (keys..., json)."""
+    records.select(F.to_json(F.struct(*records.columns)).alias("json")).write.mode("errorifexists").text(path)
+    written = records.sparkSession.read.text(path)
     return written.select(
-        F.get_json_object("value", "$.lidano").alias("lidano"),
-        F.get_json_object("value", "$.date").alias("date"),
-        F.col("value").alias("json"),
+        *[F.get_json_object("value", f"$.{k}").alias(k) for k in keys], F.col("value").alias("json")
     )
+
+
+def export_care_timeline_json(timeline: DataFrame, path: str) -> DataFrame:
+    """Write the care timeline as JSON lines; return (lidano, date, json)."""
+    return export_json(care_timeline_records(timeline), path, ("lidano", "date"))
+
+
+def export_pharmacy_timeline_json(timeline: DataFrame, path: str) -> DataFrame:
+    """Write the pharmacy timeline as JSON lines; return (lidano, date, json)."""
+    return export_json(pharmacy_timeline_records(timeline), path, ("lidano", "date"))
