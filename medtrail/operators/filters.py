@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..functions.text import full_match, literal_pattern
 
 ALL = ".*"
+# Partition column of claims stored by service year (see `tables.write_claims_by_year`).
+YEAR_COLUMN = "year"
 # Bounds that select every well-formed service day.
 FIRST_DAY = "19000101"
 LAST_DAY = "25000101"
@@ -33,6 +35,25 @@ def date_range(start, end, column: str = "baDat") -> Column:
     return F.col(column).between(F.lit(str(start)), F.lit(str(end)))
 
 
+def year_range(start, end, column: str = YEAR_COLUMN) -> Column:
+    """The year-prefix bound implied by a day range.
+
+    Text order keeps prefixes in order, so start <= day <= end implies
+    start[:4] <= day[:4] <= end[:4]. On claims stored partitioned by year
+    this predicate lets Spark skip whole year folders. The folder of days
+    without a value (a NULL year) is always kept.
+    """
+    year = F.col(column)
+    return year.isNull() | year.between(F.lit(str(start)[:4]), F.lit(str(end)[:4]))
+
+
+def with_partition_pruning(claims: DataFrame, cond: Column, start, end) -> Column:
+    """Adds the implied year bound when the claims carry a year partition column."""
+    if YEAR_COLUMN in claims.columns:
+        return cond & year_range(start, end)
+    return cond
+
+
 def date_pattern(pattern: str, column: str = "baDat") -> Column:
     """The whole day text matches `pattern`."""
     if pattern == ALL:
@@ -45,7 +66,9 @@ def filter_member_pattern(claims: DataFrame, pattern: str, column: str = "lidano
 
 
 def filter_date_range(claims: DataFrame, start=FIRST_DAY, end=LAST_DAY, column: str = "baDat") -> DataFrame:
-    return claims.filter(date_range(start, end, column))
+    """Claims with start <= day <= end as text; on year-partitioned claims
+    only the years in range are read."""
+    return claims.filter(with_partition_pruning(claims, date_range(start, end, column), start, end))
 
 
 def filter_date_pattern(
@@ -53,7 +76,8 @@ def filter_date_pattern(
 ) -> DataFrame:
     """Days matching `pattern`, combined with the day range (by default every
     day from 19000101 to 25000101 as text)."""
-    return claims.filter(date_range(start, end, column) & date_pattern(pattern, column))
+    cond = date_range(start, end, column) & date_pattern(pattern, column)
+    return claims.filter(with_partition_pruning(claims, cond, start, end))
 
 
 def filter_member_day(claims: DataFrame, lidano: str, day: str, day_column: str = "baDat") -> DataFrame:

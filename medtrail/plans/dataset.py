@@ -139,7 +139,12 @@ class ClaimsDataset:
     ) -> DataFrame:
         """Daily pharmacy timeline; the filters reach the claim scan. Without
         `start` and `end` every recorded day is kept."""
-        claims = self.pharmacy.filter(self._selection(lidano, start, end, window, "baDat"))
+        cond = self._selection(lidano, start, end, window, "baDat")
+        if start is not None or end is not None:
+            cond = filters.with_partition_pruning(
+                self.pharmacy, cond, FIRST_DAY if start is None else start, LAST_DAY if end is None else end
+            )
+        claims = self.pharmacy.filter(cond)
         return timelines.pharmacy_timeline(claims, compat=compat)
 
     @staticmethod

@@ -90,3 +90,27 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     run of a job; Spark creates it on the first write."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_claims_by_year(claims: DataFrame, path: str) -> None:
+    """Store claims partitioned by service year (first four characters of
+    baDat, malformed days included as they are).
+
+    Readers of the stored table get a `year` column; day-range filters
+    (`operators.filters`) then read only the years in range. Rows are
+    clustered by year before writing so each task writes few files.
+    """
+    from pyspark.sql import functions as F
+
+    (
+        claims.withColumn("year", F.substring("baDat", 1, 4))
+        .repartition("year", "lidano")
+        .write.partitionBy("year")
+        .parquet(path)
+    )
+
+
+def read_claims_by_year(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Claims stored by `write_claims_by_year`, with `year` kept as text."""
+    columns = layouts.LAYOUTS[kind].columns
+    return spark.read.schema(_text_columns(columns) + ", year string").parquet(path)

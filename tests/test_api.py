@@ -50,3 +50,20 @@ def test_pharmacy_json_export(spark, scratch):
         assert rec["meta"] == {} and rec["lidano"] == r["lidano"]
     day = {(r["lidano"], r["date"]): json.loads(r["json"]) for r in rows}[("A", "20120301")]
     assert (day["claims"], day["totaal"], day["perstus"], day["ziv"]) == (2, 36.0, 9.0, 27.0)
+
+
+def test_year_partitions_are_pruned(spark, data_root, scratch):
+    from medtrail.operators import filters
+
+    path = f"{scratch}/care_by_year"
+    tables.write_claims_by_year(tables.care_claims(spark, f"{data_root}/sf0.001"), path)
+    stored = tables.read_claims_by_year(spark, path, "care")
+    picked = filters.filter_date_range(stored, "20120302", "20121231")
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(isnull(year" in plan and "(year#" in plan and "<= 2012)" in plan
+    plain = filters.filter_date_range(tables.care_claims(spark, f"{data_root}/sf0.001"), "20120302", "20121231")
+    assert sorted(map(tuple, picked.drop("year").collect()), key=repr) == sorted(
+        map(tuple, plain.collect()), key=repr
+    )
+    wide = filters.filter_date_range(stored, "", "99999999")
+    assert wide.count() == tables.care_claims(spark, f"{data_root}/sf0.001").count()
