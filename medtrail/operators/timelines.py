@@ -254,3 +254,41 @@ def hospital_days_per_member_year(care: DataFrame) -> DataFrame:
             F.count_if(F.col("phase").isin("firstDay", "1day")).alias("stays"),
         )
     )
+
+
+# A stay that begins at most this many calendar days after the previous
+# stay's last day counts as a readmission.
+READMISSION_DAYS = 30
+
+
+def _calendar_day(day: Column) -> Column:
+    """The service day as a date when it is a real yyyyMMdd day, else NULL."""
+    parsed = F.try_to_date(day, "yyyyMMdd")
+    real = day.rlike(r"\A[0-9]{8}\z") & (F.date_format(parsed, "yyyyMMdd") == day)
+    return F.when(real, parsed)
+
+
+def hospital_readmissions(care: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
+    """Every stay with the gap to the member's previous stay.
+
+    One row per stay (as in `hospital_stay_episodes`): previous_last_day is
+    the last day of the member's previous stay (NULL for the first);
+    gap_days the calendar days between that day and this stay's first day
+    (NULL when either day is not a real yyyyMMdd day); readmission is true
+    when 0 < gap_days <= `within_days`. The window runs over a member's
+    stays, never over claims.
+    """
+    stays = hospital_stay_episodes(care)
+    w = Window.partitionBy("lidano").orderBy("first_day")
+    with_prev = stays.select("*", F.lag("last_day").over(w).alias("previous_last_day"))
+    gap = F.datediff(_calendar_day(F.col("first_day")), _calendar_day(F.col("previous_last_day")))
+    return with_prev.select(
+        "lidano",
+        "first_day",
+        "last_day",
+        "days",
+        "totaal",
+        "previous_last_day",
+        gap.alias("gap_days"),
+        F.coalesce((gap > 0) & (gap <= within_days), F.lit(False)).alias("readmission"),
+    )

@@ -408,3 +408,9 @@ def rejected_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
     return claim_files.rejected_claim_lines(lines, "care").select(F.lit("care").alias("kind"), "*").unionByName(
         claim_files.rejected_claim_lines(lines, "pharmacy").select(F.lit("pharmacy").alias("kind"), "*")
     )
+
+
+def hospital_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospital stays with the gap to the member's previous stay and whether
+    the stay is a readmission within 30 days."""
+    return timelines.hospital_readmissions(tables.care_claims(spark, folder))

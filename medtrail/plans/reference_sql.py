@@ -532,3 +532,20 @@ WHERE len(f) < {n_required}
 
 
 REJECTED_CLAIM_LINES_SQL = _rejected("care") + " UNION ALL " + _rejected("pharmacy")
+
+
+HOSPITAL_READMISSIONS_SQL = f"""
+WITH e AS ({HOSPITAL_STAY_EPISODES_SQL}),
+p AS (SELECT *, lag(last_day) OVER (PARTITION BY lidano ORDER BY first_day) AS previous_last_day FROM e),
+g AS (SELECT *,
+        CASE WHEN regexp_full_match(first_day, '[0-9]{{8}}')
+              AND strftime(TRY_STRPTIME(first_day, '%Y%m%d'), '%Y%m%d') = first_day
+              AND regexp_full_match(previous_last_day, '[0-9]{{8}}')
+              AND strftime(TRY_STRPTIME(previous_last_day, '%Y%m%d'), '%Y%m%d') = previous_last_day
+             THEN CAST(date_diff('day', TRY_STRPTIME(previous_last_day, '%Y%m%d')::DATE,
+                                 TRY_STRPTIME(first_day, '%Y%m%d')::DATE) AS INTEGER) END AS gap_days
+      FROM p)
+SELECT lidano, first_day, last_day, days, totaal, previous_last_day, gap_days,
+       coalesce(gap_days > 0 AND gap_days <= 30, false) AS readmission
+FROM g
+"""

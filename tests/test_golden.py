@@ -148,3 +148,14 @@ def test_stay_episodes(ds):
         ("A", "20120601", "20120601", 1, Decimal("50.00")),
         ("AB", "20120110", "20120110", 1, Decimal("60.00")),
     ]
+
+
+def test_readmissions(ds):
+    got = _rows(timelines.hospital_readmissions(ds.care), "lidano", "first_day", "previous_last_day", "gap_days", "readmission")
+    assert got == [
+        ("A", "20120301", None, None, False),
+        ("A", "20120601", "20120310", 83, False),
+        ("AB", "20120110", None, None, False),
+    ]
+    short = _rows(timelines.hospital_readmissions(ds.care, within_days=90), "lidano", "first_day", "readmission")
+    assert ("A", "20120601", True) in short
