@@ -85,32 +85,36 @@ def yearly_drug_baskets(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFrame:
     )
 
 
-def _rule_matches(codes: DataFrame, rules: DataFrame) -> DataFrame:
+def _rule_matches(codes: DataFrame, rules: DataFrame, small_rules: bool = False) -> DataFrame:
     """(year, lidano, rule_id, rule_order, comment) for every rule a basket
-    matches, from its distinct codes."""
+    matches, from its distinct codes. `small_rules` marks a rule table whose
+    size is known to be small (the built-in rules), which skips the check."""
+    small = F.broadcast if small_rules else broadcast_checked
     rule_rows = rules.select("rule_id", "rule_order", "group_no", "atc", "comment")
     per_rule = rule_rows.groupBy("rule_id").agg(
         F.count_distinct("group_no").alias("_groups"),
         F.min("rule_order").alias("rule_order"),
         F.min("comment").alias("comment"),
     )
-    hits = codes.join(broadcast_checked(rule_rows.select("atc", "rule_id", "group_no")), "atc")
+    hits = codes.join(small(rule_rows.select("atc", "rule_id", "group_no")), "atc")
     return (
         hits.groupBy("year", "lidano", "rule_id")
         .agg(F.size(F.collect_set("group_no")).alias("_hit"))
-        .join(broadcast_checked(per_rule), "rule_id")
+        .join(small(per_rule), "rule_id")
         .filter(F.col("_hit") == F.col("_groups"))
         .select("year", "lidano", "rule_id", "rule_order", "comment")
     )
 
 
-def screen_baskets(pharmacy: DataFrame, atc_dict: DataFrame, rules: DataFrame) -> DataFrame:
+def screen_baskets(
+    pharmacy: DataFrame, atc_dict: DataFrame, rules: DataFrame, small_rules: bool = False
+) -> DataFrame:
     """One row per basket: matching rule ids and comments in rule order
     (rule_order, then rule_id); empty lists when nothing matches."""
     codes = claim_classes(pharmacy, atc_dict).distinct()
     baskets = codes.select("year", "lidano").distinct()
     matched = (
-        _rule_matches(codes, rules)
+        _rule_matches(codes, rules, small_rules)
         .groupBy("year", "lidano")
         .agg(F.sort_array(F.collect_list(F.struct("rule_order", "rule_id", "comment"))).alias("_m"))
     )
@@ -130,7 +134,9 @@ def screen_drug_combinations(
     only_matches: bool = False,
 ) -> DataFrame:
     """Baskets screened with the built-in rules: (year, lidano, comments)."""
-    out = screen_baskets(pharmacy, atc_dict, builtin_rules(spark)).select("year", "lidano", "comments")
+    out = screen_baskets(pharmacy, atc_dict, builtin_rules(spark), small_rules=True).select(
+        "year", "lidano", "comments"
+    )
     if only_matches:
         out = out.filter(F.size("comments") > 0)
     return out

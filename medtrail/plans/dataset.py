@@ -259,7 +259,7 @@ class ClaimsDataset:
         for name, df, n in samples:
             # A small over-sample, de-duplicated, so a repeated claim is shown once.
             rows = df.limit(n * 10).distinct().limit(n).select(
-                F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns)).alias("row")
+                F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")
             )
             out = rows if out is None else out.unionByName(rows)
         return out
