@@ -42,6 +42,20 @@ def broadcast_checked(table: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> Dat
     return table
 
 
+def probe_key(code: str, spread: list[str]) -> Column:
+    """Join key for a left lookup on `code`.
+
+    Rows without a code can never match; instead of all carrying a NULL key,
+    which a shuffled join sends to a single task, they get a key made from a
+    hash of `spread` columns behind a control character that no dictionary
+    key holds. When the dictionary is broadcast this costs one hash per such
+    row; when it is shuffled, those rows spread evenly.
+    """
+    c = F.col(code)
+    spare = F.concat(F.lit("\u0001"), F.xxhash64(*spread).cast("string"))
+    return F.when(c.isNotNull() & (c != F.lit("")), c).otherwise(spare)
+
+
 def atc_link(atc: Column) -> Column:
     return F.concat(F.lit(ATC_LINK_PREFIX), atc, F.lit(ATC_LINK_SUFFIX))
 
@@ -67,9 +81,10 @@ def add_drug_attributes(claims: DataFrame, drugs: DataFrame) -> DataFrame:
         F.when(F.col("has_atc"), F.col("atc")).alias("_atc"),
         F.when(F.col("has_name"), F.col("name")).alias("_name"),
     )
-    joined = claims.join(d, claims["farmprod"] == d["_prod"], "left")
+    keyed = claims.select("*", probe_key("farmprod", claims.columns).alias("_key"))
+    joined = keyed.join(d, F.col("_key") == F.col("_prod"), "left")
     return joined.select(
-        *[claims[c] for c in claims.columns],
+        *[keyed[c] for c in claims.columns],
         F.coalesce(F.col("_atc"), F.lit("")).alias("atc"),
         F.coalesce(F.col("_name"), F.lit("")).alias("name"),
     )
@@ -159,8 +174,8 @@ def interpret_notes(care: DataFrame, pharmacy: DataFrame, atc_dict: DataFrame) -
         ),
     )
     pharmacy_notes = (
-        pharmacy.select("lidano", "baDat", "farmprod")
-        .join(a, F.col("farmprod") == F.col("_p"), "left")
+        pharmacy.select("lidano", "baDat", "farmprod", probe_key("farmprod", ["lidano", "baDat"]).alias("_key"))
+        .join(a, F.col("_key") == F.col("_p"), "left")
         .select("lidano", "baDat", F.explode(notes).alias("_n"))
         .filter(F.col("_n").isNotNull())
         .select("lidano", "baDat", "_n.section", "_n.text")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import year_of
-from .enrich import broadcast_checked
+from .enrich import broadcast_checked, probe_key
 
 NOT_AVAILABLE = "NA"
 
@@ -49,8 +49,8 @@ def claim_classes(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFrame:
     resolve (no value, zero-padded or unknown)."""
     a = atc_dict.select(F.col("product").alias("_p"), F.col("atc").alias("_atc"))
     return (
-        pharmacy.select("lidano", "baDat", "farmprod")
-        .join(a, F.col("farmprod") == F.col("_p"), "left")
+        pharmacy.select("lidano", "baDat", probe_key("farmprod", ["lidano", "baDat"]).alias("_key"))
+        .join(a, F.col("_key") == F.col("_p"), "left")
         .select(
             year_of(F.col("baDat")).alias("year"),
             "lidano",

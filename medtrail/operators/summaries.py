@@ -13,6 +13,7 @@ from ..functions.text import has_value, int32_text, year_of
 from ..sources.claim_files import first_receipts
 from .amounts import cost_sums, daily_amounts, with_cost_parts
 from ..functions.money import cents_to_money
+from .enrich import probe_key
 from .screening import NOT_AVAILABLE
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -64,9 +65,10 @@ def procedure_usage(care: DataFrame, procedures: DataFrame) -> DataFrame:
 def drug_class_usage(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFrame:
     """Per year and ATC code ('NA' unresolved): claims, members, total cost."""
     a = atc_dict.select(F.col("product").alias("_prod"), F.col("atc").alias("_atc"))
-    rows = with_cost_parts(pharmacy, "lidano", "baDat", "farmprod").join(
-        a, F.col("farmprod") == F.col("_prod"), "left"
+    keyed = with_cost_parts(
+        pharmacy, "lidano", "baDat", probe_key("farmprod", ["lidano", "baDat"]).alias("_key")
     )
+    rows = keyed.join(a, F.col("_key") == F.col("_prod"), "left")
     return (
         rows.select(
             year_of(F.col("baDat")).alias("year"),

@@ -91,3 +91,34 @@ def test_export_is_valid_json(spark, data_root):
         rec = json.loads(r["json"])
         assert rec["lidano"] == r["lidano"] and rec["date"] == r["date"]
         assert isinstance(rec["meta"]["hospital"], bool)
+
+
+def test_lookups_without_broadcast(spark, data_root):
+    """The shuffled-join path (dictionaries too large to broadcast) gives the
+    same result, and claims without a product code do not share one task."""
+    from compare import diff, duck
+    from medtrail.plans import reference_sql as sql
+
+    folder = f"{data_root}/odd"
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = q.care_events_all_days(spark, folder)
+        plan = _plan(df)
+        assert "SortMergeJoin" in plan
+        assert diff(df, duck(folder), sql.CARE_EVENTS_ALL_DAYS_SQL) is None
+        from medtrail.operators.enrich import probe_key
+        from medtrail.sources import tables as t
+
+        care = t.care_claims(spark, folder)
+        keyed = care.select(probe_key("farmprod", care.columns).alias("k")).repartition(8, "k")
+        sizes = [r["n"] for r in keyed.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+        assert max(sizes) < 0.5 * sum(sizes)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
