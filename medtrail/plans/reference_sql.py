@@ -467,9 +467,9 @@ checked AS (
 delivered AS (
   SELECT * FROM checked QUALIFY row_number() OVER (PARTITION BY file, line_no ORDER BY received_at) = 1)"""
 
-VALIDATED_DELIVERIES_SQL = f"WITH {_CHECKED} SELECT file, line_no, received_at, kind, valid, reason FROM checked"
+VALIDATED_DELIVERIES_SQL = f"WITH {_CHECKED} SELECT file, line_no, timezone('UTC', received_at) AS received_at, kind, valid, reason FROM checked"
 FIRST_DELIVERIES_SQL = (
-    f"WITH {_CHECKED} SELECT file, line_no, received_at, kind, valid, reason FROM delivered"
+    f"WITH {_CHECKED} SELECT file, line_no, timezone('UTC', received_at) AS received_at, kind, valid, reason FROM delivered"
 )
 
 
@@ -524,7 +524,7 @@ UNION ALL SELECT 'procedure_dictionary', CAST(count(*) AS BIGINT) FROM proc_dict
 def _rejected(kind: str) -> str:
     n_required = 3 if kind == "care" else 5
     return f"""
-SELECT '{kind}' AS kind, file, line_no, received_at, CASE WHEN line = '' THEN 'blank' ELSE 'short' END AS reason
+SELECT '{kind}' AS kind, file, line_no, timezone('UTC', received_at) AS received_at, CASE WHEN line = '' THEN 'blank' ELSE 'short' END AS reason
 FROM (SELECT *, {_java_split('line', chr(92) + 't')} AS f FROM claim_file_lines
       WHERE line_no > 0 AND starts_with(file, '{kind}_'))
 WHERE len(f) < {n_required}
