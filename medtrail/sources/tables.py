@@ -114,3 +114,33 @@ def read_claims_by_year(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Claims stored by `write_claims_by_year`, with `year` kept as text."""
     columns = layouts.LAYOUTS[kind].columns
     return spark.read.schema(_text_columns(columns) + ", year string").parquet(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with their 0-based line number in each file:
+    (file, line_no, line).
+
+    Text sources carry no row index. Each line is ordered by (file, start
+    of its file split, scan order within the split); lines are counted per
+    split, the small per-split counts are summed into offsets (one row per
+    split) and broadcast, and each line's number is its split's offset plus
+    its rank inside the split. No task handles more than one split. The
+    scan order is the same each time the files are read, so both uses of the
+    scan agree.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    per_split = raw.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy("file", "_block").orderBy("_seq")) - 1
+    return raw.join(F.broadcast(offsets), ["file", "_block"]).select(
+        "file", (F.col("_offset") + rank).cast("bigint").alias("line_no"), "line"
+    )

@@ -67,3 +67,26 @@ def test_year_partitions_are_pruned(spark, data_root, scratch):
     )
     wide = filters.filter_date_range(stored, "", "99999999")
     assert wide.count() == tables.care_claims(spark, f"{data_root}/sf0.001").count()
+
+
+def test_text_line_numbers(spark, scratch):
+    import os
+
+    from medtrail.sources import catalogs
+
+    folder = f"{scratch}/catalog"
+    os.makedirs(folder)
+    # Invented catalog lines, long enough to span several file splits.
+    lines = ["cnk;name;pack;firm;atc"] + [f"{1000 + i};Drug {i};;;A{i % 7:02d}" for i in range(20000)]
+    with open(f"{folder}/legacy.csv", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        numbered = tables.read_text_lines(spark, folder)
+        got = {r["line_no"]: r["line"] for r in numbered.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+    assert got == dict(enumerate(lines))
+    entries = catalogs.load_legacy_drug_catalog(numbered.select("line_no", "line"))
+    assert entries.count() == 20000
