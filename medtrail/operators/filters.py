@@ -85,13 +85,16 @@ def filter_member_day(claims: DataFrame, lidano: str, day: str, day_column: str
     return claims.filter((F.col("lidano") == F.lit(lidano)) & (F.col(day_column) == F.lit(str(day))))
 
 
-def filter_cohort(claims: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Claims whose member is in a cohort table (one `lidano` column).
-
-    A left-semi join: the claims keep their columns and repeats, and a
-    member listed twice in the cohort does not double its claims. Spark
-    broadcasts the cohort when it is small and otherwise shuffles both sides,
-    with adaptive skew handling splitting a very active member.
+def filter_cohort(claims: DataFrame, cohort) -> DataFrame:
+    """Claims whose member is in a cohort: a short list of ids, or a table
+    with a `lidano` column.
+
+    A list becomes an `isin` filter that reaches the Parquet scan. A table
+    is a left-semi join: the claims keep their columns and repeats, and a
+    member listed twice does not double its claims. Spark broadcasts a small
+    cohort and otherwise shuffles both sides, with adaptive skew handling
+    splitting a very active member.
     """
-    members = cohort.select("lidano")
-    return claims.join(members, on="lidano", how="left_semi")
+    if isinstance(cohort, (list, tuple, set, frozenset)):
+        return claims.filter(F.col("lidano").isin(sorted(cohort)))
+    return claims.join(cohort.select("lidano"), on="lidano", how="left_semi")

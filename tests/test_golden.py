@@ -159,3 +159,12 @@ def test_readmissions(ds):
     ]
     short = _rows(timelines.hospital_readmissions(ds.care, within_days=90), "lidano", "first_day", "readmission")
     assert ("A", "20120601", True) in short
+
+
+def test_cohort_as_list_or_table(ds, spark):
+    from medtrail.operators import filters
+
+    as_list = filters.filter_cohort(ds.care, ["AB", "B"])
+    as_table = filters.filter_cohort(ds.care, spark.createDataFrame([("AB",), ("B",), ("B",)], "lidano string"))
+    assert sorted(r["baDat"] for r in as_list.collect()) == ["20120110", "20120111", "20130101"]
+    assert sorted(map(tuple, as_list.collect()), key=repr) == sorted(map(tuple, as_table.collect()), key=repr)
