@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from .text import has_value
 
 MONEY = "decimal(18,2)"
-# Wide enough for sums of quantity-weighted amounts over any group.
-MONEY_SUM = "decimal(38,2)"
 
 
 def _parsed(c: Column, type_name: str, what: str) -> Column:
@@ -94,26 +92,6 @@ def claim_total(bed: Column | str = "bed", perstus: Column | str = "perstus") ->
     return F.greatest(amount(bed), amount(perstus))
 
 
-def cost_parts(prefix: str = "_") -> list[Column]:
-    """Per-claim columns used by every cost aggregate.
-
-    `<prefix>t`: per-unit total, `<prefix>p`: per-unit patient share,
-    `<prefix>g`: quantity.
-    """
-    return [
-        claim_total().alias(prefix + "t"),
-        amount("perstus").alias(prefix + "p"),
-        quantity("gev").alias(prefix + "g"),
-    ]
-
-
-def weighted(value: Column | str, qty: Column | str) -> Column:
-    """value * quantity in a decimal wide enough for sums."""
-    value = F.col(value) if isinstance(value, str) else value
-    qty = F.col(qty) if isinstance(qty, str) else qty
-    return (value.cast(MONEY_SUM) * qty.cast("decimal(10,0)")).cast(MONEY_SUM)
-
-
 def to_money(c: Column) -> Column:
     """Round a sum back to the published money type."""
     return c.cast(MONEY)

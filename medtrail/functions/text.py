@@ -16,11 +16,6 @@ def has_value(c: Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def value_or_null(c: Column) -> Column:
-    """The field, or NULL when it is empty text."""
-    return F.nullif(c, F.lit(""))
-
-
 def full_match(c: Column, pattern: str) -> Column:
     """True when the whole text matches `pattern`.
 

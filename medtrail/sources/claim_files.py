@@ -45,11 +45,6 @@ def kind_of(file: Column) -> Column:
     )
 
 
-def claim_text_schema(layout: ClaimLayout) -> StructType:
-    """Explicit all-text schema of a claim layout; nothing is inferred."""
-    return StructType([StructField(c, StringType(), True) for c in layout.columns])
-
-
 def _layout_columns(fields: Column, layout: ClaimLayout, empty_as_null: bool) -> list[Column]:
     out = []
     for i, name in enumerate(layout.columns):
