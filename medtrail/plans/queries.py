@@ -381,18 +381,26 @@ def preview_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_care_claims(spark: SparkSession, folder: str) -> DataFrame:
-    """Care claims read from the raw claim file lines."""
-    return claim_files.load_claim_lines(_lines(spark, folder, layouts.CLAIM_FILE_LINES), "care")
+    """Care claims read from the raw claim file lines; the left-out lines are
+    written as a report table."""
+    report = tables.new_run_dir(spark, "care-load-rejects")
+    return claim_files.load_and_report(_lines(spark, folder, layouts.CLAIM_FILE_LINES), "care", report)
 
 
 def load_pharmacy_claims(spark: SparkSession, folder: str) -> DataFrame:
-    """Pharmacy claims read from the raw claim file lines."""
-    return claim_files.load_claim_lines(_lines(spark, folder, layouts.CLAIM_FILE_LINES), "pharmacy")
+    """Pharmacy claims read from the raw claim file lines; the left-out lines
+    are written as a report table."""
+    report = tables.new_run_dir(spark, "pharmacy-load-rejects")
+    return claim_files.load_and_report(_lines(spark, folder, layouts.CLAIM_FILE_LINES), "pharmacy", report)
 
 
 def validate_claim_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Structure and amount check of every delivered claim line."""
-    return claim_files.validate_deliveries(_lines(spark, folder, layouts.CLAIM_FILE_LINES)).drop("line")
+    """Structure and amount check of every delivered claim line; writes the
+    check results, a quarantine of invalid lines and the valid lines parsed
+    as claims, and returns the check results."""
+    checked = claim_files.validate_deliveries(_lines(spark, folder, layouts.CLAIM_FILE_LINES))
+    root = tables.new_run_dir(spark, "validated-deliveries")
+    return claim_files.write_validated_deliveries(checked, root).drop("line")
 
 
 def delivery_lag_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -208,3 +208,24 @@ def parse_delivered_lines(checked: DataFrame, kind: str) -> DataFrame:
     for i, name in enumerate(layout.columns):
         out.append(field(f, i).cast("string").alias(name))
     return checked.filter(F.col("valid") & (F.col("kind") == kind)).select(*out)
+
+
+def write_validated_deliveries(checked: DataFrame, root: str) -> DataFrame:
+    """Write a validation result as tables under `root` (a new folder):
+    `checked` (every line with its result), `quarantine` (invalid lines with
+    their reason) and `care`, `pharmacy` (valid lines parsed as claims).
+    Returns the stored check results."""
+    spark = checked.sparkSession
+    checked.write.parquet(f"{root}/checked")
+    stored = spark.read.parquet(f"{root}/checked")
+    stored.filter(~F.col("valid")).write.parquet(f"{root}/quarantine")
+    for kind in LAYOUTS:
+        parse_delivered_lines(stored, kind).write.parquet(f"{root}/{kind}")
+    return stored
+
+
+def load_and_report(lines: DataFrame, kind: str, report_path: str) -> DataFrame:
+    """`load_claim_lines`, after writing the left-out lines (file, line_no,
+    received_at, reason) as a table at `report_path`."""
+    rejected_claim_lines(lines, kind).write.parquet(report_path)
+    return load_claim_lines(lines, kind)

@@ -121,3 +121,17 @@ def test_text_files_round_trip(spark, scratch):
     back = claim_files.read_claim_text_files(spark, path, "care")
     expect = sorted(tuple(r) for r in care.fillna("").collect())
     assert sorted(tuple(r) for r in back.fillna("").collect()) == expect
+
+
+def test_validated_deliveries_are_written(spark, scratch, data_root):
+    from medtrail.sources import tables
+
+    lines = tables.read_table(spark, f"{data_root}/odd", "claim_file_lines")
+    checked = claim_files.validate_deliveries(lines)
+    stored = claim_files.write_validated_deliveries(checked, f"{scratch}/out")
+    assert stored.count() == lines.filter("line_no > 0").count()
+    quarantine = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert quarantine.count() == stored.filter("NOT valid").count()
+    assert quarantine.filter(F.col("reason").isNull()).count() == 0
+    care = spark.read.parquet(f"{scratch}/out/care")
+    assert care.count() == stored.filter("valid AND kind = 'care'").count()
