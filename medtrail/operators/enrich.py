@@ -5,8 +5,9 @@ never adds or drops claims (dictionaries have one row per key). No join hint
 is given for dictionaries: their size grows with the catalogs, so Spark's
 planner decides from the scanned size and AQE re-plans from the measured
 size, broadcasting only what is small. When a dictionary is too large to
-broadcast, the claim side is shuffled and AQE's skew handling splits hot
-keys (including the many claims without a product code).
+broadcast, the claim side is shuffled: claims without a product code get
+spread keys that match nothing (`probe_key`), and AQE's skew handling
+splits other hot keys.
 
 The fixed rule and tag tables are broadcast only after their row count is
 checked (`broadcast_checked`).
