@@ -1,0 +1 @@
+"""Column expressions: text matching and splitting, amounts and cents."""

@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: filters, dictionaries, enrichment,
+costs, timelines, screening and summaries."""

@@ -1,0 +1,2 @@
+"""Jobs: the ClaimsDataset facade, job functions of (spark, folder) and the
+reference SQL that states their results."""

@@ -1,0 +1 @@
+"""Readers and writers: stored tables, claim files, code files, JSON export."""

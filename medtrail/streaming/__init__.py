@@ -1,0 +1 @@
+"""Delivery store and Structured Streaming jobs over arriving claim files."""
