@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import has_value, year_of
+from ..sources.tables import materialize
 from .amounts import cost_columns, cost_sums, with_cost_parts
 
 PHASES = ("firstDay", "midDay", "lastDay", "1day")
@@ -105,9 +106,10 @@ def with_stay_phases_across_members(days: DataFrame, partitions: int | None = No
     rows of the sequence have a missing neighbour and are dropped.
 
     1. Per member (window on lidano): neighbours inside the member, and the
-       member's first and last flags. The windowed member-days are
-       checkpointed so that the claims are aggregated once for both uses.
-    2. Members are range-partitioned by lidano and checkpointed, so the range
+       member's first and last flags. The windowed member-days are written
+       to the shared folder so that the claims are aggregated once for both
+       uses.
+    2. Members are range-partitioned by lidano and written out, so the range
        assignment is fixed even if executors are lost. Inside each range a
        window gives each member the previous member's last flag and the next
        member's first flag.
@@ -122,15 +124,15 @@ def with_stay_phases_across_members(days: DataFrame, partitions: int | None = No
         *columns,
         F.lag("hospital").over(w).alias("_prev_in"),
         F.lead("hospital").over(w).alias("_next_in"),
-    ).checkpoint()
+    )
+    d = materialize(d, "member-days")
     members = d.groupBy("lidano").agg(
         F.min_by("hospital", "baDat").alias("_first_h"),
         F.max_by("hospital", "baDat").alias("_last_h"),
     )
-    ranged = (
-        members.repartitionByRange(partitions, "lidano")
-        .select("*", F.spark_partition_id().alias("_part"))
-        .checkpoint()
+    ranged = materialize(
+        members.repartitionByRange(partitions, "lidano").select("*", F.spark_partition_id().alias("_part")),
+        "member-ranges",
     )
     wp = Window.partitionBy("_part").orderBy("lidano")
     local = ranged.select(

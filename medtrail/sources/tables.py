@@ -85,6 +85,16 @@ def shared_dir(spark: SparkSession) -> str:
     return found
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` once to a fresh folder under the shared folder and read it
+    back: the result no longer depends on the plan that made it, so lost
+    executors do not recompute it, and it is computed only once (unlike
+    `DataFrame.checkpoint`, which runs an unpersisted plan twice)."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder path under the shared folder for one
     run of a job; Spark creates it on the first write."""
