@@ -122,3 +122,20 @@ def test_lookups_without_broadcast(spark, data_root):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_claims_are_reduced_before_the_first_shuffle(spark, data_root):
+    """The scan of claims feeds a partial aggregate, not an exchange, so a
+    very active member is reduced inside each scan task."""
+    import re
+
+    folder = f"{data_root}/sf0.001"
+    for job in (q.care_timeline, q.daily_amounts, q.yearly_drug_baskets, q.dataset_info, q.member_year_costs):
+        plan = _plan(job(spark, folder))
+        lines = [line.strip(" :+-") for line in plan.splitlines()]
+        scans = [i for i, line in enumerate(lines) if line.startswith("FileScan parquet")
+                 and ("care_claims" in line or "pharmacy_claims" in line)]
+        assert scans, job.__name__
+        for i in scans:
+            above = [x for x in lines[:i] if re.match(r"(Exchange|HashAggregate|ObjectHashAggregate|SortAggregate)", x)]
+            assert above and not above[-1].startswith("Exchange"), (job.__name__, above[-1:] if above else None)
