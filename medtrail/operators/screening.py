@@ -168,3 +168,19 @@ def screening_summary(pharmacy: DataFrame, atc_dict: DataFrame, rules: DataFrame
         .groupBy("year", "rule_id")
         .agg(F.min("comment").alias("comment"), F.count(F.lit(1)).alias("members"))
     )
+
+
+# A member-year with at least this many distinct drug classes counts as
+# polypharmacy.
+POLYPHARMACY_CLASSES = 5
+
+
+def yearly_polypharmacy(pharmacy: DataFrame, atc_dict: DataFrame, threshold: int = POLYPHARMACY_CLASSES) -> DataFrame:
+    """Per member-year: claims, distinct resolved drug classes ('NA' not
+    counted) and whether the count reaches `threshold`. Built on the
+    per-code counts, so nothing gathers a member-year's claims."""
+    counts = class_counts(pharmacy, atc_dict)
+    return counts.groupBy("year", "lidano").agg(
+        F.sum("n").alias("claims"),
+        F.count_if(F.col("atc") != F.lit(NOT_AVAILABLE)).alias("classes"),
+    ).select("year", "lidano", "claims", "classes", (F.col("classes") >= threshold).alias("polypharmacy"))

@@ -422,3 +422,9 @@ def hospital_readmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Hospital stays with the gap to the member's previous stay and whether
     the stay is a readmission within 30 days."""
     return timelines.hospital_readmissions(tables.care_claims(spark, folder))
+
+
+def yearly_polypharmacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member-year: claims, distinct drug classes and a flag at five or more."""
+    ds = _ds(spark, folder)
+    return screening.yearly_polypharmacy(ds.pharmacy, ds.atc_dictionary)

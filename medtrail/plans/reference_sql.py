@@ -549,3 +549,11 @@ SELECT lidano, first_day, last_day, days, totaal, previous_last_day, gap_days,
        coalesce(gap_days > 0 AND gap_days <= 30, false) AS readmission
 FROM g
 """
+
+
+YEARLY_POLYPHARMACY_SQL = f"""WITH {_DICTS}, {_CLASSES}
+SELECT year, lidano, CAST(count(*) AS BIGINT) AS claims,
+       CAST(count(DISTINCT atc) FILTER (WHERE atc <> 'NA') AS BIGINT) AS classes,
+       count(DISTINCT atc) FILTER (WHERE atc <> 'NA') >= 5 AS polypharmacy
+FROM classes GROUP BY year, lidano
+"""

@@ -168,3 +168,16 @@ def test_cohort_as_list_or_table(ds, spark):
     as_table = filters.filter_cohort(ds.care, spark.createDataFrame([("AB",), ("B",), ("B",)], "lidano string"))
     assert sorted(r["baDat"] for r in as_list.collect()) == ["20120110", "20120111", "20130101"]
     assert sorted(map(tuple, as_list.collect()), key=repr) == sorted(map(tuple, as_table.collect()), key=repr)
+
+
+def test_polypharmacy(ds):
+    from medtrail.operators import screening
+
+    got = _rows(screening.yearly_polypharmacy(ds.pharmacy, ds.atc_dictionary, threshold=2),
+                "year", "lidano", "claims", "classes", "polypharmacy")
+    assert got == [
+        ("2011", "C", 1, 1, False),
+        ("2012", "A", 3, 2, True),
+        ("2012", "C", 3, 1, False),
+        ("2013", "A", 1, 1, False),
+    ]
