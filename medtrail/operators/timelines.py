@@ -125,14 +125,13 @@ def with_stay_phases_across_members(days: DataFrame, partitions: int | None = No
         F.lag("hospital").over(w).alias("_prev_in"),
         F.lead("hospital").over(w).alias("_next_in"),
     )
-    d = materialize(d, "member-days")
+    d = materialize(d)
     members = d.groupBy("lidano").agg(
         F.min_by("hospital", "baDat").alias("_first_h"),
         F.max_by("hospital", "baDat").alias("_last_h"),
     )
     ranged = materialize(
-        members.repartitionByRange(partitions, "lidano").select("*", F.spark_partition_id().alias("_part")),
-        "member-ranges",
+        members.repartitionByRange(partitions, "lidano").select("*", F.spark_partition_id().alias("_part"))
     )
     wp = Window.partitionBy("_part").orderBy("lidano")
     local = ranged.select(

@@ -6,16 +6,11 @@ On a cluster, use the cluster's session: the jobs only read
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "medtrail") -> SparkSession:
-    """A local session with adaptive execution, UTC time and no web UI.
-
-    A private checkpoint folder is set only when none is configured.
-    """
+    """A local session with adaptive execution, UTC time and no web UI."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -26,11 +21,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="medtrail-checkpoints-"))
     return spark

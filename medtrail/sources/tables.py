@@ -8,7 +8,6 @@ pushes them into the scan.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,33 +65,31 @@ def claims(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job output.
+    """The folder for checkpoints and job output that all nodes share.
 
-    Uses the cluster's `spark.checkpoint.dir` (or the context's checkpoint
-    folder). Only when neither is set, as in a local session, a private
-    folder is made and registered as the checkpoint folder.
+    The cluster names it in `spark.checkpoint.dir` (or the context already has
+    a checkpoint folder). When neither is set, a fresh folder below the SQL
+    warehouse is used, which all nodes share as well.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-            "spark.checkpoint.dir", None
-        )
+        found = spark.conf.get("spark.checkpoint.dir", None)
         if not found:
-            found = tempfile.mkdtemp(prefix="medtrail-")
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            found = f"{warehouse}/_work/{uuid.uuid4().hex[:12]}"
         sc.setCheckpointDir(found)
         found = sc.getCheckpointDir() or found
     return found
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write `df` once to a fresh folder under the shared folder and read it
-    back: the result no longer depends on the plan that made it, so lost
-    executors do not recompute it, and it is computed only once (unlike
-    `DataFrame.checkpoint`, which runs an unpersisted plan twice)."""
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder: the result no
+    longer depends on the plan that made it, so lost executors do not
+    recompute it. Spark removes the files when the result is no longer used
+    if `spark.cleaner.referenceTracking.cleanCheckpoints` is set."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
