@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .leaks import benchmark_leaks
 from .near_copies import near_copy_groups
+from .passages import remove_repeated_passages
 from .sharding import contiguous_shards
+from .vectors import near_vector_groups
 
 
 def balanced_document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +36,26 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_copy_groups(docs, shingle_words=4, max_distance=4).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once the passages of earlier documents
+    are removed: word counts, and a checksum of the words that stay."""
+    docs = read_table(spark, folder, "documents")
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return remove_repeated_passages(docs).select(
+        F.col("row.doc_id").alias("doc_id"),
+        "n_words",
+        "n_removed",
+        F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its links and its group of near duplicates."""
+    return near_vector_groups(read_table(spark, folder, "embeddings"), threshold=0.95)
