@@ -5,14 +5,18 @@ Each function takes (spark, folder) and reads `<folder>/<table>.parquet`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
+from ..sources.tables import new_run_dir, read_table
 from .leaks import benchmark_leaks
 from .near_copies import near_copy_groups
+from .packing import pack_with_neighbours
 from .passages import remove_repeated_passages
 from .sharding import contiguous_shards
+from .token_files import read_token_files, write_token_files
 from .vectors import near_vector_groups
 
 
@@ -59,3 +63,34 @@ def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its links and its group of near duplicates."""
     return near_vector_groups(read_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def _word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token files and read back by key."""
+    docs = read_table(spark, folder, "documents")
+    files = new_run_dir(spark, "tokens")
+    write_token_files(docs, files, _word_tokenizer(), end_id=1, id_bytes=2)
+    return read_token_files(spark, files, docs).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 ids."""
+    docs = read_table(spark, folder, "documents")
+    return pack_with_neighbours(docs, _word_tokenizer(), end_id=2, length=4096).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
