@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
@@ -17,16 +17,18 @@ from ..sources.tables import materialize
 WINDOW_WORDS = 13
 # A window holds 13 - 6 + 1 = 8 seeds of six words; the smallest is its anchor.
 SEED_WORDS = 6
+#: Runs around an anchor of more documents than this are aggregated before they are shuffled.
+_COMMON = 10_000
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_FACTOR, _CHECK_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _rolling(hashes: np.ndarray, words: int, factor: np.uint64) -> np.ndarray:
+def _rolling(hashes: np.ndarray, words: int) -> np.ndarray:
     """One 64-bit hash for each run of `words` words."""
     total = len(hashes) - words + 1
     out = hashes[:total].copy()
     for k in range(1, words):
-        out *= factor
+        out *= _FACTOR
         out += hashes[k : k + total]
     return out
 
@@ -41,7 +43,7 @@ def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     It depends on the window's words alone, so equal windows have equal
     anchors wherever they stand (winnowing).
     """
-    seeds = _rolling(hashes, SEED_WORDS, _FACTOR)
+    seeds = _rolling(hashes, SEED_WORDS)
     seeds ^= seeds >> np.uint64(32)
     return np.lib.stride_tricks.sliding_window_view(seeds, window - SEED_WORDS + 1).min(axis=1)
 
@@ -72,7 +74,7 @@ def _filter_of(anchors: DataFrame, most_bits: int) -> np.ndarray:
     place = F.col("anchor").bitwiseAND(F.lit(bits - 1))
     found = (
         anchors.groupBy(F.shiftright(place, 6).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(anchor & 63 as int))")).alias("bits"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("bits"))
         .toArrow()
     )
     out = np.zeros(bits // 64, np.uint64)
@@ -80,59 +82,65 @@ def _filter_of(anchors: DataFrame, most_bits: int) -> np.ndarray:
     return out
 
 
-def _shared_windows(docs: DataFrame, window: int, shared: Broadcast) -> DataFrame:
-    """(hash, check, doc_id, text_id, place): the different windows of each
-    document whose anchor is in the filter, with their first place."""
+def _marked(anchors: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether the filter holds each anchor."""
+    at = anchors & np.uint64(64 * len(bits) - 1)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _shared_runs(docs: DataFrame, window: int, shared: Broadcast, common: Broadcast | None, of_common: bool) -> DataFrame:
+    """(run, doc_id): the different runs of each document whose anchor is in
+    the `shared` filter, and in the `common` one or not as `of_common` says."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = shared.value
-        low = np.uint64(64 * len(filled) - 1)
         for batch in batches:
-            hashes, checks, rows, places = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [], []
-            for row, text in enumerate(batch.column(2).cast(pa.binary())):
+            runs, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for row, text in enumerate(batch.column(1).cast(pa.binary())):
                 words = (text.as_py() or b"").split()
                 if len(words) < window:
                     continue
-                own = _word_hashes(words)
-                at = _anchors(own, window) & low
-                near = np.flatnonzero(filled[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1))
-                if len(near):
-                    found, first = np.unique(_rolling(own, window, _FACTOR)[near], return_index=True)
-                    hashes.append(found)
-                    checks.append(_rolling(own, window, _CHECK_FACTOR)[near[first]])
-                    places.append(near[first])
-                    rows.append(np.full(len(first), row))
-            take = pa.array(np.concatenate(rows) if rows else [], pa.int64())
+                hashes = _word_hashes(words)
+                anchors = _anchors(hashes, window)
+                near = _marked(anchors, shared.value)
+                if common is not None:
+                    near &= _marked(anchors, common.value) == of_common
+                if near.any():
+                    runs.append(np.unique(_rolling(hashes, window)[near]))
+                    rows.append(np.full(len(runs[-1]), row))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(hashes).view(np.int64)),
-                    pa.array((np.concatenate(checks) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    batch.column(0).take(take),
-                    batch.column(1).take(take),
-                    pa.array(np.concatenate(places).astype(np.int32) if places else [], pa.int32()),
-                ],
-                ["hash", "check", "doc_id", "text_id", "place"],
+                [pa.array(np.concatenate(runs).view(np.int64)), batch.column(0).take(pa.array(np.concatenate(rows)))],
+                ["run", "doc_id"],
             )
 
-    return docs.where("doc_id is not null").select("doc_id", _text_id(F.col("text")).alias("text_id"), "text").mapInArrow(
-        run, "hash bigint, check int, doc_id bigint, text_id bigint, place int"
-    )
-
-
-def _text_id(text: Column) -> Column:
-    """Tells rows apart that repeat a doc_id with another text."""
-    return F.crc32(F.coalesce(text, F.lit("")))
-
-
-def _cut(text: bytes | None, places: list[int] | None, window: int) -> tuple[bytes | None, int, int]:
-    """The text without every window equal to one at `places`; its words
-    before, and how many went. White space after a kept word stays."""
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "run bigint, doc_id bigint")
+
+
+def _later_runs(docs: DataFrame, window: int, most_bits: int) -> DataFrame:
+    """(run, doc_id): the runs of each document that an earlier one has."""
+    context = docs.sparkSession.sparkContext
+    anchors = materialize(_anchor_rows(docs, window).groupBy("anchor").count().where("count > 1"))
+    shared = context.broadcast(_filter_of(anchors, most_bits))
+    common = anchors.where(F.col("count") > _COMMON)
+    marked = None if common.isEmpty() else context.broadcast(_filter_of(common, most_bits))
+    # At most _COMMON documents have such a run, so they can meet in one task.
+    first = F.min("doc_id").over(Window.partitionBy("run"))
+    rare = _shared_runs(docs, window, shared, marked, False).withColumn("first", first)
+    later = rare.where("doc_id > first").drop("first")
+    if marked is not None:
+        runs = _shared_runs(docs, window, shared, marked, True)
+        least = runs.groupBy("run").agg(F.min("doc_id").alias("first"))
+        later = later.unionByName(runs.join(least, "run").where("doc_id > first").drop("first"))
+    return later
+
+
+def _cut(text: bytes | None, runs: np.ndarray | None, window: int) -> tuple[bytes | None, int, int]:
+    """The text without the words of the given runs; its words before, and how
+    many went. White space after a kept word stays."""
     words = (text or b"").split()
-    if not places:
+    if runs is None or len(words) < window:
         return text, len(words), 0
-    hashes = _rolling(_word_hashes(words), window, _FACTOR)
     edges = np.zeros(len(words) + 1, np.int64)
-    hits = np.flatnonzero(np.isin(hashes, hashes[places]))
+    hits = np.flatnonzero(np.isin(_rolling(_word_hashes(words), window), runs))
     np.add.at(edges, hits, 1)
     np.add.at(edges, hits + window, -1)
     kept = np.cumsum(edges[:-1]) == 0
@@ -159,31 +167,25 @@ def remove_repeated_passages(
        gets. With very many anchors the set lets more runs through to step 2,
        where they are compared in full; it never holds one back.
     2. Extension: around each such anchor all runs that hold it are hashed,
-       left and right, and the smallest doc_id of each run is found by a
-       partial aggregate. Overlapping runs found this way are the maximal
-       repeats. No pairs of documents are made, so a passage that a third of
-       the documents share costs one row for each.
+       left and right, and the smallest doc_id of each run is found. Overlapping
+       runs found this way are the maximal repeats. No pairs of documents are
+       made. Runs around very common anchors go through a partial aggregate and
+       a join that Spark can split, so a passage that a third of the documents
+       share never gathers in one task.
 
     A missing text stays missing and has no words. A row without a doc_id is
     kept whole and takes nothing from others. Rows that repeat a doc_id do not
-    count as earlier than each other. The run hashes have 96 bits.
+    count as earlier than each other. Runs are compared by 64-bit hashes.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    shared = materialize(_anchor_rows(texts, window).groupBy("anchor").count().where("count > 1").select("anchor"))
-    marked = spark.sparkContext.broadcast(_filter_of(shared, most_filter_bits))
-    runs = _shared_windows(texts, window, marked)
-    first = runs.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = (
-        runs.join(first.where("first < last").drop("last"), ["hash", "check"])
-        .where("doc_id > first")
-        .groupBy("doc_id", "text_id")
-        .agg(F.collect_list("place").alias("places"))
-    )
+    later = _later_runs(texts, window, most_filter_bits).groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
     @F.arrow_udf("text string, n_words bigint, n_removed bigint")
-    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        done = [_cut(t.as_py(), p.as_py(), window) for t, p in zip(texts.cast(pa.binary()), places)]
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        done = [
+            _cut(t.as_py(), r.values.to_numpy().view(np.uint64) if r.is_valid else None, window)
+            for t, r in zip(texts.cast(pa.binary()), runs)
+        ]
         text, words, removed = zip(*done) if done else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(text, pa.binary()).cast(pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
@@ -191,10 +193,9 @@ def remove_repeated_passages(
         )
 
     rows = docs.select(F.struct("*").alias("row"))
-    own = (F.col("row.doc_id") == F.col("doc_id")) & (_text_id(F.col("row.text")) == F.col("text_id"))
     return (
-        rows.join(repeated, own, "left")
-        .select("row", cut(F.col("row.text").cast("string"), F.col("places")).alias("left"))
+        rows.join(later, F.col("row.doc_id") == F.col("doc_id"), "left")
+        .select("row", cut(F.col("row.text").cast("string"), F.col("runs")).alias("left"))
         .select("row", "left.*")
     )
 

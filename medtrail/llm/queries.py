@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_dir, read_table
+from .languages import predict_languages, train_language_model
 from .leaks import benchmark_leaks
 from .near_copies import near_copy_groups
 from .packing import pack_with_neighbours
@@ -94,3 +95,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A third of the documents that no model learns from."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model trained on two thirds of them."""
+    docs = read_table(spark, folder, "documents")
+    model = train_language_model(docs.where(~_held_out(F.col("doc_id"))))
+    return predict_languages(docs, model).select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
