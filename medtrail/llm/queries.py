@@ -18,9 +18,14 @@ from .packing import pack_with_neighbours
 from .passages import remove_repeated_passages
 from .sharding import contiguous_shards
 from .token_files import read_token_files, write_token_files
+from .toxicity import toxicity_scores, train_toxicity_model
 from .vectors import near_vector_groups
 
 
+#: Documents with this score or more count as toxic.
+TOXIC_SCORE = 0.7
+
+
 def balanced_document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight contiguous shards of nearly equal bytes."""
     docs = read_table(spark, folder, "documents")
@@ -107,3 +112,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = train_language_model(docs.where(~_held_out(F.col("doc_id"))))
     return predict_languages(docs, model).select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, by a model trained on two thirds
+    of them."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    learned = ~_held_out(F.col("doc_id"))
+    model = train_toxicity_model(docs.where(learned), labels.where(learned))
+    return toxicity_scores(docs, model).select(
+        F.col("row.doc_id").alias("doc_id"),
+        _held_out(F.col("row.doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
