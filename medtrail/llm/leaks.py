@@ -7,6 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
+
 BITS, BLOCKS = 64, 4
 _WIDTH = BITS // BLOCKS
 #: A block may differ in three bits: two are flipped on the items' side and one on the windows'.
@@ -85,7 +87,9 @@ def _leaks_of_length(texts: DataFrame, items: DataFrame, words: int, similarity:
         start = F.greatest(F.lit(0), F.least(place["start"], F.size("shingles") - length))
         return F.slice("shingles", start + F.lit(1), length)
 
-    windows = (
+    # Fingerprints take long to compute, so both sides are written once before
+    # their probes multiply the rows.
+    windows = materialize(
         texts.join(found, "text_id")
         .select("text_id", "windows", _word_hashes(F.col("text")).alias("hashes"))
         .select("text_id", "windows", _shingles(F.col("hashes"), words).alias("shingles"))
@@ -95,7 +99,7 @@ def _leaks_of_length(texts: DataFrame, items: DataFrame, words: int, similarity:
         )
         .withColumn("print", _simhash(F.col("window")))
     )
-    items = items.withColumn("item_print", _simhash(F.col("item"))).withColumn("print", F.col("item_print"))
+    items = materialize(items.withColumn("print", _simhash(F.col("item")))).withColumn("item_print", F.col("print"))
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     shared = _overlap(F.col("window"), F.col("item"))
     return (
