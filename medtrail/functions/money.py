@@ -54,13 +54,16 @@ def cents(c: Column | str) -> Column:
     """A money field as whole cents (bigint); 0 without value.
 
     Fixed-point cents keep sums exact and let Spark add plain longs instead
-    of wide decimals. Amounts up to 10^12 per claim line are accepted.
+    of wide decimals. Common amounts stay within the decimals that Spark holds
+    in a long; only larger ones take the wide path.
     """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = (c.try_cast("decimal(14,2)") * F.lit(100).cast("decimal(3,0)")).cast("bigint")
+    narrow, wide = (
+        (c.try_cast(kind) * F.lit(100).cast("decimal(3,0)")).cast("bigint") for kind in ("decimal(14,2)", MONEY)
+    )
     failure = F.raise_error(F.concat(F.lit("unreadable amount: "), c))
     return F.when(~has_value(c), F.lit(0).cast("bigint")).otherwise(
-        F.coalesce(parsed, failure.cast("bigint"))
+        F.coalesce(narrow, wide, failure.cast("bigint"))
     )
 
 

@@ -9,8 +9,7 @@ broadcast, the claim side is shuffled: claims without a product code get
 spread keys that match nothing (`probe_key`), and AQE's skew handling
 splits other hot keys.
 
-The fixed rule and tag tables are broadcast only after their row count is
-checked (`broadcast_checked`).
+The rule and tag tables carry no hint either.
 """
 
 from __future__ import annotations
@@ -20,9 +19,6 @@ from pyspark.sql import functions as F
 
 from ..layouts import LAYOUTS
 
-# Small reference tables (rules, tags) are broadcast below this many rows.
-SMALL_TABLE_ROWS = 100_000
-
 # Reference page for an ATC code; nothing is fetched.
 ATC_LINK_PREFIX = "https://www.whocc.no/atc_ddd_index/?code="
 ATC_LINK_SUFFIX = "&showdescription=yes"
@@ -35,14 +31,6 @@ BUILTIN_NOTES = (
 )
 
 
-def broadcast_checked(table: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast `table` when it has at most `max_rows` rows, else leave the
-    join strategy to Spark. The check reads at most max_rows + 1 rows."""
-    if table.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(table)
-    return table
-
-
 def probe_key(code: str, spread: list[str]) -> Column:
     """Join key for a left lookup on `code`.
 
@@ -109,7 +97,7 @@ def tag_claims(spark: SparkSession, care: DataFrame, pharmacy: DataFrame, tags:
     The tag table names claim columns by text. Only the distinct (source,
     column) pairs it uses are read to the driver; they are bounded by the
     number of claim columns. Each claim table is scanned once: the tagged
-    columns are unpivoted and joined to the (checked, broadcast) tag table.
+    columns are unpivoted and joined to the tag table.
     """
     known = [(k, c) for k, layout in LAYOUTS.items() for c in layout.columns]
     valid = spark.createDataFrame(known, "source string, field string")
@@ -118,7 +106,7 @@ def tag_claims(spark: SparkSession, care: DataFrame, pharmacy: DataFrame, tags:
         .join(F.broadcast(valid), ["source", "field"], "left_semi")
         .collect()
     )
-    small_tags = broadcast_checked(tags.select("source", "field", "code", "label"))
+    labels = tags.select("source", "field", "code", "label")
     out = None
     for source, claims in (("care", care), ("pharmacy", pharmacy)):
         fields = sorted({r["field"] for r in used if r["source"] == source})
@@ -131,7 +119,7 @@ def tag_claims(spark: SparkSession, care: DataFrame, pharmacy: DataFrame, tags:
             claims.select("lidano", "baDat", cells.alias("_c"))
             .select("lidano", "baDat", "_c.field", "_c.code")
             .filter(F.col("code").isNotNull())
-            .join(small_tags.filter(F.col("source") == source), ["field", "code"])
+            .join(labels.filter(F.col("source") == source), ["field", "code"])
             .select("source", "lidano", "baDat", "field", "code", "label")
         )
         out = tagged if out is None else out.unionByName(tagged)

@@ -80,11 +80,6 @@ def filter_date_pattern(
     return claims.filter(with_partition_pruning(claims, cond, start, end))
 
 
-def filter_member_day(claims: DataFrame, lidano: str, day: str, day_column: str = "baDat") -> DataFrame:
-    """Exactly one member's claims on exactly one day."""
-    return claims.filter((F.col("lidano") == F.lit(lidano)) & (F.col(day_column) == F.lit(str(day))))
-
-
 def filter_cohort(claims: DataFrame, cohort) -> DataFrame:
     """Claims whose member is in a cohort: a short list of ids, or a table
     with a `lidano` column.

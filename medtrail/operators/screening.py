@@ -8,8 +8,7 @@ Only the same calendar year combines.
 
 Scale: claims are first reduced to (year, lidano, atc) counts with partial
 aggregation, so no step ever gathers a member-year's claims. Screening joins
-those distinct codes to the (checked, broadcast) rule table and counts the
-groups each rule hits, then gathers per basket only the matching rules,
+each class to the rules and gathers per basket only the rule groups it hits,
 bounded by the rule table.
 """
 
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import year_of
-from .enrich import broadcast_checked, probe_key
+from .enrich import probe_key
 
 NOT_AVAILABLE = "NA"
 
@@ -85,45 +84,52 @@ def yearly_drug_baskets(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFrame:
     )
 
 
-def _rule_matches(codes: DataFrame, rules: DataFrame, small_rules: bool = False) -> DataFrame:
-    """(year, lidano, rule_id, rule_order, comment) for every rule a basket
-    matches, from its distinct codes. `small_rules` marks a rule table whose
-    size is known to be small (the built-in rules), which skips the check."""
-    small = F.broadcast if small_rules else broadcast_checked
-    rule_rows = rules.select("rule_id", "rule_order", "group_no", "atc", "comment")
-    per_rule = rule_rows.groupBy("rule_id").agg(
-        F.count_distinct("group_no").alias("_groups"),
+def _rule_table(rules: DataFrame) -> DataFrame:
+    """One row per code of a rule: (code, hit), where `hit` names the rule, the
+    group that the code belongs to and how many groups the rule has."""
+    per_rule = rules.groupBy("rule_id").agg(
         F.min("rule_order").alias("rule_order"),
         F.min("comment").alias("comment"),
+        F.count_distinct("group_no").alias("groups"),
     )
-    hits = codes.join(small(rule_rows.select("atc", "rule_id", "group_no")), "atc")
-    return (
-        hits.groupBy("year", "lidano", "rule_id")
-        .agg(F.size(F.collect_set("group_no")).alias("_hit"))
-        .join(small(per_rule), "rule_id")
-        .filter(F.col("_hit") == F.col("_groups"))
-        .select("year", "lidano", "rule_id", "rule_order", "comment")
+    return rules.select("rule_id", "group_no", F.col("atc").alias("code")).join(per_rule, "rule_id").select(
+        "code", F.struct("rule_order", "rule_id", "comment", "groups", "group_no").alias("hit")
     )
 
 
-def screen_baskets(
-    pharmacy: DataFrame, atc_dict: DataFrame, rules: DataFrame, small_rules: bool = False
-) -> DataFrame:
-    """One row per basket: matching rule ids and comments in rule order
-    (rule_order, then rule_id); empty lists when nothing matches."""
-    codes = claim_classes(pharmacy, atc_dict).distinct()
-    baskets = codes.select("year", "lidano").distinct()
-    matched = (
-        _rule_matches(codes, rules, small_rules)
+def _matched_rules(pharmacy: DataFrame, atc_dict: DataFrame, rules: DataFrame, only_matches: bool) -> DataFrame:
+    """(year, lidano, matched) per basket, with the rules it matches in rule
+    order (rule_order, then rule_id).
+
+    The claims are read and shuffled once: each claim's class meets the rules,
+    and one aggregate per member-year gathers the different groups hit, at most
+    as many as the rule table has. With `only_matches`, classes of no rule
+    never reach the shuffle.
+    """
+    classes = claim_classes(pharmacy, atc_dict)
+    hits = (
+        classes.join(_rule_table(rules), F.col("atc") == F.col("code"), "inner" if only_matches else "left")
         .groupBy("year", "lidano")
-        .agg(F.sort_array(F.collect_list(F.struct("rule_order", "rule_id", "comment"))).alias("_m"))
+        .agg(F.collect_set("hit").alias("hits"))
+    )
+    same_rule = lambda r: F.filter("hits", lambda h: h["rule_id"] == r["rule_id"])
+    found = F.array_distinct(
+        F.transform(
+            F.filter("hits", lambda h: F.size(same_rule(h)) == h["groups"]),
+            lambda h: F.struct(h["rule_order"].alias("rule_order"), h["rule_id"].alias("rule_id"), h["comment"].alias("comment")),
+        )
     )
-    empty = F.array().cast("array<string>")
-    return baskets.join(matched, ["year", "lidano"], "left").select(
-        "year",
-        "lidano",
-        F.coalesce(F.col("_m.rule_id"), empty).alias("rule_ids"),
-        F.coalesce(F.col("_m.comment"), empty).alias("comments"),
+    matched = hits.select("year", "lidano", F.sort_array(found).alias("matched"))
+    return matched.filter(F.size("matched") > 0) if only_matches else matched
+
+
+def screen_baskets(
+    pharmacy: DataFrame, atc_dict: DataFrame, rules: DataFrame, only_matches: bool = False
+) -> DataFrame:
+    """One row per basket: matching rule ids and comments in rule order;
+    empty lists when nothing matches."""
+    return _matched_rules(pharmacy, atc_dict, rules, only_matches).select(
+        "year", "lidano", F.col("matched.rule_id").alias("rule_ids"), F.col("matched.comment").alias("comments")
     )
 
 
@@ -134,12 +140,7 @@ def screen_drug_combinations(
     only_matches: bool = False,
 ) -> DataFrame:
     """Baskets screened with the built-in rules: (year, lidano, comments)."""
-    out = screen_baskets(pharmacy, atc_dict, builtin_rules(spark), small_rules=True).select(
-        "year", "lidano", "comments"
-    )
-    if only_matches:
-        out = out.filter(F.size("comments") > 0)
-    return out
+    return screen_baskets(pharmacy, atc_dict, builtin_rules(spark), only_matches).select("year", "lidano", "comments")
 
 
 def screen_with_predicates(
@@ -162,11 +163,11 @@ def screen_with_predicates(
 
 def screening_summary(pharmacy: DataFrame, atc_dict: DataFrame, rules: DataFrame) -> DataFrame:
     """Per year and rule: the number of members whose basket it matches."""
-    codes = claim_classes(pharmacy, atc_dict).distinct()
     return (
-        _rule_matches(codes, rules)
-        .groupBy("year", "rule_id")
-        .agg(F.min("comment").alias("comment"), F.count(F.lit(1)).alias("members"))
+        _matched_rules(pharmacy, atc_dict, rules, only_matches=True)
+        .select("year", F.explode("matched").alias("rule"))
+        .groupBy("year", "rule.rule_id")
+        .agg(F.min("rule.comment").alias("comment"), F.count(F.lit(1)).alias("members"))
     )
 
 
@@ -176,11 +177,11 @@ POLYPHARMACY_CLASSES = 5
 
 
 def yearly_polypharmacy(pharmacy: DataFrame, atc_dict: DataFrame, threshold: int = POLYPHARMACY_CLASSES) -> DataFrame:
-    """Per member-year: claims, distinct resolved drug classes ('NA' not
-    counted) and whether the count reaches `threshold`. Built on the
+    """Per member-year: claims, distinct resolved drug classes ('NA', '-' and
+    '' are none) and whether the count reaches `threshold`. Built on the
     per-code counts, so nothing gathers a member-year's claims."""
     counts = class_counts(pharmacy, atc_dict)
     return counts.groupBy("year", "lidano").agg(
         F.sum("n").alias("claims"),
-        F.count_if(F.col("atc") != F.lit(NOT_AVAILABLE)).alias("classes"),
+        F.count_if(~F.col("atc").isin(NOT_AVAILABLE, "-", "")).alias("classes"),
     ).select("year", "lidano", "claims", "classes", (F.col("classes") >= threshold).alias("polypharmacy"))

@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.money import cents_to_money
 from ..functions.text import has_value, year_of
 from ..sources.tables import materialize
 from .amounts import cost_columns, cost_sums, with_cost_parts
@@ -175,7 +176,7 @@ def care_timeline(care: DataFrame, compat: bool = False) -> DataFrame:
 
     Columns: lidano, date, hospital, phase, totaal, perstus (patient), ziv
     (insurer). Filters for members and days belong after this step, so
-    that filtering never changes a phase (see `plans.jobs.care_timeline`).
+    that filtering never changes a phase (see `ClaimsDataset.care_timeline`).
     """
     days = care_member_days(care)
     phased = with_stay_phases_across_members(days) if compat else with_stay_phases(days)
@@ -257,8 +258,11 @@ def hospital_days_per_member_year(care: DataFrame) -> DataFrame:
     )
 
 
-# A stay that begins at most this many calendar days after the previous
-# stay's last day counts as a readmission.
+# Hospital days at most this many calendar days apart belong to one admission:
+# not every day in hospital has a claim.
+ADMISSION_GAP_DAYS = 3
+# An admission that begins at most this many calendar days after the last day
+# of the previous one counts as a readmission.
 READMISSION_DAYS = 30
 
 
@@ -269,27 +273,45 @@ def _calendar_day(day: Column) -> Column:
     return F.when(real, parsed)
 
 
-def hospital_readmissions(care: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
-    """Every stay with the gap to the member's previous stay.
+def hospital_readmissions(
+    care: DataFrame, within_days: int = READMISSION_DAYS, admission_gap: int = ADMISSION_GAP_DAYS
+) -> DataFrame:
+    """Every hospital admission with the gap to the member's previous one.
 
-    One row per stay (as in `hospital_stay_episodes`): previous_last_day is
-    the last day of the member's previous stay (NULL for the first);
-    gap_days the calendar days between that day and this stay's first day
-    (NULL when either day is not a real yyyyMMdd day); readmission is true
-    when 0 < gap_days <= `within_days`. The window runs over a member's
-    stays, never over claims.
+    An admission is a run of hospital days of which each is at most
+    `admission_gap` calendar days after the one before it, whatever other days
+    are recorded in between; days that are not real yyyyMMdd days are left out.
+    previous_last_day is the last day of the previous admission and gap_days
+    the calendar days since then (NULL for the first); readmission is true when
+    gap_days is at most `within_days`. Both windows run over member-days, never
+    over claims.
     """
-    stays = hospital_stay_episodes(care)
-    w = Window.partitionBy("lidano").orderBy("first_day")
-    with_prev = stays.select("*", F.lag("last_day").over(w).alias("previous_last_day"))
-    gap = F.datediff(_calendar_day(F.col("first_day")), _calendar_day(F.col("previous_last_day")))
-    return with_prev.select(
+    days = care_member_days(care).select("*", _calendar_day(F.col("baDat")).alias("_day")).filter("hospital and _day is not null")
+    w = _member_window()
+    apart = F.datediff("_day", F.lag("_day").over(w))
+    run = F.count_if(F.coalesce(F.col("_apart") > admission_gap, F.lit(True))).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    admissions = (
+        days.select("*", apart.alias("_apart"))
+        .select("*", run.alias("_run"))
+        .groupBy("lidano", "_run")
+        .agg(
+            F.min("baDat").alias("first_day"),
+            F.max("baDat").alias("last_day"),
+            F.count(F.lit(1)).alias("days"),
+            F.min_by("_apart", "baDat").alias("gap_days"),
+            F.sum("_tt").alias("_tt"),
+        )
+    )
+    previous = F.lag("last_day").over(Window.partitionBy("lidano").orderBy("first_day"))
+    return admissions.select(
         "lidano",
         "first_day",
         "last_day",
         "days",
-        "totaal",
-        "previous_last_day",
-        gap.alias("gap_days"),
-        F.coalesce((gap > 0) & (gap <= within_days), F.lit(False)).alias("readmission"),
+        cents_to_money(F.col("_tt")).alias("totaal"),
+        previous.alias("previous_last_day"),
+        "gap_days",
+        F.coalesce(F.col("gap_days") <= within_days, F.lit(False)).alias("readmission"),
     )

@@ -7,7 +7,7 @@ once per dataset object and projected as needed.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -246,20 +246,33 @@ class ClaimsDataset:
         }
 
     def preview_tables(self) -> DataFrame:
-        """A few rows of each loaded dataset as JSON text: (dataset, row)."""
-        samples = [
-            ("care_claims", self.care, PREVIEW_ROWS),
-            ("pharmacy_claims", self.pharmacy, PREVIEW_ROWS),
-            ("care_history", self.care_history(), PREVIEW_ROWS),
-            ("pharmacy_history", self.pharmacy_history(), PREVIEW_ROWS),
-            ("atc_dictionary", self.atc_dictionary, PREVIEW_ROWS),
-            ("procedure_dictionary", self.procedures, PREVIEW_PROCEDURES),
+        """A few rows of each loaded dataset as JSON text: (dataset, row).
+
+        Of claims and histories, the first and the last row by member and day
+        are shown, so both differ whenever the dataset has two different rows.
+        Histories are built for the members of those claims only.
+        """
+        care, pharmacy = _ends(self.care), _ends(self.pharmacy)
+        # Two rows each, whatever the size of the tables.
+        of = lambda claims, ends: claims.join(F.broadcast(ends.select("lidano")), "lidano", "left_semi")
+        ends = ClaimsDataset(self.spark, care=of(self.care, care), pharmacy=of(self.pharmacy, pharmacy))
+        samples = {
+            "care_claims": care,
+            "pharmacy_claims": pharmacy,
+            "care_history": _ends(ends.care_history()),
+            "pharmacy_history": _ends(ends.pharmacy_history()),
+            "atc_dictionary": self.atc_dictionary.limit(PREVIEW_ROWS),
+            "procedure_dictionary": self.procedures.limit(PREVIEW_PROCEDURES),
+        }
+        shown = [
+            df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
+            for name, df in samples.items()
         ]
-        out = None
-        for name, df, n in samples:
-            # A small over-sample, de-duplicated, so a repeated claim is shown once.
-            rows = df.limit(n * 10).distinct().limit(n).select(
-                F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")
-            )
-            out = rows if out is None else out.unionByName(rows)
-        return out
+        return reduce(DataFrame.unionByName, shown)
+
+
+def _ends(rows: DataFrame) -> DataFrame:
+    """The first and the last row by (lidano, baDat), or one if all are equal."""
+    row = F.struct("lidano", "baDat", *(c for c in rows.columns if c not in ("lidano", "baDat")))
+    both = rows.agg(F.array_distinct(F.array_compact(F.array(F.min(row), F.max(row)))).alias("_ends"))
+    return both.select(F.explode("_ends").alias("_end")).select(*(F.col(f"_end.{c}") for c in rows.columns))

@@ -418,13 +418,25 @@ def rejected_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _linked(claims: DataFrame) -> DataFrame:
+    """Claims of single persons: the unlinked pseudonym stands for many."""
+    return claims.filter(F.col("lidano") != F.lit(UNLINKED_MEMBER))
+
+
 def hospital_readmissions(spark: SparkSession, folder: str) -> DataFrame:
-    """Hospital stays with the gap to the member's previous stay and whether
-    the stay is a readmission within 30 days."""
-    return timelines.hospital_readmissions(tables.care_claims(spark, folder))
+    """Hospital admissions with the gap to the member's previous one and
+    whether they are readmissions within 30 days."""
+    return timelines.hospital_readmissions(_linked(tables.care_claims(spark, folder)))
 
 
 def yearly_polypharmacy(spark: SparkSession, folder: str) -> DataFrame:
     """Per member-year: claims, distinct drug classes and a flag at five or more."""
     ds = _ds(spark, folder)
-    return screening.yearly_polypharmacy(ds.pharmacy, ds.atc_dictionary)
+    return screening.yearly_polypharmacy(_linked(ds.pharmacy), ds.atc_dictionary)
+
+
+def yearly_drug_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member-year and drug class: the number of dispensed claims. The
+    bounded form of the yearly baskets."""
+    ds = _ds(spark, folder)
+    return screening.class_counts(ds.pharmacy, ds.atc_dictionary).withColumnRenamed("n", "claims")

@@ -42,7 +42,7 @@ def _java_split(line: str, sep: str) -> str:
 
 LEGACY_CATALOG_ENTRIES_SQL = f"""
 WITH f AS (
-  SELECT line_no, {_java_split('line', ';')} AS f FROM legacy_catalog_lines WHERE line_no > 0
+  SELECT line_no, string_split(line, ';') AS f FROM legacy_catalog_lines WHERE line_no > 0
 ), k AS (
   SELECT line_no, replace(f[1], '"', '') AS k0, replace(f[2], '"', '') AS name, replace(f[5], '"', '') AS atc FROM f
 )
@@ -62,7 +62,7 @@ FROM p WHERE {_int32('k0')} IS NOT NULL
 """
 
 PROCEDURE_DESCRIPTIONS_SQL = f"""
-WITH f AS (SELECT line_no, {_java_split('line', chr(92) + '|')} AS f FROM procedure_lines)
+WITH f AS (SELECT line_no, string_split(line, '|') AS f FROM procedure_lines)
 SELECT replace(f[1], '"', '') AS code, arg_max(replace(f[4], '"', ''), line_no) AS description
 FROM f GROUP BY 1
 """
@@ -425,12 +425,11 @@ FROM u
 """
 
 
-def _loaded_lines(kind: str, columns: str, required: tuple[str, ...]) -> str:
+def _loaded_lines(kind: str, columns: str, n_required: int) -> str:
     out = []
     for i, c in enumerate(_cols(columns)):
         v = f"f[{i + 1}]"
-        out.append(f"coalesce({v}, '') AS {c}" if c in required else f"nullif({v}, '') AS {c}")
-    n_required = 3 if kind == "care" else 5
+        out.append(f"{v} AS {c}" if i < n_required else f"nullif({v}, '') AS {c}")
     return f"""
 WITH l AS (
   SELECT {_java_split('line', chr(92) + 't')} AS f FROM claim_file_lines
@@ -439,8 +438,8 @@ SELECT {', '.join(out)} FROM l WHERE len(f) >= {n_required}
 """
 
 
-LOADED_CARE_CLAIMS_SQL = _loaded_lines("care", CARE_COLUMNS, _CARE_REQUIRED)
-LOADED_PHARMACY_CLAIMS_SQL = _loaded_lines("pharmacy", PHARMACY_COLUMNS, _PHARMACY_REQUIRED)
+LOADED_CARE_CLAIMS_SQL = _loaded_lines("care", CARE_COLUMNS, 3)
+LOADED_PHARMACY_CLAIMS_SQL = _loaded_lines("pharmacy", PHARMACY_COLUMNS, 5)
 
 
 def _bad(v: str, pattern: str) -> str:
@@ -534,26 +533,30 @@ WHERE len(f) < {n_required}
 REJECTED_CLAIM_LINES_SQL = _rejected("care") + " UNION ALL " + _rejected("pharmacy")
 
 
-HOSPITAL_READMISSIONS_SQL = f"""
-WITH e AS ({HOSPITAL_STAY_EPISODES_SQL}),
-p AS (SELECT *, lag(last_day) OVER (PARTITION BY lidano ORDER BY first_day) AS previous_last_day FROM e),
-g AS (SELECT *,
-        CASE WHEN regexp_full_match(first_day, '[0-9]{{8}}')
-              AND strftime(TRY_STRPTIME(first_day, '%Y%m%d'), '%Y%m%d') = first_day
-              AND regexp_full_match(previous_last_day, '[0-9]{{8}}')
-              AND strftime(TRY_STRPTIME(previous_last_day, '%Y%m%d'), '%Y%m%d') = previous_last_day
-             THEN CAST(date_diff('day', TRY_STRPTIME(previous_last_day, '%Y%m%d')::DATE,
-                                 TRY_STRPTIME(first_day, '%Y%m%d')::DATE) AS INTEGER) END AS gap_days
-      FROM p)
-SELECT lidano, first_day, last_day, days, totaal, previous_last_day, gap_days,
-       coalesce(gap_days > 0 AND gap_days <= 30, false) AS readmission
-FROM g
+HOSPITAL_READMISSIONS_SQL = f"""WITH {_care_days('care_claims')},
+h AS (SELECT *, TRY_STRPTIME(baDat, '%Y%m%d')::DATE AS day FROM w
+      WHERE hospital AND lidano <> 'L0000000000' AND regexp_full_match(baDat, '[0-9]{{8}}')
+        AND strftime(TRY_STRPTIME(baDat, '%Y%m%d'), '%Y%m%d') = baDat),
+g AS (SELECT *, CAST(day - lag(day) OVER (PARTITION BY lidano ORDER BY day) AS INTEGER) AS apart FROM h),
+r AS (SELECT *, count(*) FILTER (WHERE apart IS NULL OR apart > 3) OVER (PARTITION BY lidano ORDER BY day) AS run FROM g),
+a AS (SELECT lidano, min(baDat) AS first_day, max(baDat) AS last_day, CAST(count(*) AS BIGINT) AS days,
+             CAST(sum(tt) AS {_MONEY}) AS totaal
+      FROM r GROUP BY lidano, run),
+p AS (SELECT *, lag(last_day) OVER (PARTITION BY lidano ORDER BY first_day) AS previous_last_day FROM a)
+SELECT lidano, first_day, last_day, days, totaal, previous_last_day,
+       CAST(strptime(first_day, '%Y%m%d')::DATE - strptime(previous_last_day, '%Y%m%d')::DATE AS INTEGER) AS gap_days,
+       coalesce(strptime(first_day, '%Y%m%d')::DATE - strptime(previous_last_day, '%Y%m%d')::DATE <= 30, false) AS readmission
+FROM p
 """
 
 
 YEARLY_POLYPHARMACY_SQL = f"""WITH {_DICTS}, {_CLASSES}
 SELECT year, lidano, CAST(count(*) AS BIGINT) AS claims,
-       CAST(count(DISTINCT atc) FILTER (WHERE atc <> 'NA') AS BIGINT) AS classes,
-       count(DISTINCT atc) FILTER (WHERE atc <> 'NA') >= 5 AS polypharmacy
-FROM classes GROUP BY year, lidano
+       CAST(count(DISTINCT atc) FILTER (WHERE atc NOT IN ('NA', '-', '')) AS BIGINT) AS classes,
+       count(DISTINCT atc) FILTER (WHERE atc NOT IN ('NA', '-', '')) >= 5 AS polypharmacy
+FROM classes WHERE lidano <> 'L0000000000' GROUP BY year, lidano
+"""
+
+YEARLY_DRUG_CLASS_COUNTS_SQL = f"""WITH {_DICTS}, {_CLASSES}
+SELECT year, lidano, atc, CAST(count(*) AS BIGINT) AS claims FROM classes GROUP BY year, lidano, atc
 """

@@ -20,7 +20,7 @@ def load_legacy_drug_catalog(lines: DataFrame) -> DataFrame:
     One row per line whose field 0 is a 32-bit integer: line_no, product
     (plain integer text), name (field 1) and atc (field 4), text as found.
     """
-    fields = split_fields(F.col("line"), ";", drop_trailing_empty=True)
+    fields = split_fields(F.col("line"), ";", drop_trailing_empty=False)
     return (
         lines.filter(F.col("line_no") > 0)
         .select("line_no", fields.alias("_f"))
@@ -75,7 +75,7 @@ def load_procedure_dictionary(lines: DataFrame) -> DataFrame:
     the line with the highest line_no wins. A line with fewer than four
     fields stops the job: the list is malformed.
     """
-    fields = split_fields(F.col("line"), "|", drop_trailing_empty=True)
+    fields = split_fields(F.col("line"), "|", drop_trailing_empty=False)
     checked = F.when(
         F.size(F.col("_f")) < 4,
         F.raise_error(F.concat(F.lit("procedure line has fewer than four fields: "), F.col("line"))),

@@ -7,8 +7,8 @@ physical line, and a file may be delivered again later, unchanged.
 Two readings exist:
 
 * `load_claim_lines` mirrors the extract loader: every receipt counts,
-  trailing empty fields do not, optional fields without value become NULL,
-  and a line that ends before its last required field is left out (and
+  trailing empty fields do not, empty fields after the last required one
+  become NULL, and a line that ends before its last required field is left out (and
   reported by `rejected_claim_lines`).
 * `validate_deliveries` and `parse_delivered_lines` serve the delivery
   pipeline: one trailing carriage return is removed, empty fields are kept
@@ -45,13 +45,13 @@ def kind_of(file: Column) -> Column:
     )
 
 
-def _layout_columns(fields: Column, layout: ClaimLayout, empty_as_null: bool) -> list[Column]:
+def _layout_columns(fields: Column, layout: ClaimLayout) -> list[Column]:
+    """The claim columns of a split line. The leading fields that every line
+    must have keep their text, '' included; later ones are NULL when empty."""
     out = []
     for i, name in enumerate(layout.columns):
         value = field(fields, i)
-        if name in layout.required:
-            value = F.coalesce(value, F.lit(""))
-        elif empty_as_null:
+        if i >= layout.n_required:
             value = F.nullif(value, F.lit(""))
         out.append(value.cast("string").alias(name))
     return out
@@ -75,7 +75,7 @@ def load_claim_lines(lines: DataFrame, kind: str, predicate: Column | None = Non
     claims = (
         _loader_fields(lines, layout)
         .filter(F.size("_f") >= layout.n_required)
-        .select(*_layout_columns(F.col("_f"), layout, empty_as_null=True))
+        .select(*_layout_columns(F.col("_f"), layout))
     )
     return claims if predicate is None else claims.filter(predicate)
 
@@ -113,7 +113,7 @@ def read_claim_text_files(
         raw.filter(~F.col("line").startswith(header_start))
         .select("line", split_fields(F.col("line"), "\t", drop_trailing_empty=True).alias("_f"))
         .filter(F.size("_f") >= layout.n_required)
-        .select(*_layout_columns(F.col("_f"), layout, empty_as_null=True))
+        .select(*_layout_columns(F.col("_f"), layout))
     )
     return claims if predicate is None else claims.filter(predicate)
 

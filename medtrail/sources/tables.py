@@ -60,10 +60,6 @@ def pharmacy_claims(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def claims(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    return care_claims(spark, folder) if kind == "care" else pharmacy_claims(spark, folder)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints and job output that all nodes share.
 
@@ -105,13 +101,14 @@ def write_claims_by_year(claims: DataFrame, path: str) -> None:
 
     Readers of the stored table get a `year` column; day-range filters
     (`operators.filters`) then read only the years in range. Rows are
-    clustered by year before writing so each task writes few files.
+    clustered by year before writing, and a year with many claims is split
+    over several tasks.
     """
     from pyspark.sql import functions as F
 
     (
         claims.withColumn("year", F.substring("baDat", 1, 4))
-        .repartition("year", "lidano")
+        .hint("rebalance", "year")
         .write.partitionBy("year")
         .parquet(path)
     )
@@ -130,7 +127,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Text sources carry no row index. Each line is ordered by (file, start
     of its file split, scan order within the split); lines are counted per
     split, the small per-split counts are summed into offsets (one row per
-    split) and broadcast, and each line's number is its split's offset plus
+    split) and joined back, and each line's number is its split's offset plus
     its rank inside the split. No task handles more than one split. The
     scan order is the same each time the files are read, so both uses of the
     scan agree.
@@ -148,6 +145,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select("file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     rank = F.row_number().over(Window.partitionBy("file", "_block").orderBy("_seq")) - 1
-    return raw.join(F.broadcast(offsets), ["file", "_block"]).select(
+    return raw.join(offsets, ["file", "_block"]).select(
         "file", (F.col("_offset") + rank).cast("bigint").alias("line_no"), "line"
     )

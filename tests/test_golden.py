@@ -150,15 +150,22 @@ def test_stay_episodes(ds):
     ]
 
 
-def test_readmissions(ds):
-    got = _rows(timelines.hospital_readmissions(ds.care), "lidano", "first_day", "previous_last_day", "gap_days", "readmission")
+def test_readmissions(ds, spark):
+    got = _rows(timelines.hospital_readmissions(ds.care), "lidano", "first_day", "last_day", "days", "previous_last_day", "gap_days", "readmission")
     assert got == [
-        ("A", "20120301", None, None, False),
-        ("A", "20120601", "20120310", 83, False),
-        ("AB", "20120110", None, None, False),
+        ("A", "20120301", "20120302", 2, None, None, False),
+        ("A", "20120310", "20120310", 1, "20120302", 8, True),
+        ("A", "20120601", "20120601", 1, "20120310", 83, False),
+        ("AB", "20120110", "20120110", 1, None, None, False),
     ]
-    short = _rows(timelines.hospital_readmissions(ds.care, within_days=90), "lidano", "first_day", "readmission")
-    assert ("A", "20120601", True) in short
+    # An outpatient claim in between does not end an admission; an unreal day is no day in hospital.
+    care = golden.care_df(spark, [
+        ("M", "20130101", "1", None, "1", "1", "H", None),
+        ("M", "20130102", "1", None, "1", "1", None, None),
+        ("M", "20130104", "1", None, "1", "1", "H", None),
+        ("M", "20130199", "1", None, "1", "1", "H", None),
+    ])
+    assert _rows(timelines.hospital_readmissions(care), "first_day", "last_day", "days") == [("20130101", "20130104", 2)]
 
 
 def test_cohort_as_list_or_table(ds, spark):
@@ -181,3 +188,30 @@ def test_polypharmacy(ds):
         ("2012", "C", 3, 1, False),
         ("2013", "A", 1, 1, False),
     ]
+
+
+def test_unknown_class_is_no_class(spark):
+    from medtrail.operators import screening
+
+    pharmacy = golden.pharmacy_df(spark, [("M", "20120101", "1", p, "1", "1", "1") for p in ("1", "2", "3", "4", None)])
+    classes = spark.createDataFrame([("1", "-"), ("2", ""), ("3", "A"), ("4", "B")], "product string, atc string")
+    assert _rows(screening.yearly_polypharmacy(pharmacy, classes), "claims", "classes") == [(5, 2)]
+
+
+def test_previews_show_different_rows_of_their_datasets(ds, spark):
+    import json
+
+    care = golden.care_df(spark, [golden.CARE_ROWS[0]] * 25 + golden.CARE_ROWS)
+    loaded = type(ds)(spark, care, ds.pharmacy, ds.legacy_lines, ds.current_lines, ds.procedure_lines)
+    shown = [(r["dataset"], r["row"]) for r in loaded.preview_tables().collect()]
+    assert len(set(shown)) == len(shown)
+    sizes = {"care_claims": 2, "pharmacy_claims": 2, "care_history": 2, "pharmacy_history": 2, "atc_dictionary": 2, "procedure_dictionary": 2}
+    assert {d: [x for x, _ in shown].count(d) for d in sizes} == sizes
+    whole = {"care_claims": care, "pharmacy_claims": ds.pharmacy, "care_history": loaded.care_history(),
+             "pharmacy_history": ds.pharmacy_history(), "atc_dictionary": ds.atc_dictionary, "procedure_dictionary": ds.procedures}
+    for name, df in whole.items():
+        rows = {json.dumps(r.asDict(), default=str, sort_keys=True) for r in df.collect()}
+        for dataset, row in shown:
+            if dataset == name:
+                found = {k: f"{v:.2f}" if isinstance(v, float) else v for k, v in json.loads(row).items()}
+                assert json.dumps(found, sort_keys=True) in rows

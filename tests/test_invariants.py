@@ -139,3 +139,12 @@ def test_claims_are_reduced_before_the_first_shuffle(spark, data_root):
         for i in scans:
             above = [x for x in lines[:i] if re.match(r"(Exchange|HashAggregate|ObjectHashAggregate|SortAggregate)", x)]
             assert above and not above[-1].startswith("Exchange"), (job.__name__, above[-1:] if above else None)
+
+
+def test_screening_reads_the_claims_once(spark, data_root):
+    """The plan that ran, with one scan of the claims and no reused stages."""
+    for job in (q.screen_baskets, q.screen_drug_combinations, q.screen_drug_combinations_matches_only):
+        found = job(spark, f"{data_root}/sf0.001")
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert sum("FileScan" in x and "pharmacy_claims" in x for x in plan.splitlines()) == 1

@@ -135,3 +135,21 @@ def test_validated_deliveries_are_written(spark, scratch, data_root):
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
     care = spark.read.parquet(f"{scratch}/out/care")
     assert care.count() == stored.filter("valid AND kind = 'care'").count()
+
+
+def test_pharmacy_loader_keeps_empty_leading_fields(spark):
+    lines = _file_lines(spark, [("pharmacy_201301_1.tsv", 1, T0, "P1\t750001\t\t\t20120101\t\t4.00")])
+    row = claim_files.load_claim_lines(lines, "pharmacy").first()
+    assert (row["farmprod"], row["modn"], row["dateInd"], row["bed"]) == ("", "", None, "4.00")
+
+
+def test_code_files_keep_empty_fields_at_the_end(spark):
+    procedures = catalogs.load_procedure_dictionary(golden.lines_df(spark, ['"9"|v|c||']))
+    assert [tuple(r) for r in procedures.collect()] == [("9", "")]
+    entry = catalogs.load_legacy_drug_catalog(golden.lines_df(spark, ["title", "12;N;p;f;;;"])).first()
+    assert (entry["name"], entry["atc"]) == ("N", "")
+
+
+def test_large_amounts_add_up(spark):
+    care = golden.care_df(spark, [("M1", "20120101", "1", None, "1000000000000.00", "2", None, None)])
+    assert str(amounts.daily_amounts(care, "care").first()["totaal"]) == "2000000000000.00"
