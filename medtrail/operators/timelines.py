@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import cents_to_money
+from ..functions.money import cents_to_money, sum_cents
 from ..functions.text import has_value, year_of
 from ..sources.tables import materialize
 from .amounts import cost_columns, cost_sums, with_cost_parts
@@ -171,6 +171,22 @@ def hospital_stay_phases(care: DataFrame, compat: bool = False) -> DataFrame:
     return phased.select("lidano", "baDat", "hospital", "phase")
 
 
+def merged_member_days(days: DataFrame) -> DataFrame:
+    """Member-days that were summed up in parts, each once."""
+    flag = [F.bool_or("hospital").alias("hospital")] if "hospital" in days.columns else []
+    sums = [F.sum("claims").alias("claims"), sum_cents("_tt").alias("_tt"), sum_cents("_pp").alias("_pp")]
+    return days.groupBy("lidano", "baDat").agg(*flag, *sums)
+
+
+def timeline_of_days(days: DataFrame, compat: bool = False) -> DataFrame:
+    """The timeline of care or pharmacy member-days."""
+    date = F.col("baDat").alias("date")
+    if "hospital" not in days.columns:
+        return days.select("lidano", date, "claims", *cost_columns(compat))
+    phased = with_stay_phases_across_members(days) if compat else with_stay_phases(days)
+    return phased.select("lidano", date, "hospital", "phase", *cost_columns(compat))
+
+
 def care_timeline(care: DataFrame, compat: bool = False) -> DataFrame:
     """Daily care timeline over the whole history.
 
@@ -178,18 +194,12 @@ def care_timeline(care: DataFrame, compat: bool = False) -> DataFrame:
     (insurer). Filters for members and days belong after this step, so
     that filtering never changes a phase (see `ClaimsDataset.care_timeline`).
     """
-    days = care_member_days(care)
-    phased = with_stay_phases_across_members(days) if compat else with_stay_phases(days)
-    return phased.select(
-        "lidano", F.col("baDat").alias("date"), "hospital", "phase", *cost_columns(compat)
-    )
+    return timeline_of_days(care_member_days(care), compat)
 
 
 def pharmacy_timeline(pharmacy: DataFrame, compat: bool = False) -> DataFrame:
     """Daily pharmacy timeline: lidano, date, claims, totaal, perstus, ziv."""
-    return pharmacy_member_days(pharmacy).select(
-        "lidano", F.col("baDat").alias("date"), "claims", *cost_columns(compat)
-    )
+    return timeline_of_days(pharmacy_member_days(pharmacy), compat)
 
 
 def pharmacy_activity(pharmacy: DataFrame, lidano: str, start=None, end=None) -> DataFrame:
