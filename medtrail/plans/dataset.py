@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import layouts
 from ..layouts import CARE, PHARMACY
 from ..operators import amounts, dictionaries, enrich, filters, normalize, screening, summaries, timelines
-from ..sources import catalogs, tables
+from ..sources import catalogs, claim_files, tables
 
 ALL = filters.ALL
 FIRST_DAY = filters.FIRST_DAY
@@ -60,6 +60,21 @@ class ClaimsDataset:
         only when a job first uses it."""
         return cls(spark, folder=folder)
 
+    @classmethod
+    def from_files(
+        cls, spark: SparkSession, care: str, pharmacy: str, legacy_catalog: str, current_catalog: str, procedures: str
+    ) -> "ClaimsDataset":
+        """Raw text files: claim extracts (a path may name many files), two drug
+        catalogs and the procedure list."""
+        return cls(
+            spark,
+            care=claim_files.read_claim_text_files(spark, care, "care"),
+            pharmacy=claim_files.read_claim_text_files(spark, pharmacy, "pharmacy"),
+            legacy_lines=tables.read_text_lines(spark, legacy_catalog),
+            current_lines=tables.read_text_lines(spark, current_catalog),
+            procedure_lines=tables.read_text_lines(spark, procedures),
+        )
+
     _STORED = {
         "legacy_lines": layouts.LEGACY_CATALOG_LINES,
         "current_lines": layouts.CURRENT_CATALOG_LINES,

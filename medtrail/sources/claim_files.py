@@ -100,18 +100,15 @@ def read_claim_text_files(
 ) -> DataFrame:
     """Claims of one kind from tab-separated text files.
 
-    Header lines (those naming the layout's first columns) are skipped in
-    every file, blank lines and lines ending before their last required
-    field are left out.
+    The first line of every file is its header, whatever it says. Blank lines
+    and lines ending before their last required field are left out.
     """
     layout = LAYOUTS[kind]
-    header_start = "\t".join(layout.columns[:2]) + "\t"
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
-    )
+    # One column per line: no line holds the separator, and quotes mean nothing.
+    reader = spark.read.schema("line string").options(header=True, sep="\x01", quote="", emptyValue="")
     claims = (
-        raw.filter(~F.col("line").startswith(header_start))
-        .select("line", split_fields(F.col("line"), "\t", drop_trailing_empty=True).alias("_f"))
+        reader.csv(path)
+        .select(split_fields(F.col("line"), "\t", drop_trailing_empty=True).alias("_f"))
         .filter(F.size("_f") >= layout.n_required)
         .select(*_layout_columns(F.col("_f"), layout))
     )

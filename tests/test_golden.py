@@ -215,3 +215,16 @@ def test_previews_show_different_rows_of_their_datasets(ds, spark):
             if dataset == name:
                 found = {k: f"{v:.2f}" if isinstance(v, float) else v for k, v in json.loads(row).items()}
                 assert json.dumps(found, sort_keys=True) in rows
+
+
+def test_dataset_from_text_files(ds, spark, scratch):
+    paths = {name: f"{scratch}/{name}.txt" for name in ("care", "pharmacy", "legacy_catalog", "current_catalog", "procedures")}
+    contents = {"legacy_catalog": golden.LEGACY_LINES, "current_catalog": golden.CURRENT_LINES, "procedures": golden.PROCEDURE_LINES}
+    for kind, claims in (("care", ds.care), ("pharmacy", ds.pharmacy)):
+        contents[kind] = ["any\ttitles"] + ["\t".join(x or "" for x in r) for r in claims.collect()]
+    for name, path in paths.items():
+        with open(path, "w") as f:
+            f.write("\n".join(contents[name]) + "\n")
+    loaded = type(ds).from_files(spark, **paths)
+    for rows in (lambda d: d.care_timeline(), lambda d: d.pharmacy_timeline(), lambda d: d.screen_drug_combinations(), lambda d: d.procedures):
+        assert sorted(map(repr, rows(loaded).collect())) == sorted(map(repr, rows(ds).collect()))
