@@ -6,15 +6,17 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose ids a worker remembers, about 60 MB.
-_MOST_WORDS = 400_000
+#: Words whose ids a worker remembers, about 150 MB.
+_MOST_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 200
 _PROBE = ["It's", "a", "Test:", "12", "naïve", "words."]
+_STOPS = b".,;:!?"
 
 
 class Encoder:
@@ -22,7 +24,9 @@ class Encoder:
 
     Many tokenizers drop white space, so a text's ids are those of its words
     in a row. Then each different word is encoded once and remembered, which
-    saves most of the work. Other tokenizers get each text whole.
+    saves most of the work. Where the tokenizer ignores case, or always sets a
+    stop after a letter apart, words that differ only so are encoded once as
+    well. Other tokenizers get each text whole.
     """
 
     def __init__(self, path: str):
@@ -33,6 +37,9 @@ class Encoder:
         self._words: dict[bytes, bytes] = {}
         alone = [i for word in self._encode_all(_PROBE) for i in word]
         self._by_word = all(self._encode_all([s.join(_PROBE)])[0] == alone for s in (" ", "\n", " \t\r\n"))
+        same = lambda a, b: self._encode_all([a])[0] == [i for part in self._encode_all(b) for i in part]
+        self._any_case = same("A TEST With Words", ["a test with words"]) and same("IT'S", ["it's"])
+        self._stops = bytes(c for c in _STOPS if all(same(w + chr(c), [w, chr(c)]) for w in ("a", "word", "qzxv", "mr", "it's")))
 
     def _encode_all(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -41,16 +48,24 @@ class Encoder:
         if not self._by_word:
             return [array("I", ids).tobytes() for ids in self._encode_all([t.decode("utf-8", "replace") for t in texts])]
         # bytes.split() splits at ASCII white space only, which no token crosses.
-        split = [t.split() for t in texts]
-        used = {w for words in split for w in words}
-        new = list(used - self._words.keys())
-        if len(self._words) + len(new) > _MOST_WORDS:
+        split = [(t.lower() if self._any_case else t).split() for t in texts]
+        used = set().union(*split)
+        new = set(filterfalse(self._words.__contains__, used))
+        if len(self._words) + 2 * len(new) > _MOST_WORDS:
             self._words.clear()
-            new = list(used)
-        found = self._encode_all([w.decode("utf-8", "replace") for w in new])
-        self._words.update(zip(new, (array("I", ids).tobytes() for ids in found)))
+            new = used
+        stopped = [w for w in new if w[-1] in self._stops and w[-2:-1].isalpha()]
+        whole = new.difference(stopped)
+        whole.update(w[:-1] for w in stopped)
+        whole.update(w[-1:] for w in stopped)
+        self._learn(list(filterfalse(self._words.__contains__, whole)))
+        self._words.update([(w, self._words[w[:-1]] + self._words[w[-1:]]) for w in stopped])
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
+    def _learn(self, words: list[bytes]) -> None:
+        found = self._encode_all([w.decode("utf-8", "replace") for w in words])
+        self._words.update(zip(words, (array("I", ids).tobytes() for ids in found)))
+
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
