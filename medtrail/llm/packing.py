@@ -30,16 +30,18 @@ def _document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, float]:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
+        counts = last = np.zeros(0, np.int64)
         documents = ids = 0
         for batch in batches:
             for value in batch.column(0):
                 own = np.frombuffer(value.as_buffer(), "<u4")
-                if own.max() >= len(counts):
-                    counts = np.concatenate([counts, np.zeros(int(own.max()) + 1 - len(counts), np.int64)])
-                held = np.zeros(len(counts), bool)
-                held[own] = True
-                counts += held
+                if (most := int(own.max())) >= len(counts):
+                    counts = np.concatenate([counts, np.zeros(most + 1 - len(counts), np.int64)])
+                    last = np.zeros(len(counts), np.int64)
+                # Each id counts where it stands last in the document.
+                places = np.arange(len(own))
+                last[own] = places
+                counts[own[last[own] == places]] += 1
                 documents, ids = documents + 1, ids + len(own)
         terms = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
