@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +14,22 @@ from .tokenizing import tokenized
 
 # The usual BM25 constants.
 _K1, _B = 1.2, 0.75
-#: Ids of the documents in one index shard, about; a task holds one shard at a time.
+#: Ids of the documents in one partition of the index, about.
 _SHARD_IDS = 4_000_000
-#: A seed document searches with this many of its terms, the weightiest first.
-_QUERY_TERMS = 32
+#: Documents and seeds that are compared at once.
+_BLOCK = 1024
+#: Terms in a larger part of a block's documents than this are multiplied as a dense matrix.
+_DENSE = 1 / 32
+#: Windows that one chain fills, about. Chains grow side by side.
+_CHAIN_WINDOWS = 16
+#: Neighbours a seed asks for at first.
+_NEIGHBOURS = 32
 _PIECES = "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
-def _document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, float]:
-    """How many documents hold each id, and the mean document length.
+def _term_weights(tokens: DataFrame) -> tuple[np.ndarray, float, int]:
+    """The inverse document frequency of each id, the mean document length and
+    the number of documents.
 
     Tasks add up their own counts first. The driver gets one number per id of
     the vocabulary, whatever the number of documents.
@@ -53,90 +59,195 @@ def _document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, float]:
     table = found.toArrow()
     terms, n = table["term"].to_numpy(), table["n"].to_numpy()
     if not len(terms):
-        return np.zeros(1), 1.0
+        return np.zeros(1), 1.0, 0
     totals = dict(zip(terms[terms < 0].tolist(), n[terms < 0].tolist()))
     out = np.zeros(max(0, int(terms.max())) + 1)
     out[terms[terms >= 0]] = n[terms >= 0]
     documents = max(1, totals[-2])
-    return np.log1p((documents - out + 0.5) / (out + 0.5)).astype(np.float32), totals[-1] / documents
-
-
-class _Index:
-    """An inverted index of some documents with BM25 weights."""
-
-    def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        found = [np.unique(ids, return_counts=True) for ids in documents]
-        terms = np.concatenate([t for t, _ in found])
-        times = np.concatenate([n for _, n in found]).astype(np.float32)
-        owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(t) for t, _ in found])
-        lengths = np.array([len(ids) for ids in documents], np.float32)
-        weight = idf[terms] * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * lengths[owner] / mean_length))
-        order = np.argsort(terms, kind="stable")
-        self._owner, self._weight = owner[order], weight[order]
-        self._starts = np.searchsorted(terms[order], np.arange(len(idf) + 1))
-        self._queries = []
-        ends = np.cumsum([len(t) for t, _ in found])
-        for (own, _), end in zip(found, ends):
-            mine = weight[end - len(own) : end]
-            best = np.argpartition(-mine, _QUERY_TERMS)[:_QUERY_TERMS] if len(own) > _QUERY_TERMS else slice(None)
-            self._queries.append(own[best])
-
-    def neighbours(self, seed: int) -> np.ndarray:
-        """All other documents that share a query term, the most similar first."""
-        spans = [slice(self._starts[t], self._starts[t + 1]) for t in self._queries[seed]]
-        owners = np.concatenate([self._owner[s] for s in spans])
-        scores = np.bincount(owners, np.concatenate([self._weight[s] for s in spans]))
-        near = np.flatnonzero(scores)
-        return near[np.argsort(-scores[near], kind="stable")]
-
-
-class _Packer:
-    """Fills sequences one after the other."""
-
-    def __init__(self, length: int, first_sequence: int):
-        self._length, self._sequence, self._used = length, first_sequence, 0
-        self.pieces: list[tuple] = []
-
-    def add(self, doc_id: int | None, ids: np.ndarray, start: int) -> int:
-        """Put as much of a document as fits; returns where its rest begins."""
-        taken = min(len(ids) - start, self._length - self._used)
-        piece = ids[start : start + taken].tobytes()
-        self.pieces.append((doc_id, start, len(ids), self._sequence, self._used, piece))
-        self._used += taken
-        if self._used == self._length:
-            self._sequence, self._used = self._sequence + 1, 0
-        return start + taken
-
-    @property
-    def at_start(self) -> bool:
-        return self._used == 0
-
-
-def _pack_shard(packer: _Packer, names: list, documents: list[np.ndarray], index: _Index) -> None:
-    """Each seed is followed by its nearest neighbours that are not used yet,
-    until the window is full. What is left of the last one is the next seed."""
-    begun = np.zeros(len(documents), np.int64)
-    total = np.array([len(ids) for ids in documents])
-
-    def put(number: int) -> None:
-        begun[number] = packer.add(names[number], documents[number], int(begun[number]))
-
-    seed = unused = 0
-    while True:
-        put(seed)
-        if begun[seed] == total[seed] and not packer.at_start:
-            for near in index.neighbours(seed):
-                if begun[near] < total[near]:
-                    seed = int(near)
-                    put(seed)
-                    if packer.at_start:
-                        break
-        if begun[seed] == total[seed]:
-            while unused < len(documents) and begun[unused] == total[unused]:
-                unused += 1
-            if unused == len(documents):
-                return
-            seed = unused
+    return np.log1p((documents - out + 0.5) / (out + 0.5)).astype(np.float32), totals[-1] / documents, documents
+
+
+def _indexed(tokens: DataFrame, idf: np.ndarray, mean_length: float) -> DataFrame:
+    """(number, length, terms, weights): the different ids of each document with
+    their BM25 weights."""
+    shared = tokens.sparkSession.sparkContext.broadcast(idf)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, terms, weights = [], [], []
+            for value in batch.column(1):
+                own = np.frombuffer(value.as_buffer(), "<u4")
+                found, times = np.unique(own, return_counts=True)
+                norm = _K1 * (1 - _B + _B * len(own) / mean_length)
+                lengths.append(len(own))
+                terms.append(found.tobytes())
+                weights.append((shared.value[found] * times * (_K1 + 1) / (times + norm)).astype("<f4").tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(lengths, pa.int64()), pa.array(terms, pa.binary()), pa.array(weights, pa.binary())],
+                ["number", "length", "terms", "weights"],
+            )
+
+    return tokens.select("number", "ids").mapInArrow(run, "number bigint, length bigint, terms binary, weights binary")
+
+
+def _rows_of(lists: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """(row, value) of all values in an array of packed lists."""
+    found = [np.frombuffer(x.as_buffer(), kind) for x in lists]
+    return np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
+
+
+def _scores(seeds: tuple, documents: tuple, shape: tuple[int, int]) -> np.ndarray:
+    """BM25 scores of documents (row, term, weight) for seeds (row, term), over all terms."""
+    (seed, asked), (owner, term, weight) = seeds, documents
+    size = int(max(asked.max(), term.max())) + 1
+    often = np.bincount(term, minlength=size)
+    dense = np.flatnonzero(often > _DENSE * shape[1])
+    place = np.full(size, -1)
+    place[dense] = np.arange(len(dense))
+    left, right = np.zeros((shape[0], len(dense)), np.float32), np.zeros((len(dense), shape[1]), np.float32)
+    common, known = place[asked] >= 0, place[term] >= 0
+    left[seed[common], place[asked[common]]] = 1
+    right[place[term[known]], owner[known]] = weight[known]
+    scores = left @ right
+    # Each seed meets the few documents that hold its rarer terms.
+    order = np.argsort(term[~known], kind="stable")
+    owner, weight = owner[~known][order], weight[~known][order]
+    seed, asked = seed[~common], asked[~common]
+    times = often[asked]
+    starts = np.searchsorted(term[~known][order], asked)
+    at = np.repeat(starts - np.cumsum(times) + times, times) + np.arange(times.sum())
+    cell = np.repeat(seed, times) * shape[1] + owner[at]
+    scores += np.bincount(cell, weight[at], shape[0] * shape[1]).reshape(shape)
+    return scores
+
+
+def _best(seed: np.ndarray, number: np.ndarray, score: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """The `most` best rows of each seed, the best first."""
+    order = np.lexsort((number, -score, seed))
+    seed = seed[order]
+    keep = np.arange(len(seed)) - np.searchsorted(seed, seed) < most
+    return seed[keep], number[order][keep], score[order][keep]
+
+
+def _nearest(index: DataFrame, seeds: np.ndarray, free: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """(seed, number), sorted: for each place in `seeds` the `most` documents of
+    `free` with the best scores in the whole index, the best first."""
+    context = index.sparkSession.sparkContext
+    wanted = context.broadcast(np.unique(seeds))
+    columns = ["seed", "number", "score"]
+    schema = "seed bigint, number bigint, score float"
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(np.isin(batch.column(0).to_numpy(), wanted.value)))
+
+    picked = index.select("number", "terms").mapInArrow(pick, "number bigint, terms binary").toArrow()
+    rows = np.argsort(picked["number"].to_numpy())[np.searchsorted(wanted.value, seeds)]
+    queries = context.broadcast(picked["terms"].combine_chunks().take(pa.array(rows)).to_pylist())
+    open_ones = context.broadcast(free)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = [
+            (at, _rows_of(pa.array(queries.value[at : at + _BLOCK], pa.binary()), "<u4"))
+            for at in range(0, len(queries.value), _BLOCK)
+        ]
+        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))
+        for batch in batches:
+            batch = batch.filter(pa.array(np.isin(batch.column(0).to_numpy(), open_ones.value)))
+            for start in range(0, len(batch), _BLOCK):
+                block = batch.slice(start, _BLOCK)
+                numbers = block.column(0).to_numpy()
+                documents = (*_rows_of(block.column(1), "<u4"), _rows_of(block.column(2), "<f4")[1])
+                found = [best]
+                for at, query in asked:
+                    scores = _scores(query, documents, (int(query[0].max()) + 1, len(block)))
+                    top = np.argpartition(-scores, most, axis=1)[:, :most] if len(block) > most else np.tile(np.arange(len(block)), (len(scores), 1))
+                    row = np.repeat(np.arange(len(scores)), top.shape[1])
+                    top = top.ravel()
+                    found.append((row + at, numbers[top], scores[row, top]))
+                best = _best(*(np.concatenate(x) for x in zip(*found)), most)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], columns)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches), pa.schema(list(zip(columns, (pa.int64(), pa.int64(), pa.float32())))))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _best(*(table[c].to_numpy() for c in columns), most)], columns)
+
+    local = index.select("number", "terms", "weights").mapInArrow(search, schema)
+    found = local.repartition("seed").mapInArrow(merge, schema).toArrow()
+    return _best(*(found[c].to_numpy() for c in columns), most)[:2]
+
+
+def _chains(lengths: np.ndarray, length: int, nearest: Callable) -> list[list[int]]:
+    """All documents, in chains that fill windows of `length` ids.
+
+    `nearest(seeds, free, most)` gives (seed, document) as `_nearest` does. Each
+    seed is followed by its nearest documents that are not used yet, until the
+    window is full. What is left of the last one is the next seed.
+    """
+    free = np.ones(len(lengths), bool)
+    count = max(1, int(lengths.sum()) // (length * _CHAIN_WINDOWS))
+    chains: list[list[int]] = [[] for _ in range(count)]
+    seeds, room, most, unused = np.zeros(count, np.int64), np.zeros(count, np.int64), _NEIGHBOURS, 0
+
+    def take(chain: int, document: int) -> bool:
+        """Whether the document reaches the end of the window."""
+        free[document] = False
+        chains[chain].append(document)
+        full = lengths[document] >= (room[chain] or length)
+        room[chain] = (room[chain] - lengths[document]) % length
+        return full
+
+    def begin(chain: int) -> None:
+        nonlocal unused
+        while unused < len(free):
+            if free[unused]:
+                seeds[chain] = unused
+                take(chain, unused)
+                if room[chain]:
+                    return
+            unused += 1
+
+    for chain in range(count):
+        begin(chain)
+    while free.any():
+        asking, near = nearest(seeds, np.flatnonzero(free), most)
+        edges, moved = np.searchsorted(asking, np.arange(count + 1)), 0
+        for chain in range(count):
+            own = near[edges[chain] : edges[chain + 1]]
+            own = own[free[own]]
+            moved += len(own) > 0
+            for document in own.tolist():
+                if take(chain, document):
+                    seeds[chain] = document
+                    break
+            if not room[chain]:
+                begin(chain)
+        # Seeds that want the same documents need longer lists.
+        if 2 * moved < count:
+            most *= 2
+    return chains
+
+
+def _places(chains: list[list[int]], lengths: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(document, start, count, at), sorted by document: which ids of it stand
+    from place `at` on when all sequences are laid end to end. The chains' last,
+    unfilled windows are joined at the end."""
+    document = np.concatenate([np.array(c, np.int64) for c in chains])
+    chain = np.repeat(np.arange(len(chains)), [len(c) for c in chains])
+    own = lengths[document]
+    total = np.bincount(chain, own, len(chains)).astype(np.int64)
+    whole = total - total % length
+    before = np.cumsum(own) - own - (np.cumsum(total) - total)[chain]
+    inside = np.clip(whole[chain] - before, 0, own)
+    rest = own - inside
+    parts = [
+        (document, np.zeros_like(own), inside, before + (np.cumsum(whole) - whole)[chain]),
+        (document, inside, rest, whole.sum() + np.cumsum(rest) - rest),
+    ]
+    found = [np.concatenate(x) for x in zip(*parts)]
+    order = np.argsort(found[0], kind="stable")
+    order = order[found[2][order] > 0]
+    return tuple(x[order] for x in found)
 
 
 def pack_with_neighbours(
@@ -149,41 +260,49 @@ def pack_with_neighbours(
     ids). `start` counts the document's ids before the piece, `doc_tokens` all
     of them with the closing `end_id`, and `offset` the ids before the piece in
     its sequence; `ids` holds little-endian unsigned 32-bit integers. Every id
-    lies in exactly one piece.
-
-    The documents of a partition are indexed in shards of about four million
-    ids, with BM25 weights from the whole table's document frequencies. A seed
-    document is followed by the unused documents nearest to it, and a document
-    that does not fit is cut, so only the last sequence of a partition stays
-    short. A missing text is one piece with the closing id. Other columns are
-    ignored, and repeated rows are packed each by themselves.
+    lies in exactly one piece, and only the last sequence may be short.
+
+    A seed document is followed by the unused documents nearest to it in the
+    whole table, by BM25 over all its terms, and a document that does not fit is
+    cut. Chains of sequences grow side by side: in each round every chain's seed
+    is compared with all unused documents, so the work grows with the square of
+    the table. The driver holds a few numbers per document. A missing text is one
+    piece with the closing id. Other columns are ignored, and repeated rows are
+    packed each by themselves.
     """
-    tokens = materialize(tokenized(docs, tokenizer, end_id))
-    idf, mean_length = _document_frequencies(tokens)
-    weights = docs.sparkSession.sparkContext.broadcast(idf)
+    tokens = materialize(tokenized(docs, tokenizer, end_id).withColumn("number", F.monotonically_increasing_id()))
+    idf, mean_length, documents = _term_weights(tokens)
+    shards = max(1, round(documents * mean_length / _SHARD_IDS))
+    index = materialize(_indexed(tokens, idf, mean_length).coalesce(shards))
+    known = index.select("number", "length").toArrow().sort_by("number")
+    numbers, lengths = known["number"].to_numpy(), known["length"].to_numpy()
+
+    def nearest(seeds: np.ndarray, free: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        seed, number = _nearest(index, numbers[seeds], numbers[free], most)
+        return seed, np.searchsorted(numbers, number)
+
+    document, *places = _places(_chains(lengths, length, nearest), lengths, length)
+    shared = docs.sparkSession.sparkContext.broadcast((numbers[document], *places))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(length, TaskContext.get().partitionId() << 40)
-        names, documents, held = [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            _pack_shard(packer, names, documents, _Index(documents, weights.value, mean_length))
-            columns = [list(c) for c in zip(*packer.pieces)]
-            packer.pieces, names[:], documents[:] = [], [], []
-            return pa.RecordBatch.from_arrays(
+        number, starts, counts, at = shared.value
+        for batch in batches:
+            own = batch.column(2).to_numpy()
+            first, last = np.searchsorted(number, own), np.searchsorted(number, own, "right")
+            pieces = []
+            for doc_id, value, a, b in zip(batch.column(0).to_pylist(), batch.column(1), first, last):
+                ids = np.frombuffer(value.as_buffer(), "<u4")
+                for start, count, place in zip(starts[a:b].tolist(), counts[a:b].tolist(), at[a:b].tolist()):
+                    end = start + count
+                    while start < end:
+                        taken = min(end - start, length - place % length)
+                        piece = ids[start : start + taken].tobytes()
+                        pieces.append((doc_id, start, len(ids), place // length, place % length, piece))
+                        start, place = start + taken, place + taken
+            columns = list(zip(*pieces)) or [()] * 6
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in columns[:5]] + [pa.array(columns[5], pa.binary())],
                 ["doc_id", "start", "doc_tokens", "sequence_id", "offset", "ids"],
             )
 
-        for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                names.append(doc_id)
-                documents.append(np.frombuffer(ids.as_py(), "<u4"))
-                held += len(documents[-1])
-                if held >= _SHARD_IDS:
-                    yield flush()
-                    held = 0
-        if documents:
-            yield flush()
-
-    return tokens.mapInArrow(run, _PIECES)
+    return tokens.select("doc_id", "ids", "number").mapInArrow(run, _PIECES)

@@ -57,3 +57,13 @@ def test_neighbours_share_a_window(documents, tokenizer):
     length = 4 * len(_ids(tokenizer, topics[0], 2))
     first = [p["doc_id"] % 2 for p in pack_with_neighbours(docs, tokenizer, end_id=2, length=length).collect() if p["sequence_id"] == 0]
     assert len(set(first)) == 1
+
+
+def test_neighbours_are_found_in_all_partitions(documents, tokenizer):
+    topics = ["river water boat fish stream " * 8, "engine wheel road car driver " * 8]
+    docs = documents([(i, topics[i % 2]) for i in range(8)]).repartition(8)
+    length = 4 * len(_ids(tokenizer, topics[0], 2))
+    windows = {}
+    for p in pack_with_neighbours(docs, tokenizer, end_id=2, length=length).collect():
+        windows.setdefault(p["sequence_id"], []).append(p["doc_id"] % 2)
+    assert sorted(sorted(w) for w in windows.values()) == [[0] * 4, [1] * 4]
