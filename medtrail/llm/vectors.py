@@ -25,12 +25,12 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _projection_keys(classes: DataFrame, size: int, passes: int) -> DataFrame:
+def _projection_keys(classes: DataFrame, size: int, passes: int, seed: int) -> DataFrame:
     """(pass, key, node, vector): each vector once per pass, under the
     concatenated signs of its random projections."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(_SEED).standard_normal((passes, size, _KEY_BITS))
+        planes = np.random.default_rng(seed).standard_normal((passes, size, _KEY_BITS))
         weights = np.int64(1) << np.arange(_KEY_BITS, dtype=np.int64)[::-1]
         for batch in batches:
             if not len(batch):
@@ -91,6 +91,22 @@ def _neighbour_links(keyed: DataFrame, threshold: float, window: int) -> DataFra
     )
 
 
+def _linked(classes: DataFrame, size: int, threshold: float, passes: int, window: int) -> DataFrame:
+    """(node, component) of all linked vectors: rounds of passes on new random
+    directions, until a round joins nothing that was apart."""
+    reached, joined, seed = None, 0, _SEED
+    while True:
+        links = _neighbour_links(_projection_keys(classes, size, passes, seed), threshold, window)
+        if reached is not None:
+            links = links.unionByName(reached.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        reached = materialize(connected_components(links))
+        # Each link between two components leaves one component less.
+        now = reached.where("node <> component").count()
+        if now == joined:
+            return reached
+        joined, seed = now, seed + 1
+
+
 def _links_inside(members: DataFrame, threshold: float) -> DataFrame:
     """(node, links): for every node of `members(component, node,
     copies, vector)`, the vectors of other nodes of its component that are
@@ -138,12 +154,13 @@ def near_vector_groups(
     classes by their concatenated random hashes, the signs of projections on
     random directions, so close vectors tend to stand together, and verifies
     all neighbours up to `window` places apart. The passes' links are united
-    into components. Inside a component all vectors are then compared, in
+    into components. Rounds of `passes` passes are repeated until one joins no
+    further components, so crowded regions get more of them. Inside a component all vectors are then compared, in
     tiles, so n_links is whole however many neighbours a vector has.
 
-    A pair is missed only if no pass brings it, or a chain of links between
-    its ends, together. That grows less likely with more passes; a billion
-    vectors need more of them than a million.
+    A pair is missed only if no pass of any round brings it, or a chain of links
+    between its ends, together. The search is not exhaustive: a last round that
+    finds nothing makes missed pairs unlikely, not impossible.
 
     Vectors that are missing, empty, zero, or hold missing or non-finite
     numbers link with nothing, nor do vectors of different sizes, nor those
@@ -167,8 +184,7 @@ def near_vector_groups(
     # Vectors of one collection have one size as a rule.
     for (size,) in classes.select(F.size("vector")).distinct().sort(F.size("vector")).toLocalIterator():
         same = classes.where(F.size("vector") == size)
-        links = _neighbour_links(_projection_keys(same, size, passes), threshold, window)
-        members = materialize(same.join(connected_components(links), "node"))
+        members = materialize(same.join(_linked(same, size, threshold, passes, window), "node"))
         smallest = members.groupBy("component").agg(F.min("smallest").alias("component_id"))
         found = members.select("node", "component").join(_links_inside(members, threshold), "node")
         found = found.join(smallest, "component").select("node", "component_id", "links")

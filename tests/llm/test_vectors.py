@@ -20,3 +20,16 @@ def test_equals_brute_force(spark):
     expected |= {(i, 0, i, True) for i in range(201, 205)}
     assert {tuple(r) for r in near_vector_groups(table).collect()} == expected
     assert near_vector_groups(table.where("false")).count() == 0
+
+
+def test_pairs_in_a_crowded_region_are_found(spark):
+    draw = np.random.default_rng(5)
+    # Unrelated vectors have a cosine of about 0.8, those of a pair one of about 0.96.
+    first = 2 * np.eye(64)[0] + draw.standard_normal((1500, 64)) / 8
+    second = first[:200] + 0.6 * draw.standard_normal((200, 64)) / 8
+    vectors = np.concatenate([first, second])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in near_vector_groups(table, passes=8, window=8).collect()}
+    assert links.sum() > 300 and found == dict(enumerate(links.tolist()))
