@@ -81,3 +81,10 @@ def int32_text(c: Column) -> Column:
 def year_of(day: Column) -> Column:
     """Calendar year of a service day: its first four characters, as text."""
     return F.substring(day, 1, 4)
+
+
+def calendar_day(day: Column) -> Column:
+    """The service day as a date when it is a real yyyyMMdd day, else NULL."""
+    parsed = F.try_to_date(day, "yyyyMMdd")
+    real = day.rlike(r"\A[0-9]{8}\z") & (F.date_format(parsed, "yyyyMMdd") == day)
+    return F.when(real, parsed)

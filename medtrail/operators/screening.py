@@ -84,7 +84,7 @@ def yearly_drug_baskets(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFrame:
     )
 
 
-def _rule_table(rules: DataFrame) -> DataFrame:
+def rule_table(rules: DataFrame) -> DataFrame:
     """One row per code of a rule: (code, hit), where `hit` names the rule, the
     group that the code belongs to and how many groups the rule has."""
     per_rule = rules.groupBy("rule_id").agg(
@@ -108,7 +108,7 @@ def _matched_rules(pharmacy: DataFrame, atc_dict: DataFrame, rules: DataFrame, o
     """
     classes = claim_classes(pharmacy, atc_dict)
     hits = (
-        classes.join(_rule_table(rules), F.col("atc") == F.col("code"), "inner" if only_matches else "left")
+        classes.join(rule_table(rules), F.col("atc") == F.col("code"), "inner" if only_matches else "left")
         .groupBy("year", "lidano")
         .agg(F.collect_set("hit").alias("hits"))
     )

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import cents_to_money, sum_cents
-from ..functions.text import has_value, year_of
+from ..functions.text import calendar_day, has_value, year_of
 from ..sources.tables import materialize
 from .amounts import cost_columns, cost_sums, with_cost_parts
 
@@ -276,13 +276,6 @@ ADMISSION_GAP_DAYS = 3
 READMISSION_DAYS = 30
 
 
-def _calendar_day(day: Column) -> Column:
-    """The service day as a date when it is a real yyyyMMdd day, else NULL."""
-    parsed = F.try_to_date(day, "yyyyMMdd")
-    real = day.rlike(r"\A[0-9]{8}\z") & (F.date_format(parsed, "yyyyMMdd") == day)
-    return F.when(real, parsed)
-
-
 def hospital_readmissions(
     care: DataFrame, within_days: int = READMISSION_DAYS, admission_gap: int = ADMISSION_GAP_DAYS
 ) -> DataFrame:
@@ -296,7 +289,7 @@ def hospital_readmissions(
     gap_days is at most `within_days`. Both windows run over member-days, never
     over claims.
     """
-    days = care_member_days(care).select("*", _calendar_day(F.col("baDat")).alias("_day")).filter("hospital and _day is not null")
+    days = care_member_days(care).select("*", calendar_day(F.col("baDat")).alias("_day")).filter("hospital and _day is not null")
     w = _member_window()
     apart = F.datediff("_day", F.lag("_day").over(w))
     run = F.count_if(F.coalesce(F.col("_apart") > admission_gap, F.lit(True))).over(

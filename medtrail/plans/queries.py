@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import layouts
-from ..layouts import CARE, PHARMACY
-from ..operators import amounts, dictionaries, enrich, filters, normalize, screening, summaries, timelines
+from ..layouts import CARE, PHARMACY, UNLINKED_MEMBER
+from ..operators import (
+    amounts, baskets, care_paths, dictionaries, enrich, filters, medication, normalize, reports, screening, summaries, timelines,
+)
 from ..sources import catalogs, claim_files, tables
 from ..sources.export import export_care_timeline_json as _export_json
 from .dataset import ClaimsDataset
 
-# Pseudonym that collects claims not linked to a known member.
-UNLINKED_MEMBER = "L0000000000"
 SAMPLE_DAY = "20150615"
 # Product code of the antithrombotic drug that defines the sample cohort.
 ANTITHROMBOTIC_PRODUCT = "2642619"
@@ -440,3 +440,61 @@ def yearly_drug_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     bounded form of the yearly baskets."""
     ds = _ds(spark, folder)
     return screening.class_counts(ds.pharmacy, ds.atc_dictionary).withColumnRenamed("n", "claims")
+
+
+# Medication and care over time -----------------------------------------------------------------
+
+
+def dated_interaction_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a member's drugs of the last 90 days complete a risky combination."""
+    ds = _ds(spark, folder)
+    return medication.dated_interaction_alerts(ds.pharmacy, ds.atc_dictionary, ds.rules)
+
+
+def medication_changes_around_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Drug classes started, stopped or continued around each hospital stay."""
+    ds = _ds(spark, folder)
+    return medication.medication_changes_around_stays(ds.care, ds.pharmacy, ds.atc_dictionary)
+
+
+def last_drugs_before_admission(spark: SparkSession, folder: str) -> DataFrame:
+    """What each member last received of each drug class before a hospital stay."""
+    ds = _ds(spark, folder)
+    return medication.last_drugs_before_admission(ds.care, ds.pharmacy, ds.drug_dictionary)
+
+
+def codispensed_drug_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, pairs of drug classes that the same members received."""
+    ds = _ds(spark, folder)
+    return baskets.codispensed_drug_classes(ds.pharmacy, ds.atc_dictionary)
+
+
+def members_with_similar_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of members who received at least half of their drug classes in common."""
+    ds = _ds(spark, folder)
+    return baskets.members_with_similar_baskets(ds.pharmacy, ds.atc_dictionary)
+
+
+def frequent_care_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Procedures that a tenth of all members had in the same order."""
+    return care_paths.frequent_care_sequences(_linked(tables.care_claims(spark, folder)))
+
+
+# Reports over both sources ------------------------------------------------------------------------
+
+
+def cost_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Costs by year, source and drug class, with every subtotal."""
+    ds = _ds(spark, folder)
+    return reports.cost_cube(ds.care, ds.pharmacy, ds.atc_dictionary)
+
+
+def repeated_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims that occur more than once, with the cost of the extra copies."""
+    return reports.repeated_claims(tables.care_claims(spark, folder), tables.pharmacy_claims(spark, folder))
+
+
+def unusual_prescribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Prescribers by drug group, with how far they are from their peers."""
+    ds = _ds(spark, folder)
+    return reports.unusual_prescribers(ds.pharmacy, ds.atc_dictionary)

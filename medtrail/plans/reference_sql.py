@@ -560,3 +560,100 @@ FROM classes WHERE lidano <> 'L0000000000' GROUP BY year, lidano
 YEARLY_DRUG_CLASS_COUNTS_SQL = f"""WITH {_DICTS}, {_CLASSES}
 SELECT year, lidano, atc, CAST(count(*) AS BIGINT) AS claims FROM classes GROUP BY year, lidano, atc
 """
+
+
+def _day(c: str) -> str:
+    """A text day as a date, NULL when it is no real yyyyMMdd day."""
+    parsed = f"TRY_STRPTIME({c}, '%Y%m%d')"
+    return f"(CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') AND strftime({parsed}, '%Y%m%d') = {c} THEN {parsed}::DATE END)"
+
+
+_LINKED = "lidano <> 'L0000000000' AS linked"
+
+_DISPENSED = f"""
+dispensed AS (
+  SELECT lidano, farmprod, {_day('baDat')} AS day, atc FROM pharmacy_claims JOIN atc_dict ON farmprod = product
+  WHERE {_day('baDat')} IS NOT NULL)"""
+
+DATED_INTERACTION_ALERTS_SQL = f"""WITH {_DICTS}, {_DISPENSED},
+days AS (SELECT DISTINCT lidano, day, rule_id FROM dispensed JOIN interaction_rules USING (atc)),
+recent AS (
+  SELECT t.lidano, t.day, t.rule_id, r.group_no, r.atc
+  FROM days t JOIN interaction_rules r USING (rule_id)
+  JOIN (SELECT DISTINCT lidano, day, atc FROM dispensed) d
+    ON d.lidano = t.lidano AND d.atc = r.atc AND d.day BETWEEN t.day - 89 AND t.day),
+rule AS (SELECT rule_id, min(comment) AS comment, count(DISTINCT group_no) AS groups FROM interaction_rules GROUP BY rule_id)
+SELECT lidano, strftime(day, '%Y%m%d') AS date, rule_id, any_value(comment) AS comment, list_sort(list(DISTINCT atc)) AS atcs, {_LINKED}
+FROM recent JOIN rule USING (rule_id) GROUP BY lidano, day, rule_id HAVING count(DISTINCT group_no) = any_value(groups)
+"""
+
+_STAYS = f"""
+stays AS (SELECT lidano, first_day, last_day, {_day('first_day')} AS f, {_day('last_day')} AS l FROM ({HOSPITAL_STAY_EPISODES_SQL}))"""
+
+MEDICATION_CHANGES_SQL = f"""WITH {_DICTS}, {_DISPENSED}, {_STAYS},
+near AS (
+  SELECT s.lidano, first_day, last_day, atc, count(*) FILTER (WHERE day < f) AS before, count(*) FILTER (WHERE day > l) AS after
+  FROM stays s JOIN dispensed d ON s.lidano = d.lidano AND (day BETWEEN f - 90 AND f - 1 OR day BETWEEN l + 1 AND l + 90)
+  WHERE atc NOT IN ('', '-') AND f IS NOT NULL AND l IS NOT NULL GROUP BY ALL)
+SELECT lidano, first_day, last_day, atc, before, after,
+       CASE WHEN before = 0 THEN 'started' WHEN after = 0 THEN 'stopped' ELSE 'continued' END AS change, {_LINKED}
+FROM near
+"""
+
+LAST_DRUGS_BEFORE_ADMISSION_SQL = f"""WITH {_DICTS}, {_DISPENSED}, {_STAYS},
+latest AS (
+  SELECT s.lidano, first_day, f, atc, max(day) AS day FROM stays s JOIN dispensed d ON s.lidano = d.lidano AND day < f
+  WHERE atc NOT IN ('', '-') GROUP BY ALL)
+SELECT l.lidano, first_day, l.atc, strftime(day, '%Y%m%d') AS last_dispensed, CAST(f - day AS INTEGER) AS days_before,
+       coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name <> '')), []) AS drugs, l.lidano <> 'L0000000000' AS linked
+FROM latest l JOIN dispensed d USING (lidano, atc, day) LEFT JOIN name_dict ON farmprod = product
+GROUP BY l.lidano, first_day, f, l.atc, day
+"""
+
+CODISPENSED_DRUG_CLASSES_SQL = f"""WITH {_DICTS}, {_CLASSES},
+c AS (SELECT DISTINCT year, lidano, atc FROM classes WHERE atc NOT IN ('NA', '-', '')),
+one AS (SELECT year, atc, count(*) AS m FROM c GROUP BY ALL),
+every AS (SELECT year, count(DISTINCT lidano) AS n FROM c GROUP BY year),
+two AS (SELECT a.year, a.atc AS atc_1, b.atc AS atc_2, count(*) AS members
+        FROM c a JOIN c b ON a.year = b.year AND a.lidano = b.lidano AND a.atc < b.atc GROUP BY ALL)
+SELECT two.*, x.m AS members_1, y.m AS members_2, members * n / CAST(x.m * y.m AS DOUBLE) AS lift
+FROM two JOIN one x ON x.year = two.year AND x.atc = atc_1 JOIN one y ON y.year = two.year AND y.atc = atc_2
+JOIN every ON every.year = two.year
+"""
+
+COST_CUBE_SQL = f"""WITH {_DICTS},
+both_sources AS (
+  SELECT 'care' AS source, lidano, baDat, farmprod, {_COST} FROM care_claims
+  UNION ALL SELECT 'pharmacy', lidano, baDat, farmprod, {_COST} FROM pharmacy_claims),
+c AS (SELECT substr(baDat, 1, 4) AS year, source, coalesce(atc, 'NA') AS atc, lidano, t, p, g
+      FROM both_sources LEFT JOIN atc_dict ON farmprod = product)
+SELECT year, source, atc, count(*) AS claims, count(DISTINCT lidano) AS members, CAST(sum(t * g) AS {_MONEY}) AS totaal,
+       CAST(sum(p * g) AS {_MONEY}) AS perstus, CAST(sum((t - p) * g) AS {_MONEY}) AS ziv
+FROM c GROUP BY CUBE (year, source, atc) HAVING count(*) > 0
+"""
+
+
+def _repeated(source: str, columns: str) -> str:
+    return f"""
+SELECT '{source}' AS source, lidano, baDat, prestatie, farmprod, verstrNr, n AS copies,
+       CAST((n - 1) * t * g AS {_MONEY}) AS extra_totaal, CAST((n - 1) * (t - p) * g AS {_MONEY}) AS extra_ziv
+FROM (SELECT *, {_COST} FROM (SELECT {_formatted(columns)}, count(*) AS n FROM {source}_claims GROUP BY ALL) WHERE n > 1)
+"""
+
+
+REPEATED_CLAIMS_SQL = _repeated("care", CARE_COLUMNS) + " UNION ALL " + _repeated("pharmacy", PHARMACY_COLUMNS)
+
+UNUSUAL_PRESCRIBERS_SQL = f"""WITH {_DICTS},
+c AS (SELECT voorsNr, atc[1] AS drug_group FROM pharmacy_claims JOIN atc_dict ON farmprod = product
+      WHERE coalesce(voorsNr, '') <> '' AND atc NOT IN ('', '-')),
+who AS (SELECT voorsNr, CAST(count(*) AS DOUBLE) AS n FROM c GROUP BY ALL HAVING count(*) >= 10),
+shares AS (SELECT drug_group, count(*) / sum(count(*)) OVER () AS p FROM c JOIN who USING (voorsNr) GROUP BY drug_group),
+own AS (SELECT voorsNr, drug_group, count(*) AS k FROM c GROUP BY ALL),
+z AS (SELECT voorsNr, drug_group, coalesce(k, 0) AS claims, n * p AS expected,
+             CASE WHEN p < 1 THEN (coalesce(k, 0) - n * p) / sqrt(n * p * (1 - p)) END AS z
+      FROM who CROSS JOIN shares LEFT JOIN own USING (voorsNr, drug_group)),
+m AS (SELECT *, median(z) OVER (PARTITION BY drug_group) AS m FROM z),
+d AS (SELECT *, median(abs(z - m)) OVER (PARTITION BY drug_group) AS d FROM m),
+s AS (SELECT *, CASE WHEN d > 0 THEN (z - m) / (1.4826 * d) END AS score FROM d)
+SELECT voorsNr, drug_group, claims, expected, score, coalesce(score > 3.5, false) AS unusual FROM s
+"""
