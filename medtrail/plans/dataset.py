@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import layouts
 from ..layouts import CARE, PHARMACY
-from ..operators import amounts, dictionaries, enrich, filters, normalize, screening, summaries, timelines
+from ..operators import amounts, dictionaries, enrich, filters, history, normalize, screening, summaries, timelines
 from ..sources import catalogs, claim_files, tables
 
 ALL = filters.ALL
@@ -75,6 +75,34 @@ class ClaimsDataset:
             procedure_lines=tables.read_text_lines(spark, procedures),
         )
 
+    @classmethod
+    def load_deliveries(
+        cls, spark: SparkSession, out: str, deliveries: str, legacy_catalog: str, current_catalog: str, procedures: str
+    ) -> "ClaimsDataset":
+        """Loads delivered claim files, two drug catalogs and the procedure list,
+        all text files, into the new data folder `out`.
+
+        Of a file that came more than once, the first delivery counts. The folder
+        has the tables that every job of `plans.queries` reads, and
+        `left_out_lines` with the file, line number and reason of each claim line
+        that is blank, too short or holds an unreadable amount.
+        """
+        checked = claim_files.first_receipts(claim_files.validate_deliveries(claim_files.read_delivery_folder(spark, deliveries)))
+        write = lambda name, df: df.write.parquet(tables.table_path(out, name))
+        write(layouts.CLAIM_FILE_LINES, checked)
+        checked = spark.read.parquet(tables.table_path(out, layouts.CLAIM_FILE_LINES))
+        write("left_out_lines", checked.filter(~F.col("valid")).drop("valid"))
+        write(layouts.CARE_CLAIMS, claim_files.parse_delivered_lines(checked, "care"))
+        write(layouts.PHARMACY_CLAIMS, claim_files.parse_delivered_lines(checked, "pharmacy"))
+        codes = {
+            layouts.LEGACY_CATALOG_LINES: legacy_catalog,
+            layouts.CURRENT_CATALOG_LINES: current_catalog,
+            layouts.PROCEDURE_LINES: procedures,
+        }
+        for name, path in codes.items():
+            write(name, tables.read_text_lines(spark, path).select("line_no", "line"))
+        return cls.from_folder(spark, out)
+
     _STORED = {
         "legacy_lines": layouts.LEGACY_CATALOG_LINES,
         "current_lines": layouts.CURRENT_CATALOG_LINES,
@@ -248,6 +276,10 @@ class ClaimsDataset:
             "lidano", "baDat", "claims", *amounts.cost_columns()
         )
 
+    def member_history(self) -> DataFrame:
+        """Each member's days with care, drugs, hospital phase and cost."""
+        return history.member_history(self.care, self.pharmacy, self.procedures, self.drug_dictionary)
+
     def published(self) -> dict[str, DataFrame]:
         """The datasets a claims store publishes for the other jobs."""
         return {

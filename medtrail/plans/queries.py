@@ -480,6 +480,11 @@ def frequent_care_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return care_paths.frequent_care_sequences(_linked(tables.care_claims(spark, folder)))
 
 
+def member_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's days with care, drugs, hospital phase and cost."""
+    return _ds(spark, folder).member_history()
+
+
 # Reports over both sources ------------------------------------------------------------------------
 
 

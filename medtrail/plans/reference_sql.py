@@ -480,6 +480,8 @@ def _delivered_claims(kind: str, columns: str) -> str:
 DELIVERED_CARE = f"{_CHECKED}, delivered_care AS ({_delivered_claims('care', CARE_COLUMNS)})"
 DELIVERED_PHARMACY = f"{_CHECKED}, delivered_pharmacy AS ({_delivered_claims('pharmacy', PHARMACY_COLUMNS)})"
 
+DELIVERED_CLAIMS = f"{DELIVERED_CARE}, delivered_pharmacy AS ({_delivered_claims('pharmacy', PHARMACY_COLUMNS)})"
+
 INGESTED_CARE_STORE_SQL = (
     f"WITH {DELIVERED_CARE} SELECT {CARE_COLUMNS} FROM care_claims UNION ALL SELECT {CARE_COLUMNS} FROM delivered_care"
 )
@@ -657,3 +659,19 @@ d AS (SELECT *, median(abs(z - m)) OVER (PARTITION BY drug_group) AS d FROM m),
 s AS (SELECT *, CASE WHEN d > 0 THEN (z - m) / (1.4826 * d) END AS score FROM d)
 SELECT voorsNr, drug_group, claims, expected, score, coalesce(score > 3.5, false) AS unusual FROM s
 """
+
+MEMBER_HISTORY_SQL = f"""WITH {_DICTS}, {_care_days('care_claims')},
+sold AS (SELECT lidano, baDat, atc, name, {_COST}
+         FROM pharmacy_claims LEFT JOIN atc_dict a ON farmprod = a.product LEFT JOIN name_dict n ON farmprod = n.product),
+sold_days AS (SELECT lidano, baDat, sum(t * g) AS tt, sum(p * g) AS pp,
+                     list_sort(list(DISTINCT atc) FILTER (WHERE atc <> '')) AS atcs,
+                     list_sort(list(DISTINCT name) FILTER (WHERE name <> '')) AS drugs FROM sold GROUP BY ALL),
+done AS (SELECT lidano, baDat, list_sort(list(DISTINCT description)) AS procedures
+         FROM care_claims JOIN proc_dict ON prestatie = code WHERE description <> '' GROUP BY ALL)
+SELECT lidano, baDat AS date, coalesce(hospital, false) AS hospital, {_PHASE} AS phase,
+       CAST(coalesce(w.tt, 0) + coalesce(s.tt, 0) AS {_MONEY}) AS totaal,
+       CAST(coalesce(w.pp, 0) + coalesce(s.pp, 0) AS {_MONEY}) AS perstus,
+       CAST(coalesce(w.tt - w.pp, 0) + coalesce(s.tt - s.pp, 0) AS {_MONEY}) AS ziv,
+       coalesce(procedures, []) AS procedures, coalesce(atcs, []) AS atcs, coalesce(drugs, []) AS drugs
+FROM w FULL JOIN sold_days s USING (lidano, baDat) LEFT JOIN done USING (lidano, baDat)
+"""

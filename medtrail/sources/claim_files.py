@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ..functions.text import field, split_fields
 from ..layouts import LAYOUTS, ClaimLayout
+from .tables import read_text_lines
 
 CLAIM_FILE_LINES_SCHEMA = StructType(
     [
@@ -115,6 +116,16 @@ def read_claim_text_files(
     return claims if predicate is None else claims.filter(predicate)
 
 
+def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of delivered claim files as (file, line_no, received_at, line).
+
+    Each delivery is one text file in a folder that tells when it came and
+    what it is called: `<path>/received_at=<time>/name=<file name>/`.
+    """
+    lines = read_text_lines(spark, path, "received_at timestamp, name string", lineSep="\n")
+    return lines.select(F.col("name").alias("file"), "line_no", "received_at", "line")
+
+
 def _delivery_fields(line: Column) -> Column:
     return F.split(F.regexp_replace(line, r"\r\z", ""), "\t", -1)
 

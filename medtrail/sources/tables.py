@@ -120,9 +120,13 @@ def read_claims_by_year(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return spark.read.schema(_text_columns(columns) + ", year string").parquet(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, keys: str = "", **options) -> DataFrame:
     """Lines of text files with their 0-based line number in each file:
-    (file, line_no, line).
+    (file, line_no, line), `file` being its path.
+
+    `keys` names the columns of key=value folders below `path`, as in
+    "received_at timestamp"; they are added to the result. `options` are those
+    of Spark's text reader.
 
     Text sources carry no row index. Each line is ordered by (file, start
     of its file split, scan order within the split); lines are counted per
@@ -135,16 +139,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    raw = spark.read.text(path).select(
+    files = spark.read.schema(f"line string, {keys}".rstrip(", ")).options(**options).text(path)
+    raw = files.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
+        *files.columns,
     )
     per_split = raw.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select("file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     rank = F.row_number().over(Window.partitionBy("file", "_block").orderBy("_seq")) - 1
     return raw.join(offsets, ["file", "_block"]).select(
-        "file", (F.col("_offset") + rank).cast("bigint").alias("line_no"), "line"
+        "file", (F.col("_offset") + rank).cast("bigint").alias("line_no"), *files.columns
     )

@@ -153,3 +153,42 @@ def test_code_files_keep_empty_fields_at_the_end(spark):
 def test_large_amounts_add_up(spark):
     care = golden.care_df(spark, [("M1", "20120101", "1", None, "1000000000000.00", "2", None, None)])
     assert str(amounts.daily_amounts(care, "care").first()["totaal"]) == "2000000000000.00"
+
+
+def test_delivered_text_files_become_a_data_folder(spark, scratch):
+    """Two care files, one of them sent twice, and one pharmacy file; all lines are made up."""
+    import os
+
+    from golden import CURRENT_LINES, LEGACY_LINES, PROCEDURE_LINES
+    from medtrail.plans import queries
+    from medtrail.plans.dataset import ClaimsDataset
+
+    first = "titles\nA\t20120301\t424104\t\t10.00\t1\tH1\nA\t20120302\t1\t\t1,5\t1\r\n\nA\t2012\nA\t20120303\t1\r\n"
+    sent = [
+        ("2012-05-01 00:00:00", "care_1.tsv", first),
+        ("2012-04-01 10%3A00%3A00.5", "care_1.tsv", first),
+        ("2012-04-01 00:00:00", "care_2.tsv", "\nA\t20120303\t1\t\t2\t1\tH1\n"),
+        ("2012-04-01 00:00:00", "pharmacy_1.tsv", "x\nA\t1\t456\t\t20120301\t\t3\t1\t1\nB\t1\t2642619\t\t20120301\t\t3\t1\t1\textra\n"),
+    ]
+    files = {f"deliveries/received_at={at}/name={name}/lines.txt": text for at, name, text in sent}
+    files |= {"old": "\n".join(LEGACY_LINES), "new": "\n".join(CURRENT_LINES), "codes": "\n".join(PROCEDURE_LINES)}
+    for path, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "w", newline="") as f:
+            f.write(text)
+    out = f"{scratch}/loaded"
+    ds = ClaimsDataset.load_deliveries(spark, out, f"{scratch}/deliveries", f"{scratch}/old", f"{scratch}/new", f"{scratch}/codes")
+    days = {(r["lidano"], r["date"]): r for r in ds.member_history().collect()}
+    assert {k: (r["hospital"], r["phase"], str(r["totaal"])) for k, r in days.items()} == {
+        ("A", "20120301"): (True, "firstDay", "13.00"),
+        ("A", "20120303"): (True, "lastDay", "2.00"),
+        ("B", "20120301"): (False, None, "3.00"),
+    }
+    one = days["A", "20120301"]
+    assert (one["procedures"], one["atcs"], one["drugs"]) == (["Caesarean"], ["J01EE01"], ["Cotrim"])
+    left_out = spark.read.parquet(f"{out}/left_out_lines.parquet")
+    assert sorted((r["file"], r["line_no"], r["reason"]) for r in left_out.collect()) == [
+        ("care_1.tsv", 2, "bad_number"), ("care_1.tsv", 3, "blank"), ("care_1.tsv", 4, "short"),
+    ]
+    assert queries.dataset_info(spark, out).first()["nrGezo"] == 3
+    assert queries.screen_drug_combinations(spark, out).count() == 2
