@@ -6,6 +6,7 @@ Each function takes (spark, folder) and reads `<folder>/<table>.parquet`.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from ..sources.tables import new_run_dir, read_table
 from .languages import predict_languages, train_language_model
 from .leaks import benchmark_leaks
+from .manifest import manifest, root_from, row_hash
 from .near_copies import near_copy_groups
 from .packing import pack_with_neighbours
 from .passages import remove_repeated_passages
+from .quality import judged
 from .sharding import contiguous_shards
 from .token_files import read_token_files, write_token_files
 from .toxicity import toxicity_scores, train_toxicity_model
@@ -126,3 +129,26 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, and whether its quality lets it stay."""
+    return judged(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash, proof and root of every document. In a third of the documents the
+    text is then lower-cased, and every proof is tried on what is there now."""
+    docs = read_table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rows = docs.select("doc_id", "lang", row_hash(*fields, F.col("text")).alias("row_hash"), F.when(changed, row_hash(*fields, lowered)).alias("found"))
+    proved = manifest(rows, group="lang", order="doc_id")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = root_from(F.coalesce("found", "row_hash"), F.col("proof"))
+    return proved.select(
+        "doc_id", F.col("row_hash").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
