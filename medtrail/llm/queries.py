@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_dir, read_table
+from .collocations import collocations
 from .languages import predict_languages, train_language_model
 from .leaks import benchmark_leaks
 from .manifest import manifest, root_from, row_hash
@@ -152,3 +153,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proved.select(
         "doc_id", F.col("row_hash").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations(read_table(spark, folder, "documents"))
