@@ -24,7 +24,9 @@ _WORDS = 4
 #: Different suffixes that a task counts before it sends them on.
 _SUFFIXES_AT_ONCE = 400_000
 #: Bytes of text whose suffixes make up one range, about.
-_RANGE_BYTES = 16_000_000
+_RANGE_BYTES = 8_000_000
+#: Parts of up to this many suffixes are not worth sorting.
+_SHORT = 1000
 
 
 def _suffixes(docs: DataFrame) -> DataFrame:
@@ -55,40 +57,47 @@ def _suffixes(docs: DataFrame) -> DataFrame:
 
 def _partition_sizes(words: np.ndarray, times: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """(row, depth, n) for every beginning of `depth` words that `n` >= `least`
-    suffixes have, `row` being one of them.
-
-    A quicksort of pointers to the rows of `words`, one word at a time: those
-    whose word at the current depth is smaller or larger than the pivot's are
-    sorted on, and the size of the part with an equal one is the count of a
-    beginning, which is then sorted by the next word. Parts that are too small are
-    given up. A word below 0 is the end of a suffix."""
-    parts = [(np.arange(len(words)), 0)]
+    suffixes have, `row` being one of them. `words` has a line for each depth.
+
+    A quicksort of pointers to the suffixes, one word at a time: those whose word
+    at the current depth is smaller or larger than the pivot's are sorted on, and
+    the size of the part with an equal one is the count of a beginning, which is
+    then sorted by the next word. Parts that are too small are given up, and short
+    ones are counted out at once. A word below 0 is the end of a suffix."""
+    parts = [(np.arange(words.shape[1], dtype=np.int32), times, 0)]
     while parts:
-        rows, depth = parts.pop()
-        column = words[rows, depth]
-        pivot = column[len(column) // 2]
-        for part in (rows[column < pivot], rows[column > pivot]):
-            if times[part].sum() >= least:
-                parts.append((part, depth))
-        equal = rows[column == pivot]
-        n = int(times[equal].sum())
-        if pivot >= 0 and n >= least:
-            yield int(equal[0]), depth + 1, n
-            if depth + 1 < words.shape[1]:
-                parts.append((equal, depth + 1))
+        rows, n, depth = parts.pop()
+        column = words[depth].take(rows)
+        if len(rows) > _SHORT:
+            pivots = [int(column[len(column) // 2])]
+            for side in (column < pivots[0], column > pivots[0]):
+                if (beside := n[side]).sum() >= least:
+                    parts.append((rows[side], beside, depth))
+        else:
+            sizes: dict[int, int] = {}
+            for word, k in zip(column.tolist(), n.tolist()):
+                sizes[word] = sizes.get(word, 0) + k
+            pivots = [word for word, k in sizes.items() if k >= least]
+        for pivot in pivots:
+            equal = column == pivot
+            alike = n[equal]
+            if pivot >= 0 and (size := int(alike.sum())) >= least:
+                same = rows[equal]
+                yield int(same[0]), depth + 1, size
+                if depth + 1 < len(words):
+                    parts.append((same, alike, depth + 1))
 
 
 def _numbered(suffixes: pa.Array) -> np.ndarray:
-    """A row of word numbers for each suffix, filled up with -1."""
+    """The number of each suffix's word at each depth, -1 beyond its end."""
     lists = pc.split_pattern(suffixes, " ")
-    lengths = pc.list_value_length(lists).to_numpy()
     numbers = lists.flatten().dictionary_encode().indices.to_numpy()
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    place = np.arange(len(numbers)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    # After the last closing space comes one more, empty text.
-    real = place < lengths[row] - 1
-    words = np.full((len(lengths), _WORDS + 1), -1, np.int32)
-    words[row[real], place[real]] = numbers[real]
+    starts = lists.offsets.to_numpy()
+    words = np.full((_WORDS + 1, len(suffixes)), -1, np.int32)
+    for depth, line in enumerate(words):
+        # After the last closing space comes one more, empty text.
+        real = np.flatnonzero(starts[1:] - starts[:-1] > depth + 1)
+        line[real] = numbers[starts[real] + depth]
     return words
 
 
@@ -101,13 +110,13 @@ def _count_range(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.R
         return
     suffixes = table["suffix"].combine_chunks().cast(pa.string())
     words, times = _numbered(suffixes), table["n"].to_numpy()
-    counts = {tuple(words[row, :depth]): (row, depth, n) for row, depth, n in _partition_sizes(words, times, least)}
+    counts = {tuple(words[:depth, row]): (row, depth, n) for row, depth, n in _partition_sizes(words, times, least)}
     for end in pc.min_max(suffixes).values():
         row = pc.index(suffixes, end).as_py()
-        alike = np.ones(len(words), bool)
-        for depth in range(1, len(words[row][words[row] >= 0]) + 1):
-            alike &= words[:, depth - 1] == words[row, depth - 1]
-            counts[tuple(words[row, :depth])] = (row, depth, int(times[alike].sum()))
+        alike = np.ones(len(times), bool)
+        for depth in range(1, int((words[:, row] >= 0).sum()) + 1):
+            alike &= words[depth - 1] == words[depth - 1, row]
+            counts[tuple(words[:depth, row])] = (row, depth, int(times[alike].sum()))
     rows, depths, n = (list(x) for x in zip(*counts.values()))
     phrases = [" ".join(text.split(" ")[:depth]) for text, depth in zip(suffixes.take(pa.array(rows)).to_pylist(), depths)]
     yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.string()), pa.array(n, pa.int64())], ["phrase", "n"])
