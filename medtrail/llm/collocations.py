@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import pairwise, repeat
 from urllib.parse import quote
 
 import numpy as np
@@ -29,30 +30,64 @@ _RANGE_BYTES = 8_000_000
 _SHORT = 1000
 
 
-def _suffixes(docs: DataFrame) -> DataFrame:
-    """(suffix, n): the language and up to four words from each place of the
-    texts on, each closed with a space."""
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Counter[bytes]]:
+    """Counts of the suffixes in batches of (lang, text), a few texts at a time. A
+    suffix is the language and up to four words from one place of a text on, each
+    closed with a space."""
+    found: Counter[bytes] = Counter()
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            head = quote("und" if lang is None else lang, safe="").encode() + b" "
+            pieces = text.as_py().translate(_FOLDED).split(b"\n") if text.is_valid else ()
+            for piece in pieces:
+                words = [w + b" " for w in piece.split()] + [b""] * (_WORDS - 1)
+                found.update(map(b"".join, zip(repeat(head), *(words[k:] for k in range(_WORDS)))))
+            if len(found) > _SUFFIXES_AT_ONCE:
+                yield found
+                found = Counter()
+    yield found
+
+
+def _borders(docs: DataFrame) -> list[bytes]:
+    """Suffixes that cut the table into ranges of about equal size.
+
+    They come from a sample of some hundred suffixes for each range, and decide
+    only which task counts what."""
+    size, rows = docs.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
+    ranges = (size or 0) // _RANGE_BYTES
+    if not ranges:
+        return []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
+        for found in _suffixes(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["suffix"])
 
-        def counted() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(found.values(), pa.int64())], ["suffix", "n"])
-            found.clear()
-            return out
+    texts = min(1.0, (1000 + 10 * ranges) / rows)
+    suffixes = min(1.0, 200 * ranges * 8 / (size * texts))
+    drawn = docs.sample(texts, seed=1).mapInArrow(run, "suffix binary").sample(suffixes, seed=1).toArrow()
+    order = sorted(drawn["suffix"].to_pylist())
+    return sorted({order[k * len(order) // ranges] for k in range(1, ranges)}) if order else []
 
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                head = quote("und" if lang is None else lang, safe="").encode() + b" "
-                pieces = text.as_py().translate(_FOLDED).split(b"\n") if text.is_valid else ()
-                for piece in pieces:
-                    words = [w + b" " for w in piece.split()] + [b""] * (_WORDS - 1)
-                    found.update(map(b"".join, zip(repeat(head), *(words[k:] for k in range(_WORDS)))))
-                if len(found) > _SUFFIXES_AT_ONCE:
-                    yield counted()
-        yield counted()
 
-    return docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(run, "suffix binary, n bigint")
+def _dealt(docs: DataFrame) -> DataFrame:
+    """(range, suffixes, n): all suffixes by ranges of their leading words, each
+    row holding many of one range, one to a line, with their counts."""
+    borders = docs.sparkSession.sparkContext.broadcast(_borders(docs))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _suffixes(batches):
+            order = sorted(found)
+            n = np.fromiter(map(found.__getitem__, order), "<i8", len(order))
+            edges = [0, *(bisect_left(order, border) for border in borders.value), len(order)]
+            filled = [(k, a, b) for k, (a, b) in enumerate(pairwise(edges)) if a < b]
+            columns = [
+                pa.array([k for k, _, _ in filled], pa.int64()),
+                pa.array([b"\n".join(order[a:b]) for _, a, b in filled], pa.binary()),
+                pa.array([n[a:b].tobytes() for _, a, b in filled], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["range", "suffixes", "n"])
+
+    return docs.mapInArrow(run, "range bigint, suffixes binary, n binary")
 
 
 def _partition_sizes(words: np.ndarray, times: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -101,15 +136,13 @@ def _numbered(suffixes: pa.Array) -> np.ndarray:
     return words
 
 
-def _count_range(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _count_range(rows: pa.Table, least: int) -> pa.Table:
     """Counts of the beginnings in one range of suffixes. The first and the last
     suffix may share theirs with the neighbouring ranges, so those are always
     given."""
-    table = pa.Table.from_batches(batches, pa.schema([("suffix", pa.binary()), ("n", pa.int64())])).combine_chunks()
-    if not len(table):
-        return
-    suffixes = table["suffix"].combine_chunks().cast(pa.string())
-    words, times = _numbered(suffixes), table["n"].to_numpy()
+    lines = pa.array([b"\n".join(rows["suffixes"].to_pylist())], pa.large_binary()).cast(pa.large_string())
+    suffixes = pc.split_pattern(lines, "\n").flatten()
+    words, times = _numbered(suffixes), np.frombuffer(b"".join(rows["n"].to_pylist()), "<i8")
     counts = {tuple(words[:depth, row]): (row, depth, n) for row, depth, n in _partition_sizes(words, times, least)}
     for end in pc.min_max(suffixes).values():
         row = pc.index(suffixes, end).as_py()
@@ -119,7 +152,7 @@ def _count_range(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.R
             counts[tuple(words[:depth, row])] = (row, depth, int(times[alike].sum()))
     rows, depths, n = (list(x) for x in zip(*counts.values()))
     phrases = [" ".join(text.split(" ")[:depth]) for text, depth in zip(suffixes.take(pa.array(rows)).to_pylist(), depths)]
-    yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.string()), pa.array(n, pa.int64())], ["phrase", "n"])
+    return pa.table({"phrase": pa.array(phrases, pa.string()), "n": pa.array(n, pa.int64())})
 
 
 def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
@@ -130,9 +163,8 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     Suffixes are dealt out by ranges of their leading words. A very common word or
     phrase fills several ranges; the ranges' counts of it are added up.
     """
-    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    ranges = _suffixes(docs).repartitionByRange(1 + size // _RANGE_BYTES, "suffix")
-    found = ranges.mapInArrow(lambda batches: _count_range(batches, least), "phrase string, n bigint")
+    texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    found = _dealt(texts).groupBy("range").applyInArrow(lambda rows: _count_range(rows, least), "phrase string, n bigint")
     whole = found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     parts = F.split("phrase", " ")
     return whole.select(
