@@ -1,258 +1,134 @@
-"""Packing documents into training sequences with their lexical neighbours."""
+"""Packing documents into training sequences with their lexical neighbours.
+
+Documents are dealt out by ranges of their weightiest terms, so those about the
+same things stand near each other, and a range is read in shards of a bounded
+number of ids. Each shard has an inverted index with BM25 weights; seeds are
+looked up there, and the nearest documents not used yet fill their windows. All
+work grows in proportion to the table, and the driver holds numbers per term of
+the vocabulary, never per document.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
-from .tokenizing import tokenized
+from .tokenizing import encode_rows, encoder
 
 # The usual BM25 constants.
 _K1, _B = 1.2, 0.75
-#: Ids of the documents in one partition of the index, about.
-_SHARD_IDS = 4_000_000
-#: Documents and seeds that are compared at once.
-_BLOCK = 1024
-#: Terms in a larger part of a block's documents than this are multiplied as a dense matrix.
-_DENSE = 1 / 32
-#: Windows that one chain fills, about. Chains grow side by side.
-_CHAIN_WINDOWS = 16
-#: Neighbours a seed asks for at first.
-_NEIGHBOURS = 32
+#: Ids in one shard of the index, about.
+_SHARD_IDS = 2_000_000
+#: Ids in one range of documents, about. Only a range's last sequence may be short.
+_RANGE_IDS = 8_000_000
+#: Terms by which documents are put in order.
+_LEADING = 3
 _PIECES = "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
-def _term_weights(tokens: DataFrame) -> tuple[np.ndarray, float, int]:
-    """The inverse document frequency of each id, the mean document length and
-    the number of documents.
+def _encoded(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
+    """(doc_id, ids) of every row, the ids stored as numbers of type `kind`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, texts in encode_rows(batches, tokenizer, end_id):
+            ids = [np.frombuffer(t, "<u4").astype(kind).tobytes() for t in texts]
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, ids binary")
+
+
+def _statistics(tokens: DataFrame, kind: str) -> tuple[np.ndarray, int, int]:
+    """How many documents hold each id, the number of documents and of all ids.
 
     Tasks add up their own counts first. The driver gets one number per id of
-    the vocabulary, whatever the number of documents.
-    """
+    the vocabulary, whatever the number of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = last = np.zeros(0, np.int64)
-        documents = ids = 0
+        counts, documents, ids = np.zeros(0, np.int64), 0, 0
         for batch in batches:
             for value in batch.column(0):
-                own = np.frombuffer(value.as_buffer(), "<u4")
-                if (most := int(own.max())) >= len(counts):
-                    counts = np.concatenate([counts, np.zeros(most + 1 - len(counts), np.int64)])
-                    last = np.zeros(len(counts), np.int64)
-                # Each id counts where it stands last in the document.
-                places = np.arange(len(own))
-                last[own] = places
-                counts[own[last[own] == places]] += 1
-                documents, ids = documents + 1, ids + len(own)
+                own = np.unique(np.frombuffer(value.as_buffer(), kind))
+                if own[-1] >= len(counts):
+                    counts = np.concatenate([counts, np.zeros(int(own[-1]) + 1 - len(counts), np.int64)])
+                counts[own] += 1
+                documents, ids = documents + 1, ids + len(value.as_buffer()) // np.dtype(kind).itemsize
         terms = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([[-2, -1], terms])), pa.array(np.concatenate([[documents, ids], counts[terms]]))],
-            ["term", "n"],
-        )
-
-    found = tokens.select("ids").mapInArrow(run, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-    table = found.toArrow()
-    terms, n = table["term"].to_numpy(), table["n"].to_numpy()
-    if not len(terms):
-        return np.zeros(1), 1.0, 0
-    totals = dict(zip(terms[terms < 0].tolist(), n[terms < 0].tolist()))
-    out = np.zeros(max(0, int(terms.max())) + 1)
-    out[terms[terms >= 0]] = n[terms >= 0]
-    documents = max(1, totals[-2])
-    return np.log1p((documents - out + 0.5) / (out + 0.5)).astype(np.float32), totals[-1] / documents, documents
-
-
-def _indexed(tokens: DataFrame, idf: np.ndarray, mean_length: float) -> DataFrame:
-    """(number, length, terms, weights): the different ids of each document with
-    their BM25 weights."""
-    shared = tokens.sparkSession.sparkContext.broadcast(idf)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, terms, weights = [], [], []
-            for value in batch.column(1):
-                own = np.frombuffer(value.as_buffer(), "<u4")
-                found, times = np.unique(own, return_counts=True)
-                norm = _K1 * (1 - _B + _B * len(own) / mean_length)
-                lengths.append(len(own))
-                terms.append(found.tobytes())
-                weights.append((shared.value[found] * times * (_K1 + 1) / (times + norm)).astype("<f4").tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(lengths, pa.int64()), pa.array(terms, pa.binary()), pa.array(weights, pa.binary())],
-                ["number", "length", "terms", "weights"],
-            )
-
-    return tokens.select("number", "ids").mapInArrow(run, "number bigint, length bigint, terms binary, weights binary")
-
-
-def _rows_of(lists: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """(row, value) of all values in an array of packed lists."""
-    found = [np.frombuffer(x.as_buffer(), kind) for x in lists]
-    return np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
-
-
-def _scores(seeds: tuple, documents: tuple, shape: tuple[int, int]) -> np.ndarray:
-    """BM25 scores of documents (row, term, weight) for seeds (row, term), over all terms."""
-    (seed, asked), (owner, term, weight) = seeds, documents
-    size = int(max(asked.max(), term.max())) + 1
-    often = np.bincount(term, minlength=size)
-    dense = np.flatnonzero(often > _DENSE * shape[1])
-    place = np.full(size, -1)
-    place[dense] = np.arange(len(dense))
-    left, right = np.zeros((shape[0], len(dense)), np.float32), np.zeros((len(dense), shape[1]), np.float32)
-    common, known = place[asked] >= 0, place[term] >= 0
-    left[seed[common], place[asked[common]]] = 1
-    right[place[term[known]], owner[known]] = weight[known]
-    scores = left @ right
-    # Each seed meets the few documents that hold its rarer terms.
-    order = np.argsort(term[~known], kind="stable")
-    owner, weight = owner[~known][order], weight[~known][order]
-    seed, asked = seed[~common], asked[~common]
-    times = often[asked]
-    starts = np.searchsorted(term[~known][order], asked)
-    at = np.repeat(starts - np.cumsum(times) + times, times) + np.arange(times.sum())
-    cell = np.repeat(seed, times) * shape[1] + owner[at]
-    scores += np.bincount(cell, weight[at], shape[0] * shape[1]).reshape(shape)
-    return scores
-
-
-def _best(seed: np.ndarray, number: np.ndarray, score: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
-    """The `most` best rows of each seed, the best first."""
-    order = np.lexsort((number, -score, seed))
-    seed = seed[order]
-    keep = np.arange(len(seed)) - np.searchsorted(seed, seed) < most
-    return seed[keep], number[order][keep], score[order][keep]
-
-
-def _nearest(index: DataFrame, seeds: np.ndarray, free: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """(seed, number), sorted: for each place in `seeds` the `most` documents of
-    `free` with the best scores in the whole index, the best first."""
-    context = index.sparkSession.sparkContext
-    wanted = context.broadcast(np.unique(seeds))
-    columns = ["seed", "number", "score"]
-    schema = "seed bigint, number bigint, score float"
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(np.isin(batch.column(0).to_numpy(), wanted.value)))
-
-    picked = index.select("number", "terms").mapInArrow(pick, "number bigint, terms binary").toArrow()
-    rows = np.argsort(picked["number"].to_numpy())[np.searchsorted(wanted.value, seeds)]
-    queries = context.broadcast(picked["terms"].combine_chunks().take(pa.array(rows)).to_pylist())
-    open_ones = context.broadcast(free)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = [
-            (at, _rows_of(pa.array(queries.value[at : at + _BLOCK], pa.binary()), "<u4"))
-            for at in range(0, len(queries.value), _BLOCK)
-        ]
-        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))
-        for batch in batches:
-            batch = batch.filter(pa.array(np.isin(batch.column(0).to_numpy(), open_ones.value)))
-            for start in range(0, len(batch), _BLOCK):
-                block = batch.slice(start, _BLOCK)
-                numbers = block.column(0).to_numpy()
-                documents = (*_rows_of(block.column(1), "<u4"), _rows_of(block.column(2), "<f4")[1])
-                found = [best]
-                for at, query in asked:
-                    scores = _scores(query, documents, (int(query[0].max()) + 1, len(block)))
-                    top = np.argpartition(-scores, most, axis=1)[:, :most] if len(block) > most else np.tile(np.arange(len(block)), (len(scores), 1))
-                    row = np.repeat(np.arange(len(scores)), top.shape[1])
-                    top = top.ravel()
-                    found.append((row + at, numbers[top], scores[row, top]))
-                best = _best(*(np.concatenate(x) for x in zip(*found)), most)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], columns)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), pa.schema(list(zip(columns, (pa.int64(), pa.int64(), pa.float32())))))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _best(*(table[c].to_numpy() for c in columns), most)], columns)
-
-    local = index.select("number", "terms", "weights").mapInArrow(search, schema)
-    found = local.repartition("seed").mapInArrow(merge, schema).toArrow()
-    return _best(*(found[c].to_numpy() for c in columns), most)[:2]
-
-
-def _chains(lengths: np.ndarray, length: int, nearest: Callable) -> list[list[int]]:
-    """All documents, in chains that fill windows of `length` ids.
-
-    `nearest(seeds, free, most)` gives (seed, document) as `_nearest` does. Each
-    seed is followed by its nearest documents that are not used yet, until the
-    window is full. What is left of the last one is the next seed.
-    """
+        columns = [pa.array(np.concatenate([[-2, -1], terms])), pa.array(np.concatenate([[documents, ids], counts[terms]]))]
+        yield pa.RecordBatch.from_arrays(columns, ["term", "n"])
+
+    found = tokens.select("ids").mapInArrow(run, "term bigint, n bigint").groupBy("term").agg(F.sum("n")).toArrow()
+    n = dict(zip(found[0].to_pylist(), found[1].to_pylist()))
+    documents, ids = n.pop(-2, 0), n.pop(-1, 0)
+    counts = np.zeros(max(n, default=0) + 1)
+    counts[list(n)] = list(n.values())
+    return counts, documents, ids
+
+
+def _rarity(counts: np.ndarray, documents: int) -> np.ndarray:
+    """The inverse document frequency of each id."""
+    return np.log1p((documents - counts + 0.5) / (counts + 0.5))
+
+
+class Index:
+    """An inverted index with BM25 weights over the documents of one shard."""
+
+    def __init__(self, documents: list[np.ndarray], rarity: np.ndarray, mean_length: float):
+        self.terms, weights = [], []
+        for own in documents:
+            terms, times = np.unique(own, return_counts=True)
+            norm = _K1 * (1 - _B + _B * len(own) / mean_length)
+            self.terms.append(terms)
+            weights.append(rarity[terms] * times * (_K1 + 1) / (times + norm))
+        held = np.concatenate(self.terms)
+        order = np.argsort(held, kind="stable")
+        self._documents = np.repeat(np.arange(len(documents)), [len(t) for t in self.terms])[order]
+        self._weights = np.concatenate(weights)[order]
+        self._starts = np.searchsorted(held[order], np.arange(len(rarity) + 1))
+
+    def scores(self, seed: int) -> np.ndarray:
+        """The score of every document for all terms of the seed."""
+        first, last = self._starts[self.terms[seed]], self._starts[self.terms[seed].astype(np.int64) + 1]
+        times = last - first
+        at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+        return np.bincount(self._documents[at], self._weights[at], len(self.terms))
+
+
+def filled_in_order(index: Index, lengths: list[int], length: int, used: int) -> Iterator[int]:
+    """All documents of a shard, in the order in which they fill windows of
+    `length` ids, the first of which has `used` ids already.
+
+    Each seed is followed by its nearest unused documents until the window is
+    full. The document that reaches the end of a window is the next seed; where
+    it ends there as well, the first unused one is."""
     free = np.ones(len(lengths), bool)
-    count = max(1, int(lengths.sum()) // (length * _CHAIN_WINDOWS))
-    chains: list[list[int]] = [[] for _ in range(count)]
-    seeds, room, most, unused = np.zeros(count, np.int64), np.zeros(count, np.int64), _NEIGHBOURS, 0
-
-    def take(chain: int, document: int) -> bool:
-        """Whether the document reaches the end of the window."""
-        free[document] = False
-        chains[chain].append(document)
-        full = lengths[document] >= (room[chain] or length)
-        room[chain] = (room[chain] - lengths[document]) % length
-        return full
-
-    def begin(chain: int) -> None:
-        nonlocal unused
-        while unused < len(free):
-            if free[unused]:
-                seeds[chain] = unused
-                take(chain, unused)
-                if room[chain]:
-                    return
-            unused += 1
-
-    for chain in range(count):
-        begin(chain)
-    while free.any():
-        asking, near = nearest(seeds, np.flatnonzero(free), most)
-        edges, moved = np.searchsorted(asking, np.arange(count + 1)), 0
-        for chain in range(count):
-            own = near[edges[chain] : edges[chain + 1]]
-            own = own[free[own]]
-            moved += len(own) > 0
-            for document in own.tolist():
-                if take(chain, document):
-                    seeds[chain] = document
-                    break
-            if not room[chain]:
-                begin(chain)
-        # Seeds that want the same documents need longer lists.
-        if 2 * moved < count:
-            most *= 2
-    return chains
-
-
-def _places(chains: list[list[int]], lengths: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(document, start, count, at), sorted by document: which ids of it stand
-    from place `at` on when all sequences are laid end to end. The chains' last,
-    unfilled windows are joined at the end."""
-    document = np.concatenate([np.array(c, np.int64) for c in chains])
-    chain = np.repeat(np.arange(len(chains)), [len(c) for c in chains])
-    own = lengths[document]
-    total = np.bincount(chain, own, len(chains)).astype(np.int64)
-    whole = total - total % length
-    before = np.cumsum(own) - own - (np.cumsum(total) - total)[chain]
-    inside = np.clip(whole[chain] - before, 0, own)
-    rest = own - inside
-    parts = [
-        (document, np.zeros_like(own), inside, before + (np.cumsum(whole) - whole)[chain]),
-        (document, inside, rest, whole.sum() + np.cumsum(rest) - rest),
-    ]
-    found = [np.concatenate(x) for x in zip(*parts)]
-    order = np.argsort(found[0], kind="stable")
-    order = order[found[2][order] > 0]
-    return tuple(x[order] for x in found)
-
-
-def pack_with_neighbours(
-    docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096
-) -> DataFrame:
+    seed, first = None, 0
+    while True:
+        while first < len(free) and not free[first]:
+            first += 1
+        if first == len(free):
+            return
+        if seed is None:
+            near = [first]
+        else:
+            left = np.flatnonzero(free)
+            near = left[np.argsort(-index.scores(seed)[left], kind="stable")].tolist()
+        for document in near:
+            free[document] = False
+            yield document
+            used += lengths[document]
+            if seed is None or used >= length:
+                seed = document if used % length else None
+                used %= length
+                break
+
+
+def pack_with_neighbours(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> DataFrame:
     """Pieces of the documents of `docs(doc_id, text)`, packed into sequences of
     at most `length` ids.
 
@@ -260,49 +136,69 @@ def pack_with_neighbours(
     ids). `start` counts the document's ids before the piece, `doc_tokens` all
     of them with the closing `end_id`, and `offset` the ids before the piece in
     its sequence; `ids` holds little-endian unsigned 32-bit integers. Every id
-    lies in exactly one piece, and only the last sequence may be short.
-
-    A seed document is followed by the unused documents nearest to it in the
-    whole table, by BM25 over all its terms, and a document that does not fit is
-    cut. Chains of sequences grow side by side: in each round every chain's seed
-    is compared with all unused documents, so the work grows with the square of
-    the table. The driver holds a few numbers per document. A missing text is one
-    piece with the closing id. Other columns are ignored, and repeated rows are
-    packed each by themselves.
+    lies in exactly one piece. A sequence is short only at the end of a range of
+    about 8,000,000 ids.
+
+    A seed is followed by the unused documents nearest to it in its shard, by
+    BM25 over all its terms; a document that does not fit is cut. Of equal
+    scores, the first in order of the weightiest terms wins. A missing text is
+    one piece with the closing id, a missing doc_id stays missing, and repeated
+    rows are packed each by themselves. An empty table gives an empty result.
+    Other columns are ignored.
     """
-    tokens = materialize(tokenized(docs, tokenizer, end_id).withColumn("number", F.monotonically_increasing_id()))
-    idf, mean_length, documents = _term_weights(tokens)
-    shards = max(1, round(documents * mean_length / _SHARD_IDS))
-    index = materialize(_indexed(tokens, idf, mean_length).coalesce(shards))
-    known = index.select("number", "length").toArrow().sort_by("number")
-    numbers, lengths = known["number"].to_numpy(), known["length"].to_numpy()
-
-    def nearest(seeds: np.ndarray, free: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        seed, number = _nearest(index, numbers[seeds], numbers[free], most)
-        return seed, np.searchsorted(numbers, number)
-
-    document, *places = _places(_chains(lengths, length, nearest), lengths, length)
-    shared = docs.sparkSession.sparkContext.broadcast((numbers[document], *places))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, starts, counts, at = shared.value
+    kind = "<u2" if max(encoder(tokenizer).size, end_id + 1) <= 1 << 16 else "<u4"
+    tokens = materialize(_encoded(docs, tokenizer, end_id, kind))
+    counts, documents, ids = _statistics(tokens, kind)
+    shared = docs.sparkSession.sparkContext.broadcast(_rarity(counts, documents))
+    # A term of one document leads to no other.
+    common = docs.sparkSession.sparkContext.broadcast(np.where(counts > 1, shared.value, 0))
+    mean_length = ids / max(1, documents)
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch.column(2).to_numpy()
-            first, last = np.searchsorted(number, own), np.searchsorted(number, own, "right")
-            pieces = []
-            for doc_id, value, a, b in zip(batch.column(0).to_pylist(), batch.column(1), first, last):
-                ids = np.frombuffer(value.as_buffer(), "<u4")
-                for start, count, place in zip(starts[a:b].tolist(), counts[a:b].tolist(), at[a:b].tolist()):
-                    end = start + count
-                    while start < end:
-                        taken = min(end - start, length - place % length)
-                        piece = ids[start : start + taken].tobytes()
-                        pieces.append((doc_id, start, len(ids), place // length, place % length, piece))
-                        start, place = start + taken, place + taken
-            columns = list(zip(*pieces)) or [()] * 6
+            leading = []
+            for value in batch.column(1):
+                terms, times = np.unique(np.frombuffer(value.as_buffer(), kind), return_counts=True)
+                weights = common.value[terms] * times / (times + _K1)
+                leading.append(terms[np.argsort(-weights, kind="stable")[:_LEADING]].astype(">u4").tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leading, pa.binary())], ["doc_id", "ids", "leading"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = TaskContext.get().partitionId() * (length << 32)
+        for shard in _shards(batches, kind):
+            texts = [own for _, own in shard]
+            index, pieces = Index(texts, shared.value, mean_length), []
+            for document in filled_in_order(index, [len(t) for t in texts], length, place % length):
+                doc_id, own = shard[document]
+                start = 0
+                while start < len(own):
+                    piece = own[start : start + length - place % length]
+                    pieces.append((doc_id, start, len(own), place // length, place % length, piece.astype("<u4").tobytes()))
+                    start, place = start + len(piece), place + len(piece)
+            columns = list(zip(*pieces))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in columns[:5]] + [pa.array(columns[5], pa.binary())],
                 ["doc_id", "start", "doc_tokens", "sequence_id", "offset", "ids"],
             )
 
-    return tokens.select("doc_id", "ids", "number").mapInArrow(run, _PIECES)
+    return (
+        tokens.mapInArrow(lead, "doc_id bigint, ids binary, leading binary")
+        .repartitionByRange(1 + ids // _RANGE_IDS, "leading", "doc_id")
+        .sortWithinPartitions("leading", "doc_id")
+        .select("doc_id", "ids")
+        .mapInArrow(pack, _PIECES)
+    )
+
+
+def _shards(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[list[tuple[int | None, np.ndarray]]]:
+    """The (doc_id, ids) of a range in shards of about `_SHARD_IDS` ids."""
+    shard, size = [], 0
+    for batch in batches:
+        for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            shard.append((doc_id, np.frombuffer(value.as_buffer(), kind)))
+            size += len(shard[-1][1])
+            if size >= _SHARD_IDS:
+                yield shard
+                shard, size = [], 0
+    if shard:
+        yield shard

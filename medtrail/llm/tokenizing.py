@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 #: Words whose ids a worker remembers, about 150 MB.
 _MOST_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 200
+_WORDS_AT_ONCE = 2000
 _PROBE = ["It's", "a", "Test:", "12", "naïve", "words."]
 _STOPS = b".,;:!?"
 
@@ -34,11 +35,16 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        #: Ids are smaller than this.
+        self.size = 1 + max(self._tokenizer.get_vocab().values(), default=0)
         self._words: dict[bytes, bytes] = {}
         alone = [i for word in self._encode_all(_PROBE) for i in word]
         self._by_word = all(self._encode_all([s.join(_PROBE)])[0] == alone for s in (" ", "\n", " \t\r\n"))
         same = lambda a, b: self._encode_all([a])[0] == [i for part in self._encode_all(b) for i in part]
         self._any_case = same("A TEST With Words", ["a test with words"]) and same("IT'S", ["it's"])
+        # A mark that always stands alone lets many words go through the tokenizer as one text.
+        mark = self._encode_all(["|"])[0]
+        self._mark = mark[0] if len(mark) == 1 and self._encode_all(["a | it's | a"])[0] == [i for w in ("a", "|", "it's", "|", "a") for i in self._encode_all([w])[0]] else None
         self._stops = bytes(c for c in _STOPS if all(same(w + chr(c), [w, chr(c)]) for w in ("a", "word", "qzxv", "mr", "it's")))
 
     def _encode_all(self, texts: list[str]) -> list[list[int]]:
@@ -63,8 +69,20 @@ class Encoder:
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self._encode_all([w.decode("utf-8", "replace") for w in words])
-        self._words.update(zip(words, (array("I", ids).tobytes() for ids in found)))
+        alone = words
+        if self._mark is not None:
+            alone, plain = [w for w in words if b"|" in w], [w for w in words if b"|" not in w]
+            for at in range(0, len(plain), _WORDS_AT_ONCE):
+                part = plain[at : at + _WORDS_AT_ONCE]
+                ids = array("I", self._encode_all([b" | ".join(part).decode("utf-8", "replace")])[0])
+                marks = [k for k, i in enumerate(ids) if i == self._mark]
+                if len(marks) != len(part) - 1:
+                    alone += part
+                    continue
+                raw = ids.tobytes()
+                self._words.update((w, raw[4 * a + 4 : 4 * b]) for w, a, b in zip(part, [-1, *marks], [*marks, len(ids)]))
+        found = self._encode_all([w.decode("utf-8", "replace") for w in alone])
+        self._words.update(zip(alone, (array("I", ids).tobytes() for ids in found)))
 
 
 @lru_cache(maxsize=1)

@@ -1,11 +1,14 @@
+import math
 import os
+import random
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from medtrail.llm.packing import pack_with_neighbours
+from medtrail.llm.packing import Index, filled_in_order, pack_with_neighbours
 from medtrail.llm.token_files import build_hash, find_slots, read_token_files, write_token_files
+from medtrail.llm.tokenizing import Encoder
 
 TEXTS = [(7, "One text."), (2, None), (9, ""), (4, "naïve  words\n\nagain " * 900), (1, "Another\x0b text"), (5, "It's 12 o'clock. " * 50)]
 
@@ -67,3 +70,48 @@ def test_neighbours_are_found_in_all_partitions(documents, tokenizer):
     for p in pack_with_neighbours(docs, tokenizer, end_id=2, length=length).collect():
         windows.setdefault(p["sequence_id"], []).append(p["doc_id"] % 2)
     assert sorted(sorted(w) for w in windows.values()) == [[0] * 4, [1] * 4]
+
+
+def test_windows_are_filled_with_the_nearest_by_bm25():
+    """The order of a shard, against scores counted term by term."""
+    draw = random.Random(3)
+    texts = [[draw.randrange(30) ** 2 // 30 for _ in range(draw.randint(1, 40))] for _ in range(60)]
+    mean = sum(map(len, texts)) / len(texts)
+    holding = [sum(t in text for text in texts) for t in range(30)]
+    rarity = [math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for n in holding]
+
+    def score(seed, text):
+        return sum(rarity[t] * text.count(t) * 2.2 / (text.count(t) + 1.2 * (0.25 + 0.75 * len(text) / mean)) for t in set(seed))
+
+    index = Index([np.array(t, np.uint16) for t in texts], np.array(rarity), mean)
+    for seed in range(60):
+        assert np.allclose(index.scores(seed), [score(texts[seed], t) for t in texts])
+    order, length = list(filled_in_order(index, [len(t) for t in texts], 50, 7)), 50
+    assert sorted(order) == list(range(60))
+    place, seed = 7, None
+    for k, document in enumerate(order):
+        free = order[k:]
+        if seed is None:
+            assert document == min(free)
+        else:
+            assert score(texts[seed], texts[document]) >= max(score(texts[seed], texts[d]) for d in free) - 1e-9
+        end = place + len(texts[document])
+        if seed is None or end // length > place // length:
+            seed = document if end % length else None
+        place = end
+
+
+def test_every_row_and_long_texts_are_packed(documents, tokenizer):
+    docs = [(None, "no key"), (1, "twice the same"), (1, "twice the same"), (2, "word " * 50_000), (3, None), (3, "")]
+    pieces = pack_with_neighbours(documents(docs), tokenizer, end_id=2, length=4096).collect()
+    assert sum(len(p["ids"]) // 4 for p in pieces) == sum(len(_ids(tokenizer, t, 2)) for _, t in docs)
+    assert sorted((p["doc_id"] or 0) for p in pieces if p["start"] == 0) == [0, 1, 1, 2, 3, 3]
+
+
+def test_words_encode_as_in_their_text(tokenizer):
+    """Words that are learned together, with the mark that parts them among them."""
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcé|'-.,!?A1", k=draw.randint(1, 6))) for _ in range(5000)] + ["|", "||"]
+    texts = [" ".join(words[k : k + 50]) for k in range(0, len(words), 50)]
+    found = Encoder(tokenizer).encode([t.encode() for t in texts])
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [_ids(tokenizer, t, 2)[:-1] for t in texts]
