@@ -13,11 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.money import cents_to_money
 from ..functions.text import calendar_day, has_value
 from ..layouts import UNLINKED_MEMBER
+from .amounts import cost_sums, with_cost_parts
 from .screening import rule_table
 from .timelines import hospital_stay_episodes
 
+#: Days between two dispensings of an unbroken treatment at most: three-month
+#: packs, and some delay.
+TREATMENT_GAP_DAYS = 120
 #: Drugs this many days back still count as recent.
 RECENT_DAYS = 90
 
@@ -27,11 +32,11 @@ def linked() -> Column:
     return (F.col("lidano") != F.lit(UNLINKED_MEMBER)).alias("linked")
 
 
-def dispensings(pharmacy: DataFrame, products: DataFrame) -> DataFrame:
-    """(lidano, day) with the columns of `products(product, ...)` for every
-    dispensed claim of one of these products."""
+def dispensings(pharmacy: DataFrame, products: DataFrame, *keep: str) -> DataFrame:
+    """(lidano, day), the columns to keep and those of `products(product, ...)`
+    for every dispensed claim of one of these products."""
     sold = pharmacy.filter(has_value(F.col("farmprod"))).select(
-        "lidano", calendar_day(F.col("baDat")).alias("day"), F.col("farmprod").alias("product")
+        "lidano", calendar_day(F.col("baDat")).alias("day"), F.col("farmprod").alias("product"), *keep
     )
     return sold.filter("day is not null").join(products, "product")
 
@@ -168,3 +173,31 @@ def last_drugs_before_admission(care: DataFrame, pharmacy: DataFrame, drugs: Dat
             linked(),
         )
     )
+
+
+def drug_treatment_periods(pharmacy: DataFrame, atc_dict: DataFrame, gap_days: int = TREATMENT_GAP_DAYS) -> DataFrame:
+    """Periods in which a member got a drug class without a break: runs of
+    dispensing days of which each is at most `gap_days` after the one before.
+    The windows run over different days, never over claims."""
+    costed = with_cost_parts(pharmacy, "lidano", "baDat", "farmprod")
+    days = (
+        dispensings(costed, classified(atc_dict), "_t", "_p", "_g")
+        .groupBy("lidano", "atc", "day")
+        .agg(F.count(F.lit(1)).alias("claims"), *cost_sums())
+    )
+    in_order = Window.partitionBy("lidano", "atc").orderBy("day")
+    begins = F.coalesce(F.datediff("day", F.lag("day").over(in_order)) > gap_days, F.lit(True))
+    run = F.count_if("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        days.withColumn("begins", begins)
+        .withColumn("run", run)
+        .groupBy("lidano", "atc", "run")
+        .agg(
+            F.min("day").alias("first"), F.max("day").alias("last"), F.count(F.lit(1)).alias("days"),
+            F.sum("claims").alias("claims"), F.sum("_tt").alias("_tt"),
+        )
+        .select(
+            "lidano", "atc", _text("first").alias("first_day"), _text("last").alias("last_day"), "days", "claims",
+            cents_to_money("_tt").alias("totaal"), linked(),
+        )
+    )

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import cents, cents_to_money, quantity, weighted_cents
-from ..functions.text import has_value, year_of
-from ..layouts import CARE, PHARMACY
+from ..functions.text import calendar_day, has_value, year_of
+from ..layouts import CARE, LAYOUTS, PHARMACY
+from ..sources.claim_files import first_receipts
 from ..sources.tables import materialize
 from .amounts import cost_columns, cost_sums, with_cost_parts
 from .enrich import probe_key
 from .medication import classified
-from .screening import NOT_AVAILABLE
+from .screening import NOT_AVAILABLE, claim_classes
 
 
 def cost_cube(care: DataFrame, pharmacy: DataFrame, atc_dict: DataFrame) -> DataFrame:
@@ -130,3 +131,53 @@ def unusual_prescribers(
     return centred.join(spread, "drug_group", "left").select(
         "voorsNr", "drug_group", "claims", "expected", score.alias("score"), F.coalesce(score > limit, F.lit(False)).alias("unusual")
     )
+
+
+def prescriber_drug_class_profile(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFrame:
+    """Per prescriber, year and drug class ('NA' unresolved): claims and members."""
+    named = pharmacy.filter(has_value(F.col("voorsNr")))
+    return claim_classes(named, atc_dict, "voorsNr").groupBy("voorsNr", "year", "atc").agg(
+        F.count(F.lit(1)).alias("claims"), F.count_distinct("lidano").alias("members")
+    )
+
+
+def late_cost_forecast(checked: DataFrame) -> DataFrame:
+    """The final cost of each service month, from what has been delivered so far.
+
+    `checked` are validated delivery lines. Earlier months tell how much the cost
+    of a month still grows from one month of delay to the next; each month is
+    multiplied by the growth that it has yet to see. Lines are reduced to one row
+    per kind, service month and delay first.
+    """
+    first, parts = first_receipts(checked.filter("valid")), []
+    for kind, layout in LAYOUTS.items():
+        fields = F.split(F.regexp_replace("line", r"\r\z", ""), "\t", -1)
+        columns = [F.get(fields, layout.position(c)).alias(c) for c in ("baDat", "bed", "perstus", "gev")]
+        parts.append(with_cost_parts(first.filter(F.col("kind") == kind).select("kind", "received_at", *columns), "kind", "received_at", "baDat"))
+    month = lambda day: 12 * F.year(day) + F.month(day) - 1
+    received = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    cells = (
+        reduce(DataFrame.unionByName, parts)
+        .select("kind", calendar_day(F.col("baDat")).alias("day"), received.alias("received"), "_t", "_p", "_g")
+        .filter("day <= received")
+        .groupBy("kind", month(F.col("day")).alias("month"), (month(F.col("received")) - month(F.col("day"))).alias("delay"))
+        .agg(cost_sums()[0])
+    )
+    cells = materialize(cells)
+    # From here on there is one row per kind, month and delay.
+    latest = cells.agg(F.max(F.col("month") + F.col("delay"))).first()[0] or 0
+    seen = cells.select("kind", "month").distinct().withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(latest) - F.col("month"))))
+    in_order = Window.partitionBy("kind", "month").orderBy("delay")
+    grown = seen.join(cells, ["kind", "month", "delay"], "left").withColumn("cost", F.coalesce(F.sum("_tt").over(in_order), F.lit(0)))
+    steps = grown.withColumn("next", F.lead("cost").over(in_order)).filter("next is not null").groupBy("kind", "delay")
+    growth = steps.agg(F.coalesce(F.try_divide(F.sum("next"), F.sum("cost")), F.lit(1.0)).alias("growth"))
+    per_kind = growth.groupBy("kind").agg(F.array_sort(F.collect_list(F.struct("delay", "growth"))).alias("growths"))
+    to_come = F.filter("growths", lambda g: g["delay"] >= F.col("delay"))
+    known = grown.filter(F.col("month") + F.col("delay") == latest).join(per_kind, "kind", "left")
+    factor = F.coalesce(F.aggregate(to_come, F.lit(1.0), lambda product, g: product * g["growth"]), F.lit(1.0))
+    return known.select(
+        "kind",
+        F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1).alias("month"),
+        cents_to_money("cost").alias("known"),
+        (F.col("cost") / 100 * factor).alias("expected"),
+    )

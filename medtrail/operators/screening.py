@@ -43,14 +43,15 @@ def builtin_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(BUILTIN_RULES), RULE_SCHEMA)
 
 
-def claim_classes(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFrame:
-    """(year, lidano, atc) per pharmacy claim, 'NA' when the product does not
-    resolve (no value, zero-padded or unknown)."""
+def claim_classes(pharmacy: DataFrame, atc_dict: DataFrame, *keep: str) -> DataFrame:
+    """(year, lidano, atc) and the columns to keep per pharmacy claim, 'NA' when
+    the product does not resolve (no value, zero-padded or unknown)."""
     a = atc_dict.select(F.col("product").alias("_p"), F.col("atc").alias("_atc"))
     return (
-        pharmacy.select("lidano", "baDat", probe_key("farmprod", ["lidano", "baDat"]).alias("_key"))
+        pharmacy.select("lidano", "baDat", *keep, probe_key("farmprod", ["lidano", "baDat"]).alias("_key"))
         .join(a, F.col("_key") == F.col("_p"), "left")
         .select(
+            *keep,
             year_of(F.col("baDat")).alias("year"),
             "lidano",
             F.coalesce(F.col("_atc"), F.lit(NOT_AVAILABLE)).alias("atc"),

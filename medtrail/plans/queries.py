@@ -463,6 +463,12 @@ def last_drugs_before_admission(spark: SparkSession, folder: str) -> DataFrame:
     return medication.last_drugs_before_admission(ds.care, ds.pharmacy, ds.drug_dictionary)
 
 
+def drug_treatment_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of unbroken treatment per member and drug class."""
+    ds = _ds(spark, folder)
+    return medication.drug_treatment_periods(ds.pharmacy, ds.atc_dictionary)
+
+
 def codispensed_drug_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, pairs of drug classes that the same members received."""
     ds = _ds(spark, folder)
@@ -503,3 +509,14 @@ def unusual_prescribers(spark: SparkSession, folder: str) -> DataFrame:
     """Prescribers by drug group, with how far they are from their peers."""
     ds = _ds(spark, folder)
     return reports.unusual_prescribers(ds.pharmacy, ds.atc_dictionary)
+
+
+def prescriber_drug_class_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims and members per prescriber, year and drug class."""
+    ds = _ds(spark, folder)
+    return reports.prescriber_drug_class_profile(ds.pharmacy, ds.atc_dictionary)
+
+
+def late_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Known and expected final cost of each service month."""
+    return reports.late_cost_forecast(claim_files.validate_deliveries(_lines(spark, folder, layouts.CLAIM_FILE_LINES)))

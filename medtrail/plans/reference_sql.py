@@ -675,3 +675,36 @@ SELECT lidano, baDat AS date, coalesce(hospital, false) AS hospital, {_PHASE} AS
        coalesce(procedures, []) AS procedures, coalesce(atcs, []) AS atcs, coalesce(drugs, []) AS drugs
 FROM w FULL JOIN sold_days s USING (lidano, baDat) LEFT JOIN done USING (lidano, baDat)
 """
+
+DRUG_TREATMENT_PERIODS_SQL = f"""WITH {_DICTS},
+d AS (SELECT lidano, atc, {_day('baDat')} AS day, count(*) AS claims, sum(t * g) AS tt
+      FROM (SELECT lidano, baDat, farmprod, {_COST} FROM pharmacy_claims) JOIN atc_dict ON farmprod = product
+      WHERE atc NOT IN ('', '-') AND {_day('baDat')} IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, coalesce(day - lag(day) OVER w > 120, true) AS begins FROM d WINDOW w AS (PARTITION BY lidano, atc ORDER BY day)),
+r AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY lidano, atc ORDER BY day) AS run FROM b)
+SELECT lidano, atc, strftime(min(day), '%Y%m%d') AS first_day, strftime(max(day), '%Y%m%d') AS last_day, count(*) AS days,
+       CAST(sum(claims) AS BIGINT) AS claims, CAST(sum(tt) AS {_MONEY}) AS totaal, {_LINKED}
+FROM r GROUP BY lidano, atc, run
+"""
+
+PRESCRIBER_DRUG_CLASS_PROFILE_SQL = f"""WITH {_DICTS}
+SELECT voorsNr, substr(baDat, 1, 4) AS year, coalesce(atc, 'NA') AS atc, count(*) AS claims, count(DISTINCT lidano) AS members
+FROM pharmacy_claims LEFT JOIN atc_dict ON farmprod = product WHERE coalesce(voorsNr, '') <> '' GROUP BY ALL
+"""
+
+LATE_COST_FORECAST_SQL = f"""WITH {DELIVERED_CLAIMS},
+fields AS (
+  SELECT kind, CAST(timezone('UTC', received_at) AS DATE) AS rd, CASE kind WHEN 'care' THEN f[2] ELSE f[5] END AS baDat,
+         CASE kind WHEN 'care' THEN f[5] ELSE f[7] END AS bed, CASE kind WHEN 'care' THEN f[11] ELSE f[9] END AS perstus,
+         CASE kind WHEN 'care' THEN f[6] ELSE f[8] END AS gev FROM delivered WHERE valid),
+m AS (SELECT kind, 12 * year({_day('baDat')}) + month({_day('baDat')}) - 1 AS s, 12 * year(rd) + month(rd) - 1 AS r, t * g AS cost
+      FROM (SELECT *, {_COST} FROM fields) WHERE {_day('baDat')} <= rd),
+months AS (SELECT DISTINCT kind, s, (SELECT max(r) FROM m) AS last FROM m),
+c AS (SELECT kind, s, last - s AS age, d, coalesce((SELECT sum(cost) FROM m WHERE m.kind = x.kind AND m.s = x.s AND m.r - m.s <= d), 0) AS c
+      FROM (SELECT *, unnest(range(last - s + 1)) AS d FROM months) x),
+f AS (SELECT a.kind, a.d, CASE WHEN sum(a.c) = 0 THEN 1 ELSE CAST(sum(b.c) AS DOUBLE) / CAST(sum(a.c) AS DOUBLE) END AS f
+      FROM c a JOIN c b ON a.kind = b.kind AND a.s = b.s AND b.d = a.d + 1 GROUP BY ALL)
+SELECT kind, printf('%04d-%02d', s // 12, s % 12 + 1) AS month, CAST(c AS {_MONEY}) AS known,
+       CAST(c AS DOUBLE) * coalesce((SELECT product(f) FROM f WHERE f.kind = c.kind AND f.d >= age), 1) AS expected
+FROM c WHERE d = age
+"""
