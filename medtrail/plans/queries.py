@@ -3,20 +3,22 @@ holding the stored tables, and returns the job's result as a DataFrame.
 
 Parameters that a job needs (a member, a day, patterns) have defaults: the
 unlinked-claims pseudonym `UNLINKED_MEMBER`, a sample day, and the
-whole-table pattern. Jobs that write (exports, stores, streams) write into a
-fresh folder under the session's shared checkpoint folder and return what
-they wrote.
+whole-table pattern. Jobs that write take the folder to write to as an
+argument; without it, they write into a fresh folder under the session's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import layouts
 from ..layouts import CARE, PHARMACY, UNLINKED_MEMBER
 from ..operators import (
-    amounts, baskets, care_paths, dictionaries, enrich, filters, medication, normalize, reports, screening, summaries, timelines,
+    amounts, baskets, care_paths, dictionaries, enrich, filters, medication, normalize, reports, research, screening, summaries, timelines,
 )
 from ..sources import catalogs, claim_files, tables
 from ..sources.export import export_care_timeline_json as _export_json
@@ -292,9 +294,10 @@ def pharmacy_activity(spark: SparkSession, folder: str, lidano: str = UNLINKED_M
     return timelines.pharmacy_activity(tables.pharmacy_claims(spark, folder), lidano, start, end)
 
 
-def export_care_timeline_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the care timeline as JSON lines and returns what was written."""
-    out = tables.new_run_dir(spark, "care-timeline-json")
+def export_care_timeline_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the care timeline as JSON lines to the folder `out` and returns
+    what was written."""
+    out = out or tables.new_run_dir(spark, "care-timeline-json")
     return _export_json(_ds(spark, folder).care_timeline(), out)
 
 
@@ -380,27 +383,27 @@ def preview_tables(spark: SparkSession, folder: str) -> DataFrame:
 # Claim files ----------------------------------------------------------------------------------
 
 
-def load_care_claims(spark: SparkSession, folder: str) -> DataFrame:
+def load_care_claims(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     """Care claims read from the raw claim file lines; the left-out lines are
-    written as a report table."""
-    report = tables.new_run_dir(spark, "care-load-rejects")
+    written as a table to the folder `report`."""
+    report = report or tables.new_run_dir(spark, "care-load-rejects")
     return claim_files.load_and_report(_lines(spark, folder, layouts.CLAIM_FILE_LINES), "care", report)
 
 
-def load_pharmacy_claims(spark: SparkSession, folder: str) -> DataFrame:
+def load_pharmacy_claims(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     """Pharmacy claims read from the raw claim file lines; the left-out lines
-    are written as a report table."""
-    report = tables.new_run_dir(spark, "pharmacy-load-rejects")
+    are written as a table to the folder `report`."""
+    report = report or tables.new_run_dir(spark, "pharmacy-load-rejects")
     return claim_files.load_and_report(_lines(spark, folder, layouts.CLAIM_FILE_LINES), "pharmacy", report)
 
 
-def validate_claim_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def validate_claim_deliveries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Structure and amount check of every delivered claim line; writes the
     check results, a quarantine of invalid lines and the valid lines parsed
-    as claims, and returns the check results."""
+    as claims below the folder `out`, and returns the check results."""
     checked = claim_files.validate_deliveries(_lines(spark, folder, layouts.CLAIM_FILE_LINES))
-    root = tables.new_run_dir(spark, "validated-deliveries")
-    return claim_files.write_validated_deliveries(checked, root).drop("line")
+    out = out or tables.new_run_dir(spark, "validated-deliveries")
+    return claim_files.write_validated_deliveries(checked, out).drop("line")
 
 
 def delivery_lag_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -520,3 +523,18 @@ def prescriber_drug_class_profile(spark: SparkSession, folder: str) -> DataFrame
 def late_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Known and expected final cost of each service month."""
     return reports.late_cost_forecast(claim_files.validate_deliveries(_lines(spark, folder, layouts.CLAIM_FILE_LINES)))
+
+
+def release_research_extract(
+    spark: SparkSession, folder: str, secret: bytes | None = None, out: str | None = None, ids_out: str | None = None
+) -> DataFrame:
+    """Writes all claims as an extract for researchers to the folder `out`, and
+    the list of old and new member ids to `ids_out`, which stays inside.
+
+    The same `secret` gives the same ids in a later extract. Without one, the
+    ids are new each time."""
+    ds = _ds(spark, folder)
+    out, ids_out = out or tables.new_run_dir(spark, "research-extract"), ids_out or tables.new_run_dir(spark, "research-ids")
+    research.research_ids(ds.care, ds.pharmacy, secret or secrets.token_bytes(32)).write.parquet(ids_out)
+    research.research_extract(ds.care, ds.pharmacy, ds.atc_dictionary, spark.read.parquet(ids_out)).write.parquet(out)
+    return spark.read.parquet(out)

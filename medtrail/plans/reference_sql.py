@@ -708,3 +708,19 @@ SELECT kind, printf('%04d-%02d', s // 12, s % 12 + 1) AS month, CAST(c AS {_MONE
        CAST(c AS DOUBLE) * coalesce((SELECT product(f) FROM f WHERE f.kind = c.kind AND f.d >= age), 1) AS expected
 FROM c WHERE d = age
 """
+
+# The extract for researchers, with the member's real id in place of the new one.
+RESEARCH_EXTRACT_BEFORE_RENAMING_SQL = f"""WITH {_DICTS},
+claims AS (
+  SELECT 'care' AS source, lidano, baDat, prestatie AS code, coalesce(hnummer, '') <> '' AS hospital, {_COST} FROM care_claims
+  UNION ALL
+  SELECT 'pharmacy', lidano, baDat, coalesce(atc, 'NA'), false, {_COST}
+  FROM pharmacy_claims LEFT JOIN atc_dict ON farmprod = product),
+dated AS (
+  SELECT *, CASE WHEN regexp_full_match(baDat, '[0-9]{{8}}') THEN CAST(try_strptime(baDat, '%Y%m%d') AS DATE) END AS d FROM claims),
+codes AS (SELECT source, code, count(DISTINCT lidano) AS members FROM claims GROUP BY ALL)
+SELECT source, lidano, CAST(d - min(d) OVER (PARTITION BY lidano) AS INTEGER) AS day,
+       CASE WHEN members < 10 THEN 'rare' ELSE code END AS code, hospital, CAST(t * g AS {_MONEY}) AS totaal,
+       lidano <> 'L0000000000' AS linked
+FROM dated JOIN codes USING (source, code)
+"""
