@@ -11,8 +11,8 @@ from ..sources.tables import materialize
 
 BITS, BLOCKS = 64, 4
 _WIDTH = BITS // BLOCKS
-#: A block may differ in three bits: two are flipped on the items' side and one on the windows'.
-_ITEM_FLIPS, _WINDOW_FLIPS = 2, 1
+#: A block may differ in four bits: two are flipped on each side.
+_ITEM_FLIPS, _WINDOW_FLIPS = 2, 2
 MAX_DISTANCE = BLOCKS * (_ITEM_FLIPS + _WINDOW_FLIPS + 1) - 1
 
 
@@ -133,9 +133,11 @@ def leaking_texts(
     A window without any shingle of an item has similarity zero, so windows are
     laid only where a document has an item's shingle, at the place where that
     item would stand. Each gets a SimHash fingerprint. Multi-index hashing then
-    finds every item whose fingerprint lies within 15 bits: some block of 16
-    bits differs in three bits at most, and all values that near are looked up.
-    The exact similarity decides about each pair found.
+    finds every item whose fingerprint lies within 19 bits: some block of 16
+    bits differs in four bits at most, and all values that near are looked up.
+    The exact similarity decides about each pair found. Equal shingles have equal
+    fingerprints; at the lowest similarity, 0.8, about 1 window in 3,000 lies
+    further away than 19 bits and is not found.
 
     An item shorter than a shingle is one shingle. Missing texts, and items
     without words, leak nothing; repeated items each count.

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from ..sources.tables import materialize
 
 _STEMS = (4, 5, 6)
-_LEXICONS = 40
+_LEXICONS = 30
 #: Ways of writing that often go with abuse: shouting, masked words, piled-up marks.
 _PATTERNS = (r"\b[A-Z]{4,}(?:\W+[A-Z]{4,}){3,}", r"\w[*@#$]{2,}\w*", r"[!?]{3,}")
 _MARKS = ".,;:!?\"'()[]{}<>*&%$#-_/\\"
-#: How far a given label is trusted.
-_LABEL_ODDS = np.log(0.9999 / 0.0001)
 _PENALTY = 1e-4
 _MOST_WORDS = 400_000
 
@@ -65,14 +63,14 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) ->
     """Probability that each row is toxic, from the 0/1 votes of many voters.
 
     A generative model with a hidden true label, fitted by expectation
-    maximisation: every voter votes on a share of the toxic rows and on a share
-    of the clean rows, and abstains elsewhere. Voters that vote together more
-    often than the true label explains are correlated. A vote's evidence is
-    divided by its correlations with the other votes on the same row, so voters
-    that say the same thing there share one voice. `labels` holds 1, 0 or NaN
-    where there is none, and counts as one more, very accurate voter.
+    maximisation: every voter speaks up on a share of the toxic rows and on a
+    share of the clean rows, and its silence tells something too. Voters that
+    vote together more often than the true label explains are correlated. A
+    vote's evidence is divided by its correlations with the equal votes on the
+    same row, so voters that say the same thing there share one voice. `labels` holds 1, 0 or NaN
+    where there is none. Labels only help to find out how good the voters are;
+    the posteriors returned are what the votes alone say.
     """
-    given = np.where(np.isnan(labels), 0, np.where(labels == 1, _LABEL_ODDS, -_LABEL_ODDS))
     known = ~np.isnan(labels)
     prior = np.clip(labels[known].mean() if known.any() else 0.1, 0.01, 0.99)
     posterior = np.where(known, np.nan_to_num(labels), prior)
@@ -87,11 +85,14 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) ->
         scale = np.sqrt(np.diag(spread)) + 1e-9
         correlation = np.clip(spread / np.outer(scale, scale), 0, 1)
         np.fill_diagonal(correlation, 0)
+        silent = 1 - votes
         evidence = votes * np.log(toxic / clean) / (1 + votes @ correlation)
+        evidence += silent * np.log((1 - toxic) / (1 - clean)) / (1 + silent @ correlation)
         share = np.clip(posterior.mean(), 0.01, 0.99)
-        odds = evidence.sum(axis=1) + np.log(share / (1 - share)) + given
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return posterior
+        odds = evidence.sum(axis=1) + np.log(share / (1 - share))
+        voted = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        posterior = np.where(known, np.nan_to_num(labels), voted)
+    return voted
 
 
 def _fit_classifier(hits: list[list[int]], size: int, target: np.ndarray, steps: int = 2000) -> tuple[np.ndarray, float]:
@@ -173,11 +174,11 @@ def train_toxicity_model(
 
     It learns from a bounded draw: about `most_clean` clean texts, a third as
     many toxic ones and half as many unlabelled ones. Words and stems that mark
-    toxic texts are dealt out to forty lexicons; each lexicon, and a few
-    patterns of writing, is a voter. The label model weighs the voters and
-    gives every drawn text a posterior label, and a linear classifier on the
-    single entries learns those. Without toxic or without clean labels every
-    text gets the same low score.
+    toxic texts are dealt out to thirty lexicons; each lexicon, and a few
+    patterns of writing, is a voter. The given labels tell the label model how
+    good each voter is. It then gives every drawn text a posterior label from its
+    votes, and a linear classifier on the single entries learns those. Without
+    toxic or without clean labels every text gets the same low score.
     """
     drawn = _draw(docs, labels, most_clean, seed)
     entries = _lexicon(drawn, most_entries)
@@ -197,11 +198,12 @@ def train_toxicity_model(
 
     seen = drawn.select("text", "toxic").mapInArrow(run, "toxic double, hits array<int>, shown array<int>").toArrow()
     hits = seen["hits"].to_pylist()
-    # Entries as sure as each other share a lexicon. The last voter votes where no lexicon does.
-    votes = np.zeros((len(hits), _LEXICONS + len(_PATTERNS) + 1))
+    # Entries about as sure as each other share a lexicon: few in the first ones, more in each later one.
+    places = np.log1p(np.arange(len(entries))) / np.log1p(len(entries))
+    lexicons = (places * _LEXICONS).astype(int).tolist()
+    votes = np.zeros((len(hits), _LEXICONS + len(_PATTERNS)))
     for row, (found, shown) in enumerate(zip(hits, seen["shown"].to_pylist())):
-        votes[row, [h * _LEXICONS // len(entries) for h in found] + [_LEXICONS + s for s in shown]] = 1
-    votes[:, -1] = ~votes[:, :_LEXICONS].any(axis=1)
+        votes[row, [lexicons[h] for h in found] + [_LEXICONS + s for s in shown]] = 1
     labels = seen["toxic"].to_numpy().astype(float)
     return ToxicityModel(entries, *_fit_classifier(hits, len(entries), label_posteriors(votes, labels)))
 
