@@ -117,6 +117,31 @@ def test_similar_baskets_are_found(spark):
     assert len(found) >= 0.9 * len(wanted) and len(wanted) > 200
 
 
+@pytest.mark.parametrize("similarity, least_classes", [(0.5, 3), (0.4, 1), (0.7, 2)])
+def test_no_pair_of_usual_baskets_is_missed(spark, similarity, least_classes):
+    draw = random.Random(7)
+    owned = {f"M{k}": frozenset(draw.choices(range(14), k=draw.randint(1, 12))) for k in range(250)}
+    names = spark.createDataFrame([(str(k), f"C{k:02d}") for k in range(14)], "product string, atc string")
+    sold = dispensed(spark, *[(who, "2012", str(c)) for who, own in owned.items() for c in own])
+    wanted = {
+        (a, b)
+        for (a, x), (b, y) in itertools.combinations(sorted(owned.items()), 2)
+        if min(len(x), len(y)) >= least_classes and len(x & y) / len(x | y) >= similarity
+    }
+    rows = baskets.members_with_similar_baskets(sold, names, similarity, least_classes).collect()
+    assert sorted((r["lidano_1"], r["lidano_2"]) for r in rows) == sorted(wanted)
+
+
+def test_large_baskets_are_compared(spark):
+    """Baskets above the size up to which shared classes are combined."""
+    most = baskets.WIDE
+    owned = {"A": range(most + 10), "B": range(5, most + 12), "C": range(most - 5), "D": range(100, 103 + most)}
+    names = spark.createDataFrame([(str(k), f"C{k:03d}") for k in range(200)], "product string, atc string")
+    sold = dispensed(spark, *[(who, "2012", str(c)) for who, own in owned.items() for c in own])
+    rows = baskets.members_with_similar_baskets(sold, names).collect()
+    assert sorted((r["lidano_1"], r["lidano_2"], r["shared"]) for r in rows) == [("A", "B", most + 5), ("A", "C", most - 5)]
+
+
 def test_nothing_to_find(spark, classes, rules):
     none, no_care = dispensed(spark, ("M", "x", "1")).limit(0), stays(spark, ("M", "x", None)).limit(0)
     assert medication.dated_interaction_alerts(none, classes, rules).count() == 0
