@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import materialize, tasks_for
-from .screening import NOT_AVAILABLE, claim_classes, class_counts
+from .screening import NOT_AVAILABLE, claim_classes
 
 #: Baskets of up to so many classes are compared by the classes they share;
 #: larger ones have too many combinations and meet by MinHash signatures.
@@ -40,12 +40,13 @@ def codispensed_drug_classes(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFr
     class and the member-year itself are then counted in one aggregate, whose
     size depends on the number of classes alone.
     """
-    classes = class_counts(pharmacy, atc_dict).filter(~F.col("atc").isin(NOT_AVAILABLE, "-", ""))
-    sets = classes.groupBy("year", "lidano").agg(F.array_sort(F.collect_set("atc")).alias("atcs"))
+    tasks = tasks_for(pharmacy)
+    classes = _different_classes(pharmacy, atc_dict, tasks, "year", "lidano").repartition(tasks, "year", "lidano")
+    sets = classes.groupBy("year", "lidano").agg(F.array_sort(_named(F.collect_list("atc"))).alias("atcs")).filter("size(atcs) > 0")
     # '' stands for "any": a class with '' counts its members, '' with '' all member-years.
     left = sets.select("year", "atcs", F.posexplode(F.array_append("atcs", F.lit(""))).alias("at", "atc_1"))
     later = F.slice("atcs", F.col("at") + 2, F.size("atcs"))
-    counts = (
+    counts = materialize(
         left.select("year", "atc_1", F.explode(F.array_append(later, F.lit(""))).alias("atc_2"))
         .groupBy("year", "atc_1", "atc_2")
         .agg(F.count(F.lit(1)).alias("members"))
@@ -61,6 +62,12 @@ def codispensed_drug_classes(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFr
     )
 
 
+def _band_keys(atcs: str) -> Column:
+    """One hash per band of the MinHash signature of a set of classes."""
+    least = lambda seed: F.array_min(F.transform(atcs, lambda c: F.xxhash64(c, F.lit(seed))))
+    return F.array(*(F.xxhash64(*(least(BAND_VALUES * b + v) for v in range(BAND_VALUES))) for b in range(BANDS)))
+
+
 def _least_shared(classes: Column, similarity: float) -> Column:
     """The classes that two baskets of that similarity share at least, given how
     many classes they have together."""

@@ -3,11 +3,13 @@ products and rules are made up for the tests."""
 
 import itertools
 import random
+import re
 
 import pytest
 
 import golden
 from medtrail.operators import baskets, medication
+from medtrail.sources import tables
 
 CLASSES = {"1": "A01", "2": "B02", "3": "C03", "4": "-", "5": "", "6": "A01"}
 
@@ -142,6 +144,15 @@ def test_large_baskets_are_compared(spark):
     assert sorted((r["lidano_1"], r["lidano_2"], r["shared"]) for r in rows) == [("A", "B", most + 5), ("A", "C", most - 5)]
 
 
+def test_more_claims_are_grouped_by_more_tasks(spark, classes, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 2)
+    kept = []
+    monkeypatch.setattr(baskets, "materialize", lambda rows: kept.append(rows) or tables.materialize(rows))
+    sold = dispensed(spark, *[(f"M{k}", "2012", str(k % 2 + 1)) for k in range(20)])
+    baskets.codispensed_drug_classes(sold, classes).collect()
+    assert re.search(r"hashpartitioning\(year#\d+, lidano#\d+, 11\)", kept[0]._jdf.queryExecution().toString())
+
+
 def test_nothing_to_find(spark, classes, rules):
     none, no_care = dispensed(spark, ("M", "x", "1")).limit(0), stays(spark, ("M", "x", None)).limit(0)
     assert medication.dated_interaction_alerts(none, classes, rules).count() == 0
