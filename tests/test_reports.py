@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import golden
 from medtrail.operators import care_paths, reports
+from medtrail.sources import tables
 
 
 def has_path(days, path):
@@ -38,6 +39,15 @@ def test_frequent_sequences_equal_brute_force(spark):
     assert care_paths.frequent_care_sequences(care.limit(0)).collect() == []
 
 
+def test_histories_are_stored_once_for_all_lengths(spark, monkeypatch):
+    """Longer sequences add no rows per member to what is stored."""
+    kept = []
+    monkeypatch.setattr(care_paths, "materialize", lambda rows: kept.append(tables.materialize(rows)) or kept[-1])
+    care = golden.care_df(spark, [(who, f"2012010{day}", code, None, None, None, None, None) for who in "MN" for day, code in enumerate("abcde", 1)])
+    found = care_paths.frequent_care_sequences(care, "1").collect()
+    assert len(found) == 2**5 - 5 - 1 and [rows.count() for rows in kept] == [2]
+
+
 def test_cube_counts_members_once(spark):
     care = golden.care_df(spark, [("M", "20120101", "1", "7", "10", "1", None, "2"), ("M", "20130101", "1", None, "5", "2", None, None)])
     pharmacy = golden.pharmacy_df(spark, [("M", "20120101", "1", "7", "3", "1", "3"), ("N", "20120101", "1", "8", "1", "1", "0")])
