@@ -12,7 +12,7 @@ from ..functions.money import cents, cents_to_money, quantity, weighted_cents
 from ..functions.text import calendar_day, has_value, year_of
 from ..layouts import CARE, LAYOUTS, PHARMACY
 from ..sources.claim_files import first_receipts
-from ..sources.tables import materialize
+from ..sources.tables import materialize, tasks_for
 from .amounts import cost_columns, cost_sums, with_cost_parts
 from .enrich import probe_key
 from .medication import classified
@@ -24,24 +24,40 @@ def cost_cube(care: DataFrame, pharmacy: DataFrame, atc_dict: DataFrame) -> Data
     subtotal over one, two or all three of them (NULL where summed over).
 
     Claims are first added up per member, year, source and class. Only those
-    sums are repeated for the eight kinds of total.
+    sums are repeated for the eight kinds of total, where all sums of a member
+    lie together: so each member is counted once without another shuffle.
     """
     key = probe_key("farmprod", ["lidano", "baDat"]).alias("_key")
     parts = [
-        with_cost_parts(claims, "lidano", "baDat", F.lit(source).alias("source"), key)
+        with_cost_parts(claims, "lidano", year_of(F.col("baDat")).alias("year"), F.lit(source).alias("source"), key)
         for source, claims in (("care", care), ("pharmacy", pharmacy))
     ]
     classes = atc_dict.select(F.col("product").alias("_key"), "atc")
+    tasks, by = tasks_for(care, pharmacy), ["year", "source", "atc"]
     sums = (
         reduce(DataFrame.unionByName, parts)
         .join(classes, "_key", "left")
-        .groupBy(year_of(F.col("baDat")).alias("year"), "source", F.coalesce("atc", F.lit(NOT_AVAILABLE)).alias("atc"), "lidano")
+        .withColumn("atc", F.coalesce("atc", F.lit(NOT_AVAILABLE)))
+        .drop("_key")
+        .repartition(tasks, "lidano", *by)
+        .groupBy("lidano", *by)
         .agg(F.count(F.lit(1)).alias("claims"), *cost_sums())
     )
+    # `over` tells a subtotal from a part whose own value is NULL.
+    totals = [
+        F.struct(F.lit(over).alias("over"), *(F.when(F.lit(not over >> at & 1), F.col(c)).alias(c) for at, c in enumerate(by)))
+        for over in range(8)
+    ]
+    added = [F.sum(c).alias(c) for c in ("claims", "_tt", "_pp")]
     return (
-        sums.cube("year", "source", "atc")
-        .agg(F.sum("claims").alias("claims"), F.count_distinct("lidano").alias("members"), F.sum("_tt").alias("_tt"), F.sum("_pp").alias("_pp"))
-        .select("year", "source", "atc", "claims", "members", *cost_columns())
+        sums.repartition(tasks, "lidano")
+        .select("lidano", "claims", "_tt", "_pp", F.explode(F.array(*totals)).alias("total"))
+        .select("lidano", "claims", "_tt", "_pp", "total.*")
+        .groupBy("lidano", "over", *by)
+        .agg(*added)
+        .groupBy("over", *by)
+        .agg(F.count("lidano").alias("members"), *added)
+        .select(*by, "claims", "members", *cost_columns())
     )
 
 

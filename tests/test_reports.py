@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import statistics
 from decimal import Decimal
 
@@ -62,6 +63,15 @@ def test_cube_counts_members_once(spark):
     assert reports.cost_cube(care.limit(0), pharmacy.limit(0), classes).count() == 0
 
 
+def test_cube_uses_more_tasks_for_more_claims(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 2)
+    care = golden.care_df(spark, [(f"M{k}", "20120101", "1", None, "10", "1", None, "2") for k in range(20)])
+    classes = spark.createDataFrame([("7", "A")], "product string, atc string")
+    cube = reports.cost_cube(care, golden.pharmacy_df(spark).limit(0), classes)
+    assert re.search(r"hashpartitioning\(lidano#\d+, 11\)", cube._jdf.queryExecution().toString())
+    assert {r["members"] for r in cube.collect()} == {20}
+
+
 def test_repeated_claims_treat_null_as_empty(spark):
     one = ("M", "20120101", "1", None, "10.00", "-2", None, "12.5")
     care = golden.care_df(spark, [one] * 3 + [("M", "20120101", "1", "", "10.00", "-2", "", "12.5"), ("M", "20120101", "1", None, "10.0", "-2", None, "12.5")])
