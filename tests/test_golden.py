@@ -177,6 +177,18 @@ def test_cohort_as_list_or_table(ds, spark):
     assert sorted(map(tuple, as_list.collect()), key=repr) == sorted(map(tuple, as_table.collect()), key=repr)
 
 
+def test_claims_of_a_large_cohort_are_not_sorted(ds, spark, monkeypatch):
+    from medtrail.operators import filters
+
+    cohort = spark.createDataFrame([("AB",), ("B",), ("B",)], "lidano string")
+    few = filters.filter_cohort(ds.care, cohort)
+    monkeypatch.setattr(filters, "SENT_MEMBERS", 1)
+    many = filters.filter_cohort(ds.care, cohort)
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in (few, many)]
+    assert "BroadcastHashJoin" in plans[0] and "ShuffledHashJoin" in plans[1] and "Sort " not in plans[1]
+    assert sorted(map(tuple, few.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr) != []
+
+
 def test_polypharmacy(ds):
     from medtrail.operators import screening
 
