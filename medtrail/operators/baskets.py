@@ -14,8 +14,8 @@ from .screening import NOT_AVAILABLE, claim_classes
 #: larger ones have too many combinations and meet by MinHash signatures.
 WIDE = 30
 #: MinHash signatures have this many bands of this many values. Two baskets of
-#: similarity s share a band with probability 1 - (1 - s^4)^59: 0.978 at 0.5.
-BANDS, BAND_VALUES = 59, 4
+#: similarity s share a band with probability 1 - (1 - s^4)^90: 0.997 at 0.5.
+BANDS, BAND_VALUES = 90, 4
 
 
 def _different_classes(pharmacy: DataFrame, atc_dict: DataFrame, tasks: int, *keys: str) -> DataFrame:
@@ -140,7 +140,7 @@ def members_with_similar_baskets(
     Members with equal baskets are joined into one basket first, so only
     different baskets are compared. Baskets of up to `WIDE` classes meet where
     they share their rarest common classes, which misses none. Pairs with a larger
-    basket meet by MinHash signatures: at a similarity of 0.5 some 2% of these are
+    basket meet by MinHash signatures: at a similarity of 0.5 some 0.3% of these are
     missed, fewer above it. The exact Jaccard similarity decides. Members with
     fewer than `least_classes` classes are left out.
     """
