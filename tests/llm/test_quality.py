@@ -39,10 +39,11 @@ def test_limits_follow_the_kind_of_text(spark, small):
     def text(letters):
         return " ".join("".join(draw.choices("abcdefgh", k=letters + draw.randint(-1, 1))) for _ in range(40))
 
-    rows = [(k, text(5), None, "short") for k in range(3 * size)] + [(k, text(12), None, "long") for k in range(1000, 1000 + size)]
+    # A fifth of the texts are long, so the upper quartile is clearly that of short ones.
+    rows = [(k, text(5), None, "short") for k in range(4 * size)] + [(k, text(12), None, "long") for k in range(1000, 1000 + size)]
     rows += [(2000, text(12), None, "short"), (2001, text(5), None, "long"), (2002, text(12), "xx", None), (2002, text(12), "xx", None)]
     kept = {r["doc_id"]: r["kept"] for r in judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
-    assert all(kept[k] for k in range(3 * size)) and kept[2002]
+    assert all(kept[k] for k in range(4 * size)) and kept[2002]
     assert not kept[2000]
     assert all(kept[k] == (not small) for k in range(1000, 1000 + size))
     assert kept[2001] == small
