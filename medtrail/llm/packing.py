@@ -11,6 +11,7 @@ the vocabulary, never per document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ _SHARD_IDS = 2_000_000
 _RANGE_IDS = 8_000_000
 #: Terms by which documents are put in order.
 _LEADING = 3
+_COUNTED_AT_ONCE = 500
 _PIECES = "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -43,6 +45,23 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFra
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, ids binary")
 
 
+def _terms(documents: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different ids of each document in ascending order, and how often it holds them.
+
+    The ids of many documents are sorted together, behind the documents' numbers."""
+    for at in range(0, len(documents), _COUNTED_AT_ONCE):
+        part = documents[at : at + _COUNTED_AT_ONCE]
+        bits = 8 * part[0].itemsize
+        numbers = np.arange(len(part) + 1, dtype=f"u{2 * part[0].itemsize}") << bits
+        keys = np.repeat(numbers[:-1], [len(own) for own in part]) | np.concatenate(part)
+        keys.sort()
+        firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        times, held = np.diff(firsts, append=len(keys)), keys[firsts]
+        terms = held.astype(part[0].dtype)
+        for a, b in pairwise(np.searchsorted(held, numbers).tolist()):
+            yield terms[a:b], times[a:b]
+
+
 def _statistics(tokens: DataFrame, kind: str) -> tuple[np.ndarray, int, int]:
     """How many documents hold each id, the number of documents and of all ids.
 
@@ -52,12 +71,12 @@ def _statistics(tokens: DataFrame, kind: str) -> tuple[np.ndarray, int, int]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, documents, ids = np.zeros(0, np.int64), 0, 0
         for batch in batches:
-            for value in batch.column(0):
-                own = np.unique(np.frombuffer(value.as_buffer(), kind))
+            texts = [np.frombuffer(value.as_buffer(), kind) for value in batch.column(0)]
+            for own, _ in _terms(texts):
                 if own[-1] >= len(counts):
                     counts = np.concatenate([counts, np.zeros(int(own[-1]) + 1 - len(counts), np.int64)])
                 counts[own] += 1
-                documents, ids = documents + 1, ids + len(value.as_buffer()) // np.dtype(kind).itemsize
+            documents, ids = documents + len(texts), ids + sum(map(len, texts))
         terms = np.flatnonzero(counts)
         columns = [pa.array(np.concatenate([[-2, -1], terms])), pa.array(np.concatenate([[documents, ids], counts[terms]]))]
         yield pa.RecordBatch.from_arrays(columns, ["term", "n"])
@@ -80,8 +99,7 @@ class Index:
 
     def __init__(self, documents: list[np.ndarray], rarity: np.ndarray, mean_length: float):
         self.terms, weights = [], []
-        for own in documents:
-            terms, times = np.unique(own, return_counts=True)
+        for own, (terms, times) in zip(documents, _terms(documents)):
             norm = _K1 * (1 - _B + _B * len(own) / mean_length)
             self.terms.append(terms)
             weights.append(rarity[terms] * times * (_K1 + 1) / (times + norm))
@@ -157,8 +175,7 @@ def pack_with_neighbours(docs: DataFrame, tokenizer: str, end_id: int, length: i
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leading = []
-            for value in batch.column(1):
-                terms, times = np.unique(np.frombuffer(value.as_buffer(), kind), return_counts=True)
+            for terms, times in _terms([np.frombuffer(value.as_buffer(), kind) for value in batch.column(1)]):
                 weights = common.value[terms] * times / (times + _K1)
                 leading.append(terms[np.argsort(-weights, kind="stable")[:_LEADING]].astype(">u4").tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leading, pa.binary())], ["doc_id", "ids", "leading"])

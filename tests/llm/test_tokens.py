@@ -115,3 +115,27 @@ def test_words_encode_as_in_their_text(tokenizer):
     texts = [" ".join(words[k : k + 50]) for k in range(0, len(words), 50)]
     found = Encoder(tokenizer).encode([t.encode() for t in texts])
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [_ids(tokenizer, t, 2)[:-1] for t in texts]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_of_many_alphabets_encode_whole(name):
+    """Letters that change with their case or with an accent after them, and marks
+    before, inside and after words. The texts are made up for the test."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    draw = random.Random(7)
+    alphabets = ["abcéßñüÉ", "abİıŉǅ'st", "αβγςΣΐ", "жшЙйё", "한글하", "ab́ç"]
+    words = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(1, 9))) + "".join(draw.choices("$#&!.,'|-1²̸", k=draw.choice([0, 0, 1, 3]))) for _ in range(6000)]
+    texts = ["", " ", *(draw.choice([" ", "\n", " \t", "\x0b", "\xa0"]).join(words[k : k + 40]) for k in range(0, len(words), 40)), " ends with space "]
+    whole = Tokenizer.from_file(path)
+    found = Encoder(path).encode([t.encode() for t in texts])
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_of_letters_skip_the_steps_before_the_model(tokenizer, monkeypatch):
+    """New words are the slow part of a large table, so the usual ones take the short
+    way, and marks behind a word do not make it a new one."""
+    encoder, text, long_way = Encoder(tokenizer), "Straße straße, café!!! café *** Ünwörd$$$ plain", []
+    encode = encoder._encode_all
+    monkeypatch.setattr(encoder, "_encode_all", lambda texts: long_way.extend(texts) or encode(texts))
+    assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == _ids(tokenizer, text, 2)[:-1]
+    assert not any(c.isalpha() for c in "".join(long_way))
