@@ -26,6 +26,8 @@ _WORDS = 4
 _SUFFIXES_AT_ONCE = 400_000
 #: Bytes of text whose suffixes make up one range, about.
 _RANGE_BYTES = 8_000_000
+#: Bytes of suffixes that are split into words at once, about.
+_BLOCK_BYTES = 2_000_000
 #: Parts of up to this many suffixes are not worth sorting.
 _SHORT = 1000
 
@@ -33,7 +35,7 @@ _SHORT = 1000
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Counter[bytes]]:
     """Counts of the suffixes in batches of (lang, text), a few texts at a time. A
     suffix is the language and up to four words from one place of a text on, each
-    closed with a space."""
+    closed with a space. It is one counter, emptied before it is filled again."""
     found: Counter[bytes] = Counter()
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
@@ -44,7 +46,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Counter[bytes]]:
                 found.update(map(b"".join, zip(repeat(head), *(words[k:] for k in range(_WORDS)))))
             if len(found) > _SUFFIXES_AT_ONCE:
                 yield found
-                found = Counter()
+                found.clear()
     yield found
 
 
@@ -69,6 +71,20 @@ def _borders(docs: DataFrame) -> list[bytes]:
     return sorted({order[k * len(order) // ranges] for k in range(1, ranges)}) if order else []
 
 
+def _by_range(found: Counter[bytes], borders: list[bytes]) -> pa.RecordBatch:
+    """One row for each range that has some of the suffixes."""
+    order = sorted(found)
+    n = np.fromiter(map(found.__getitem__, order), "<i8", len(order))
+    edges = [0, *(bisect_left(order, border) for border in borders), len(order)]
+    filled = [(k, a, b) for k, (a, b) in enumerate(pairwise(edges)) if a < b]
+    columns = [
+        pa.array([k for k, _, _ in filled], pa.int64()),
+        pa.array([b"\n".join(order[a:b]) for _, a, b in filled], pa.binary()),
+        pa.array([n[a:b].tobytes() for _, a, b in filled], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["range", "suffixes", "n"])
+
+
 def _dealt(docs: DataFrame) -> DataFrame:
     """(range, suffixes, n): all suffixes by ranges of their leading words, each
     row holding many of one range, one to a line, with their counts."""
@@ -76,16 +92,7 @@ def _dealt(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _suffixes(batches):
-            order = sorted(found)
-            n = np.fromiter(map(found.__getitem__, order), "<i8", len(order))
-            edges = [0, *(bisect_left(order, border) for border in borders.value), len(order)]
-            filled = [(k, a, b) for k, (a, b) in enumerate(pairwise(edges)) if a < b]
-            columns = [
-                pa.array([k for k, _, _ in filled], pa.int64()),
-                pa.array([b"\n".join(order[a:b]) for _, a, b in filled], pa.binary()),
-                pa.array([n[a:b].tobytes() for _, a, b in filled], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["range", "suffixes", "n"])
+            yield _by_range(found, borders.value)
 
     return docs.mapInArrow(run, "range bigint, suffixes binary, n binary")
 
@@ -123,36 +130,48 @@ def _partition_sizes(words: np.ndarray, times: np.ndarray, least: int) -> Iterat
                     parts.append((same, alike, depth + 1))
 
 
-def _numbered(suffixes: pa.Array) -> np.ndarray:
-    """The number of each suffix's word at each depth, -1 beyond its end."""
-    lists = pc.split_pattern(suffixes, " ")
-    numbers = lists.flatten().dictionary_encode().indices.to_numpy()
-    starts = lists.offsets.to_numpy()
-    words = np.full((_WORDS + 1, len(suffixes)), -1, np.int32)
-    for depth, line in enumerate(words):
-        # After the last closing space comes one more, empty text.
-        real = np.flatnonzero(starts[1:] - starts[:-1] > depth + 1)
-        line[real] = numbers[starts[real] + depth]
-    return words
+def _numbered(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, pa.Array, list[str]]:
+    """The number of each suffix's word at each depth, -1 beyond its end; the words
+    in the order of their numbers; the first and the last suffix.
+
+    `texts` hold `size` suffixes, one to a line. Split into words they take several
+    times their space, so only a block of them is split at a time."""
+    words = np.full((_WORDS + 1, size), -1, np.int32)
+    ends, edges, found = [], [0], []
+    for block in pa.table([texts], ["text"]).to_batches(max_chunksize=1 + len(texts) * _BLOCK_BYTES // texts.nbytes):
+        suffixes = pc.split_pattern(block["text"].cast(pa.string()), "\n").flatten()
+        ends += (end.as_py() for end in pc.min_max(suffixes).values())
+        lists = pc.split_pattern(suffixes, " ")
+        encoded = lists.flatten().dictionary_encode()
+        numbers, starts = encoded.indices.to_numpy(), lists.offsets.to_numpy()
+        for depth, line in enumerate(words):
+            # After the last closing space comes one more, empty text.
+            real = np.flatnonzero(starts[1:] - starts[:-1] > depth + 1)
+            line[edges[-1] + real] = numbers[starts[real] + depth]
+        edges.append(edges[-1] + len(suffixes))
+        found.append(encoded.dictionary)
+    # So far each block has numbers of its own. Those of all words replace them; -1 stays.
+    names = pa.chunked_array(found).dictionary_encode()
+    for (a, b), block in zip(pairwise(edges), names.chunks):
+        words[:, a:b] = np.append(block.indices.to_numpy(), -1)[words[:, a:b]]
+    return words, names.chunk(0).dictionary, [min(ends), max(ends)]
 
 
 def _count_range(rows: pa.Table, least: int) -> pa.Table:
     """Counts of the beginnings in one range of suffixes. The first and the last
     suffix may share theirs with the neighbouring ranges, so those are always
     given."""
-    lines = pa.array([b"\n".join(rows["suffixes"].to_pylist())], pa.large_binary()).cast(pa.large_string())
-    suffixes = pc.split_pattern(lines, "\n").flatten()
-    words, times = _numbered(suffixes), np.frombuffer(b"".join(rows["n"].to_pylist()), "<i8")
-    counts = {tuple(words[:depth, row]): (row, depth, n) for row, depth, n in _partition_sizes(words, times, least)}
-    for end in pc.min_max(suffixes).values():
-        row = pc.index(suffixes, end).as_py()
+    times = np.frombuffer(b"".join(rows["n"].to_pylist()), "<i8")
+    words, names, ends = _numbered(rows["suffixes"], len(times))
+    counts = {tuple(words[:depth, row].tolist()): n for row, depth, n in _partition_sizes(words, times, least)}
+    for end in ends:
+        beginning = tuple(pc.index(names, word).as_py() for word in end.split(" ")[:-1])
         alike = np.ones(len(times), bool)
-        for depth in range(1, int((words[:, row] >= 0).sum()) + 1):
-            alike &= words[depth - 1] == words[depth - 1, row]
-            counts[tuple(words[:depth, row])] = (row, depth, int(times[alike].sum()))
-    rows, depths, n = (list(x) for x in zip(*counts.values()))
-    phrases = [" ".join(text.split(" ")[:depth]) for text, depth in zip(suffixes.take(pa.array(rows)).to_pylist(), depths)]
-    return pa.table({"phrase": pa.array(phrases, pa.string()), "n": pa.array(n, pa.int64())})
+        for depth, number in enumerate(beginning):
+            alike &= words[depth] == number
+            counts[beginning[: depth + 1]] = int(times[alike].sum())
+    phrases = [" ".join(names.take(pa.array(beginning)).to_pylist()) for beginning in counts]
+    return pa.table({"phrase": pa.array(phrases, pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
 
 def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:

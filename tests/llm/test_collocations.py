@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from medtrail.llm import collocations as module
@@ -51,6 +53,23 @@ def test_equals_brute_force(spark, monkeypatch, range_bytes):
         assert sorted(map(tuple, collocations(df, least=least, first=first).collect())) == _expected(docs, least, first)
 
 
+_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
+
+
+def test_counting_a_range_takes_little_memory():
+    """Splitting all its suffixes into words at once would take several times their space."""
+    texts = ["\n".join(f"en of the{k % 7} w{at % 50} w{k} " for k in range(5000)).encode() for at in range(100)]
+    rows = pa.table({"range": [0] * 100, "suffixes": pa.array(texts, pa.binary()), "n": [np.ones(5000, "<i8").tobytes()] * 100})
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(_POOL)
+    try:
+        counts = dict(zip(*module._count_range(rows, 30).to_pydict().values()))
+    finally:
+        pa.set_memory_pool(usual)
+    assert counts["en"] == counts["en of"] == 500_000 and counts["en of the6"] == 100 * 714 and counts["en of the6 w49"] == 2 * 714
+    assert _POOL.max_memory() < 2 * rows.nbytes
+
+
 def test_nothing_to_count(documents):
     assert collocations(documents([])).count() == 0
     assert collocations(documents([(1, None), (2, ".")])).count() == 0
