@@ -16,6 +16,9 @@ WIDE = 30
 #: MinHash signatures have this many bands of this many values. Two baskets of
 #: similarity s share a band with probability 1 - (1 - s^4)^59: 0.978 at 0.5.
 BANDS, BAND_VALUES = 59, 4
+#: One task counts about so many pairs of classes. They come in shares of one member-year,
+#: of about so many pairs at most.
+PAIRS_PER_TASK, PAIRS_PER_SHARE = 500_000, 50_000
 
 
 def _different_classes(pharmacy: DataFrame, atc_dict: DataFrame, tasks: int, *keys: str) -> DataFrame:
@@ -36,25 +39,32 @@ def codispensed_drug_classes(pharmacy: DataFrame, atc_dict: DataFrame) -> DataFr
     """Per year and pair of drug classes: the members who got both, those who
     got each, and how much more often than by chance they go together.
 
-    Each member-year is reduced to its different classes. Every pair, every
-    class and the member-year itself are then counted in one aggregate, whose
-    size depends on the number of classes alone.
+    Each member-year is reduced to its different classes, and these sets are
+    written out. Pairs grow with the square of a set, so the number of pairs says
+    how many tasks count them, and the pairs of a large set are dealt over several.
     """
     tasks = tasks_for(pharmacy)
     classes = _different_classes(pharmacy, atc_dict, tasks, "year", "lidano").repartition(tasks, "year", "lidano")
-    sets = classes.groupBy("year", "lidano").agg(F.array_sort(_named(F.collect_list("atc"))).alias("atcs")).filter("size(atcs) > 0")
-    # '' stands for "any": a class with '' counts its members, '' with '' all member-years.
-    left = sets.select("year", "atcs", F.posexplode(F.array_append("atcs", F.lit(""))).alias("at", "atc_1"))
-    later = F.slice("atcs", F.col("at") + 2, F.size("atcs"))
-    counts = materialize(
-        left.select("year", "atc_1", F.explode(F.array_append(later, F.lit(""))).alias("atc_2"))
-        .groupBy("year", "atc_1", "atc_2")
-        .agg(F.count(F.lit(1)).alias("members"))
+    sets = materialize(
+        classes.groupBy("year", "lidano").agg(F.array_sort(_named(F.collect_list("atc"))).alias("atcs")).filter("size(atcs) > 0")
+    )
+    n = F.size("atcs").cast("bigint")
+    ordered_pairs = sets.agg(F.sum(n * (n - 1)).alias("n")).first()["n"] or 0
+    # Each share of a large set pairs some of its classes, evenly picked, with the later ones.
+    shares = F.ceil(n * (n - 1) / 2 / PAIRS_PER_SHARE)
+    left = (
+        sets.filter(n > 1)
+        .select("year", "lidano", "atcs", shares.alias("shares"), F.explode(F.sequence(F.lit(1), shares)).alias("share"))
+        .repartition(1 + ordered_pairs // 2 // PAIRS_PER_TASK, "year", "lidano", "share")
+        .select("year", "atcs", "shares", "share", F.posexplode("atcs").alias("at", "atc_1"))
+        .filter("at % shares + 1 = share")
     )
-    alone = counts.filter("atc_2 = ''")
-    each = lambda c: alone.filter("atc_1 <> ''").select("year", F.col("atc_1").alias(f"atc_{c}"), F.col("members").alias(f"members_{c}"))
-    everyone = alone.filter("atc_1 = ''").select("year", F.col("members").alias("n"))
-    pairs = counts.filter("atc_1 <> '' and atc_2 <> ''")
+    later = F.slice("atcs", F.col("at") + 2, F.size("atcs"))
+    members = F.count(F.lit(1)).alias("members")
+    pairs = left.select("year", "atc_1", F.explode(later).alias("atc_2")).groupBy("year", "atc_1", "atc_2").agg(members)
+    alone = sets.select("year", F.explode("atcs").alias("atc")).groupBy("year", "atc").agg(members)
+    each = lambda c: alone.select("year", F.col("atc").alias(f"atc_{c}"), F.col("members").alias(f"members_{c}"))
+    everyone = sets.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
     real = lambda c: F.col(c).cast("double")
     return pairs.join(each(1), ["year", "atc_1"]).join(each(2), ["year", "atc_2"]).join(everyone, "year").select(
         "year", "atc_1", "atc_2", "members", "members_1", "members_2",

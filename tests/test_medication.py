@@ -103,6 +103,24 @@ def test_class_pairs_and_lift(spark, classes):
     assert [tuple(r) for r in got] == [("2012", "A01", "B02", 1, 2, 2, 0.75)]
 
 
+def test_pairs_of_a_large_set_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 10)
+    monkeypatch.setattr(baskets, "PAIRS_PER_SHARE", 4)
+    owned = {"A": range(9), "B": range(3, 8), None: range(2), "": (1, 4), "C": (5,)}
+    names = spark.createDataFrame([(str(k), f"C{k}") for k in range(9)], "product string, atc string")
+    sold = dispensed(spark, *[(who, "2012", str(c)) for who, own in owned.items() for c in own for _ in range(2)], ("A", None, "1"), ("A", None, "2"))
+    got = baskets.codispensed_drug_classes(sold, names)
+    holders = lambda *classes: sum(set(classes) <= set(own) for own in owned.values())
+    wanted = [
+        ("2012", f"C{a}", f"C{b}", both, holders(a), holders(b), both * 5 / (holders(a) * holders(b)))
+        for a, b in itertools.combinations(range(9), 2)
+        if (both := holders(a, b))
+    ]
+    assert sorted(map(tuple, got.collect())) == wanted
+    # 48 pairs (36, 10, 1 and 1) of 10 a task.
+    assert re.search(r"hashpartitioning\(year#\d+, lidano#\d+, share#\d+L?, 5\)", got._jdf.queryExecution().toString())
+
+
 def test_similar_baskets_are_found(spark):
     draw = random.Random(5)
     owned = {f"M{k}": set(draw.choices(range(40), k=draw.randint(1, 9))) for k in range(400)}
